@@ -1,4 +1,5 @@
 -- All detector measures per staged payment, with plain per-card windows.
+-- needs: staged_payments
 -- Reads the CTE "staged". Frames: recent [t - 60 s, t]; baseline [t - 30 d, t - 1 s].
 SELECT *,
        CASE WHEN time_gap_hours > 0 THEN distance_miles / time_gap_hours END AS ground_speed_mph,
