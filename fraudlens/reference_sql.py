@@ -25,6 +25,10 @@ BLOCKS = (
     ("calibration", "threshold_calibration"),
     ("queue", "triage_queue"),
     ("latest", "latest_status"),
+    ("top_travel", "top_travel_alerts"),
+    ("bursts", "velocity_bursts"),
+    ("top_drift", "top_drift_alerts"),
+    ("top_users", "top_risk_users"),
 )
 
 
