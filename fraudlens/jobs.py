@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlens.config import DEFAULT_CONFIG
-from fraudlens.operators import detectors, evaluation, inject, quality, reports, scoring, triage
-from fraudlens.plans import pipeline
+from fraudlens.config import DISPOSITION_STATUSES
+from fraudlens.operators import detectors, evaluation, inject, quality, reports, scoring, triage, weights
+from fraudlens.plans import adhoc, incremental, pipeline
 from fraudlens.plans.workspace import run_folder
 from fraudlens.sources import readers, sinks, staging
 
@@ -196,7 +196,6 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    from fraudlens.config import DISPOSITION_STATUSES
     return quality.check_accepted_values(_decisions(spark, data_dir), "disposition", DISPOSITION_STATUSES)
 
 
@@ -367,3 +366,68 @@ def triage_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_dispositions(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = triage.latest_status(_decisions(spark, data_dir))
     return sinks.export_dispositions(latest, run_folder(spark, "dispositions_csv"))
+
+
+def disposition_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge decisions day by day into a stored status table; replay one batch.
+
+    Days are merged in two groups (the first and second half of the decision
+    days) and the first group is then replayed, which must change nothing.
+    """
+    decisions = _decisions(spark, data_dir)
+    day = F.col("decided_at").cast("date")
+    middle = decisions.agg(F.percentile_approx(F.unix_date(day), 0.5)).scalar()
+    first, second = decisions.filter(F.unix_date(day) <= middle), decisions.filter(F.unix_date(day) > middle)
+    root = run_folder(spark, "status")
+    stored = None
+    for i, batch in enumerate((first, second, first)):
+        merged = triage.merge_status(stored, batch)
+        merged.write.mode("overwrite").parquet(f"{root}/v{i}")
+        stored = spark.read.parquet(f"{root}/v{i}")
+    return stored
+
+
+# --- incremental --------------------------------------------------------------
+
+def new_payments_since_mark(spark: SparkSession, data_dir: str) -> DataFrame:
+    staged = _staged(spark, data_dir)
+    stored = detectors.impossible_travel(_before_split(staged))
+    return incremental.new_payments_since_mark(staged, stored)
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return incremental.late_arrivals(_raw(spark, data_dir))
+
+
+def incremental_detect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First run over the first half of the year, second over all; rows the second appends."""
+    staged = _staged(spark, data_dir)
+    store = run_folder(spark, "incremental")
+    incremental.incremental_detect(spark, _before_split(staged), store)
+    return incremental.incremental_detect(spark, staged, store).appended_travel
+
+
+# --- weights and ad-hoc SQL ---------------------------------------------------
+
+def learned_signal_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weights.learned_signal_weights(_tables(spark, data_dir).scores)
+
+
+ADHOC_EXAMPLE = """
+SELECT a.primary_fraud_attribution, a.risk_tier, count(*) AS alerts,
+       sum(a.amount) AS amount, avg(p.total_transactions) AS avg_card_volume
+FROM fraud_attribution a JOIN user_risk_profiles p ON p.user_id = a.user_id
+GROUP BY a.primary_fraud_attribution, a.risk_tier
+"""
+
+
+def adhoc_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An example ad-hoc query over the registered result tables."""
+    t = _tables(spark, data_dir)
+    tables = {
+        "risk_scores": t.scores, "fraud_attribution": t.alerts, "user_risk_profiles": t.profiles,
+        "model_evaluation": t.evaluation, "threshold_calibration": t.calibration,
+        "payments": _staged(spark, data_dir), "cardholders": t.cardholders,
+        "dispositions": _decisions(spark, data_dir),
+    }
+    return adhoc.adhoc_sql(spark, tables, ADHOC_EXAMPLE)

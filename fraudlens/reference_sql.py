@@ -17,6 +17,8 @@ SQL_DIR = Path(__file__).parent / "operators" / "sql"
 # Building blocks, in dependency order: name of the CTE and its file.
 BLOCKS = (
     ("staged", "staged_payments"),
+    ("planted", "planted_rows"),
+    ("arrived", "arrivals"),
     ("detected", "detectors"),
     ("scores", "risk_scores"),
     ("alerts", "fraud_attribution"),
@@ -52,17 +54,38 @@ def _needs(name: str) -> list[str]:
     return out
 
 
+def _staged_from(name: str) -> str | None:
+    for line in _text(name).splitlines():
+        if line.startswith("-- staged from:"):
+            return line.split(":", 1)[1].strip()
+    return None
+
+
 def statement(name: str) -> str:
-    """A complete statement for one query: every block it needs as a CTE."""
+    """A complete statement for one query: every block it needs as a CTE.
+
+    A ``-- staged from: block`` line makes the query run over that block's
+    rows in place of the staged payments (the block reads the staged
+    payments, renamed ``staged_base``).
+    """
     ctes = dict((block, cte) for cte, block in BLOCKS)
     needed = _needs(name)
-    if not needed:
+    source = _staged_from(name)
+    parts = []
+    if source:
+        rename = lambda sql: sql.replace(" staged", " staged_base").replace("(staged", "(staged_base")
+        base = [b for b in _needs(source) if b != "staged_payments"]
+        parts.append(f"staged_base AS (\n{_body('staged_payments')}\n)")
+        parts += [f"{ctes[b]} AS (\n{rename(_body(b))}\n)" for b in base]
+        parts.append(f"staged AS (\n{rename(_body(source))}\n)")
+        needed = [b for b in needed if b not in ("staged_payments",) and b not in base]
+    parts += [f"{ctes[b]} AS (\n{_body(b)}\n)" for b in needed]
+    if not parts:
         return _body(name)
-    parts = ",\n".join(f"{ctes[b]} AS (\n{_body(b)}\n)" for b in needed)
-    return f"WITH {parts}\n{_body(name)}"
+    return "WITH " + ",\n".join(parts) + "\n" + _body(name)
 
 
 def reference_sql() -> dict[str, str]:
     """Every query that has a reference statement, by query name."""
-    blocks_only = {"staged_payments", "detectors", "latest_status"}
+    blocks_only = {"staged_payments", "detectors", "latest_status", "planted_rows", "arrivals", "injected_log"}
     return {p.stem: statement(p.stem) for p in sorted(SQL_DIR.glob("*.sql")) if p.stem not in blocks_only}

@@ -1,0 +1,5 @@
+"""Streaming: scores and alerts kept current from arriving payment files."""
+
+from fraudlens.streaming.scores import ScoreUpdater, current_alerts, current_scores, start_scoring_stream
+
+__all__ = ["ScoreUpdater", "current_alerts", "current_scores", "start_scoring_stream"]
