@@ -45,6 +45,23 @@ def _tables(spark: SparkSession, data_dir: str) -> pipeline.RiskTables:
     return pipeline.tables_from_paths(spark, _p(data_dir, "payments"), _p(data_dir, "cardholders"))
 
 
+def _shared_tables(spark: SparkSession, data_dir: str) -> pipeline.RiskTables:
+    """Result tables for jobs that read several of them.
+
+    The fused detector output is checkpointed once, so scores, alerts,
+    profiles and evaluation all derive from one detector pass instead of each
+    re-running it.
+    """
+    staged = _staged(spark, data_dir)
+    detected = detectors.detect_all(staged).checkpoint(eager=True)
+    return pipeline.risk_tables(staged, _holders(spark, data_dir), detected=detected)
+
+
+def _listed(df: DataFrame) -> DataFrame:
+    """Materialize a bounded top-k list that a job reads more than once."""
+    return df.checkpoint(eager=True)
+
+
 def _before_split(df: DataFrame) -> DataFrame:
     return df.filter(F.col("transaction_timestamp") < F.lit(SPLIT_TIME).cast("timestamp_ntz"))
 
@@ -64,7 +81,7 @@ def write_clustered_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = _shared_tables(spark, data_dir)
     tables = {
         "risk_scores": t.scores,
         "fraud_attribution": t.alerts,
@@ -200,7 +217,7 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = _shared_tables(spark, data_dir)
     return quality.quality_report({
         "payments": _raw(spark, data_dir),
         "cardholders": t.cardholders,
@@ -245,7 +262,7 @@ def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = _shared_tables(spark, data_dir)
     return reports.run_summary(t.scores, t.profiles)
 
 
@@ -310,19 +327,23 @@ def flag_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def speed_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.histogram(reports.top_travel_alerts(_tables(spark, data_dir).alerts), "ground_speed_mph", 50)
+    listed = _listed(reports.top_travel_alerts(_tables(spark, data_dir).alerts))
+    return reports.histogram(listed, "ground_speed_mph", 50)
 
 
 def burst_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.histogram(reports.velocity_bursts(_tables(spark, data_dir).alerts), "txn_count", 30)
+    listed = _listed(reports.velocity_bursts(_tables(spark, data_dir).alerts))
+    return reports.histogram(listed, "txn_count", 30)
 
 
 def zscore_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.histogram(reports.top_drift_alerts(_tables(spark, data_dir).alerts), "z_score", 50)
+    listed = _listed(reports.top_drift_alerts(_tables(spark, data_dir).alerts))
+    return reports.histogram(listed, "z_score", 50)
 
 
 def user_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.histogram(reports.top_risk_users(_tables(spark, data_dir).profiles), "avg_risk_score", 50)
+    listed = _listed(reports.top_risk_users(_tables(spark, data_dir).profiles))
+    return reports.histogram(listed, "avg_risk_score", 50)
 
 
 def top_risk_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -348,7 +369,7 @@ def alert_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_dispositions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return triage.apply_dispositions(_queue(spark, data_dir), _decisions(spark, data_dir))
+    return triage.apply_dispositions(_listed(_queue(spark, data_dir)), _decisions(spark, data_dir))
 
 
 def triage_progress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -360,7 +381,7 @@ def disposition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def triage_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
-    return triage.triage_worklist(_queue(spark, data_dir), _decisions(spark, data_dir))
+    return triage.triage_worklist(_listed(_queue(spark, data_dir)), _decisions(spark, data_dir))
 
 
 def export_dispositions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -423,7 +444,7 @@ GROUP BY a.primary_fraud_attribution, a.risk_tier
 
 def adhoc_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """An example ad-hoc query over the registered result tables."""
-    t = _tables(spark, data_dir)
+    t = _shared_tables(spark, data_dir)
     tables = {
         "risk_scores": t.scores, "fraud_attribution": t.alerts, "user_risk_profiles": t.profiles,
         "model_evaluation": t.evaluation, "threshold_calibration": t.calibration,

@@ -76,7 +76,9 @@ def card_history(payments: DataFrame, config: RiskConfig = DEFAULT_CONFIG,
     )
     payload = [c for c in base.columns if c not in ("_b", key, "_us", "_v")]
 
-    # Per (card, bucket) summary: totals and the bucket's last payment.
+    # Per (card, bucket) summary: totals and the bucket's last payment. It is
+    # aggregated map-side before its shuffle; the staged input it shares with
+    # the frame window below is exchanged once and reused by the planner.
     summary = base.groupBy(key, "_b").agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum("_v").alias("_s"),
