@@ -29,11 +29,12 @@ DISPOSITION_STATUSES = ("NEW", "INVESTIGATING", "CONFIRMED_FRAUD", "FALSE_POSITI
 class RiskConfig:
     """Detector, scoring and calibration settings.
 
-    Windows are given in seconds. ``bucket_seconds`` is the time slice the
-    per-card history operator partitions by: it bounds the work of one task by
-    one card's payments in one slice, so a single very busy card cannot pile up
-    in one partition. It must be at least the velocity window and the baseline
-    gap, and the baseline window must be a whole number (at least two) of it.
+    Windows are given in seconds. Cards with more than ``hot_card_rows``
+    payments are processed per time slice of ``bucket_seconds`` instead of in
+    one window per card: a task then holds one card's payments of three
+    slices, so a single very busy card cannot pile up in one partition. The
+    slice must be at least the velocity window and the baseline gap, and the
+    baseline window must be a whole number (at least two) of slices.
     """
 
     max_speed_mph: float = 500.0
@@ -50,6 +51,7 @@ class RiskConfig:
     velocity_grid: tuple[float, ...] = (3, 5, 7, 8, 10, 12, 15, 20)
     zscore_grid: tuple[float, ...] = (1.5, 2, 2.5, 3, 3.5, 4, 5)
     bucket_seconds: int = 60
+    hot_card_rows: int = 250_000
 
     def __post_init__(self) -> None:
         if self.bucket_seconds <= 0:

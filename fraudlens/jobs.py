@@ -247,11 +247,12 @@ def inject_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def injected_anomaly_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evaluation over the log with planted anomalies; the log is built once."""
     log = inject.inject_all(
         _staged(spark, data_dir), _holders(spark, data_dir),
         readers.read_city_pairs(spark, _p(data_dir, "city_pairs")),
         readers.read_cities(spark, _p(data_dir, "cities")),
-    )
+    ).checkpoint(eager=True)
     return pipeline.risk_tables(log, _holders(spark, data_dir)).evaluation
 
 

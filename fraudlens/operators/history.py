@@ -27,6 +27,13 @@ neither bounded memory nor linear time. This operator instead:
 
 The result is exact for any data and needs no skew hint: the largest task
 holds one card's payments of three buckets.
+
+Cards with few payments do not need any of this: for them one window per
+card with the same running-total frames is cheaper (one shuffle, no copies,
+no summary). ``card_history`` counts payments per card (a map-side combined
+aggregate), sends cards above ``RiskConfig.hot_card_rows`` to the bucketed
+path and the rest to the per-card window, and unions the two; both give the
+same rows.
 """
 
 from __future__ import annotations
@@ -54,31 +61,80 @@ def _zero_if_null(c: F.Column, dtype: str = "bigint") -> F.Column:
     return F.coalesce(c, F.lit(0).cast(dtype))
 
 
-def card_history(payments: DataFrame, config: RiskConfig = DEFAULT_CONFIG,
-                 key: str = "user_id") -> DataFrame:
-    """Attach previous-payment fields and recent/baseline frame totals.
+def _with_time(payments: DataFrame, cfg: RiskConfig) -> DataFrame:
+    return (
+        payments.withColumn("_us", epoch_micros("transaction_timestamp"))
+        .withColumn("_b", _bucket("_us", cfg.bucket_us))
+        .withColumn("_v", F.col("amount").cast(VALUE_DEC))
+    )
 
-    Input: staged payments (non-null ``transaction_id``, ``user_id``,
-    ``transaction_timestamp`` and ``amount``). Output: the input columns plus
 
-    ``_us`` (event time in microseconds), ``prev_transaction_id``,
-    ``prev_timestamp``, ``prev_city``, ``prev_latitude``, ``prev_longitude``,
-    ``_prev_us``, ``recent_count``, ``recent_sum`` (decimal), ``baseline_count``,
-    ``baseline_sum`` and ``baseline_sumsq`` (decimals).
-    """
-    cfg = config
-    B, S, L, G, FB = cfg.bucket_us, cfg.velocity_us, cfg.baseline_us, cfg.baseline_gap_us, cfg.baseline_buckets
+def _frames(w_order: Window, w_time: Window, cfg: RiskConfig, lagged: F.Column) -> list[F.Column]:
+    """The previous row and the running totals whose differences give the frames."""
+    S, L, G = cfg.velocity_us, cfg.baseline_us, cfg.baseline_gap_us
 
-    base = (
-        payments.withColumn("_us", epoch_micros("transaction_timestamp"))
-        .withColumn("_b", _bucket("_us", B))
-        .withColumn("_v", F.col("amount").cast(VALUE_DEC))
+    def upto(expr: F.Column, upper: int) -> F.Column:
+        """Sum of expr over the rows with time <= t + upper (upper <= 0)."""
+        return F.sum(expr).over(w_time.rangeBetween(Window.unboundedPreceding, upper))
+
+    one = F.lit(1).cast("bigint")
+    v, sq = F.col("_v"), F.col("_v") * F.col("_v")
+    return [
+        F.lag(lagged).over(w_order).alias("_lag"),
+        # recent frame [t - S, t]: rows up to t minus rows before t - S
+        upto(one, 0).alias("_c_le_t"),
+        upto(one, -(S + 1)).alias("_c_lt_ts"),
+        upto(v, 0).alias("_s_le_t"),
+        upto(v, -(S + 1)).alias("_s_lt_ts"),
+        # baseline frame [t - L, t - G]: rows up to t - G minus rows before t - L
+        upto(one, -G).alias("_c_le_tg"),
+        upto(one, -(L + 1)).alias("_c_lt_tl"),
+        upto(v, -G).alias("_s_le_tg"),
+        upto(v, -(L + 1)).alias("_s_lt_tl"),
+        upto(sq, -G).alias("_q_le_tg"),
+        upto(sq, -(L + 1)).alias("_q_lt_tl"),
+    ]
+
+
+def _finish(framed: DataFrame, columns: list[str], prev: dict[str, F.Column],
+            middle: dict[str, F.Column]) -> DataFrame:
+    """Output columns from the running totals, the previous row and the middle buckets."""
+    z = _zero_if_null
+    return framed.select(
+        *columns,
+        "_us",
+        prev["transaction_id"].alias("prev_transaction_id"),
+        prev["transaction_timestamp"].alias("prev_timestamp"),
+        prev["city"].alias("prev_city"),
+        prev["latitude"].alias("prev_latitude"),
+        prev["longitude"].alias("prev_longitude"),
+        prev["_us"].alias("_prev_us"),
+        (z(F.col("_c_le_t")) - z(F.col("_c_lt_ts"))).alias("recent_count"),
+        (z(F.col("_s_le_t"), VALUE_DEC) - z(F.col("_s_lt_ts"), VALUE_DEC)).alias("recent_sum"),
+        (z(F.col("_c_le_tg")) - z(F.col("_c_lt_tl")) + middle["n"]).alias("baseline_count"),
+        (z(F.col("_s_le_tg"), VALUE_DEC) - z(F.col("_s_lt_tl"), VALUE_DEC) + middle["s"]).alias("baseline_sum"),
+        (z(F.col("_q_le_tg"), SQUARE_DEC) - z(F.col("_q_lt_tl"), SQUARE_DEC) + middle["q"]).alias("baseline_sumsq"),
     )
+
+
+def _per_card(base: DataFrame, columns: list[str], key: str, cfg: RiskConfig) -> DataFrame:
+    """History of cards with a bounded number of payments: one window per card."""
+    w_order = Window.partitionBy(key).orderBy("_us", "transaction_id")
+    w_time = Window.partitionBy(key).orderBy("_us")
+    lagged = F.struct(*[F.col(c) for c in PREV_FIELDS])
+    framed = base.select(*base.columns, *_frames(w_order, w_time, cfg, lagged))
+    prev = {c: F.col("_lag." + c) for c in PREV_FIELDS}
+    middle = {"n": F.lit(0).cast("bigint"), "s": F.lit(0).cast(VALUE_DEC), "q": F.lit(0).cast(SQUARE_DEC)}
+    return _finish(framed, columns, prev, middle)
+
+
+def _per_bucket(base: DataFrame, columns: list[str], key: str, cfg: RiskConfig) -> DataFrame:
+    """History of very busy cards: partitions of one card's payments in three buckets."""
+    FB = cfg.baseline_buckets
     payload = [c for c in base.columns if c not in ("_b", key, "_us", "_v")]
 
-    # Per (card, bucket) summary: totals and the bucket's last payment. It is
-    # aggregated map-side before its shuffle; the staged input it shares with
-    # the frame window below is exchanged once and reused by the planner.
+    # Per (card, bucket) summary: totals and the bucket's last payment,
+    # aggregated map-side before its shuffle.
     summary = base.groupBy(key, "_b").agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum("_v").alias("_s"),
@@ -112,34 +168,10 @@ def card_history(payments: DataFrame, config: RiskConfig = DEFAULT_CONFIG,
         F.col("_r.pb").alias("_pb"),
         *[F.when(F.col("_r.role") == OWN, F.col(c)).alias(c) for c in payload],
     )
-
     w_order = Window.partitionBy(key, "_pb").orderBy("_us", "transaction_id")
     w_time = Window.partitionBy(key, "_pb").orderBy("_us")
-
-    def upto(expr: F.Column, upper: int) -> F.Column:
-        """Sum of expr over the rows with time <= t + upper (upper <= 0)."""
-        return F.sum(expr).over(w_time.rangeBetween(Window.unboundedPreceding, upper))
-
-    one = F.lit(1).cast("bigint")
-    v, sq = F.col("_v"), F.col("_v") * F.col("_v")
-    prev_struct = F.struct(F.col("_role"), *[F.col(c) for c in PREV_FIELDS])
-    framed = halo.select(
-        *halo.columns,
-        F.lag(prev_struct).over(w_order).alias("_lag"),
-        # recent frame [t - S, t]: rows up to t minus rows before t - S
-        upto(one, 0).alias("_c_le_t"),
-        upto(one, -(S + 1)).alias("_c_lt_ts"),
-        upto(v, 0).alias("_s_le_t"),
-        upto(v, -(S + 1)).alias("_s_lt_ts"),
-        # baseline frame [t - L, t - G]: rows up to t - G minus rows before t - L
-        upto(one, -G).alias("_c_le_tg"),
-        upto(one, -(L + 1)).alias("_c_lt_tl"),
-        upto(v, -G).alias("_s_le_tg"),
-        upto(v, -(L + 1)).alias("_s_lt_tl"),
-        upto(sq, -G).alias("_q_le_tg"),
-        upto(sq, -(L + 1)).alias("_q_lt_tl"),
-    )
-
+    lagged = F.struct(F.col("_role"), *[F.col(c) for c in PREV_FIELDS])
+    framed = halo.select(*halo.columns, *_frames(w_order, w_time, cfg, lagged))
     own = framed.filter(F.col("_role") == OWN).join(summary, [key, "_pb"], "left")
 
     in_bucket = F.col("_lag._role") == OWN
@@ -147,20 +179,38 @@ def card_history(payments: DataFrame, config: RiskConfig = DEFAULT_CONFIG,
         c: F.when(in_bucket, F.col("_lag." + c)).otherwise(F.col("_prev_bucket_last." + c))
         for c in PREV_FIELDS
     }
-    z = _zero_if_null
-    out = own.select(
-        *payments.columns,
-        "_us",
-        prev["transaction_id"].alias("prev_transaction_id"),
-        prev["transaction_timestamp"].alias("prev_timestamp"),
-        prev["city"].alias("prev_city"),
-        prev["latitude"].alias("prev_latitude"),
-        prev["longitude"].alias("prev_longitude"),
-        prev["_us"].alias("_prev_us"),
-        (z(F.col("_c_le_t")) - z(F.col("_c_lt_ts"))).alias("recent_count"),
-        (z(F.col("_s_le_t"), VALUE_DEC) - z(F.col("_s_lt_ts"), VALUE_DEC)).alias("recent_sum"),
-        (z(F.col("_c_le_tg")) - z(F.col("_c_lt_tl")) + z(F.col("_m_n"))).alias("baseline_count"),
-        (z(F.col("_s_le_tg"), VALUE_DEC) - z(F.col("_s_lt_tl"), VALUE_DEC) + z(F.col("_m_s"), VALUE_DEC)).alias("baseline_sum"),
-        (z(F.col("_q_le_tg"), SQUARE_DEC) - z(F.col("_q_lt_tl"), SQUARE_DEC) + z(F.col("_m_q"), SQUARE_DEC)).alias("baseline_sumsq"),
+    middle = {
+        "n": _zero_if_null(F.col("_m_n")),
+        "s": _zero_if_null(F.col("_m_s"), VALUE_DEC),
+        "q": _zero_if_null(F.col("_m_q"), SQUARE_DEC),
+    }
+    return _finish(own, columns, prev, middle)
+
+
+def card_history(payments: DataFrame, config: RiskConfig = DEFAULT_CONFIG,
+                 key: str = "user_id") -> DataFrame:
+    """Attach previous-payment fields and recent/baseline frame totals.
+
+    Input: staged payments (non-null ``transaction_id``, ``user_id``,
+    ``transaction_timestamp`` and ``amount``). Output: the input columns plus
+    ``_us`` (event time in microseconds), ``prev_transaction_id``,
+    ``prev_timestamp``, ``prev_city``, ``prev_latitude``, ``prev_longitude``,
+    ``_prev_us``, ``recent_count``, ``recent_sum`` (decimal), ``baseline_count``,
+    ``baseline_sum`` and ``baseline_sumsq`` (decimals).
+
+    Cards with more than ``config.hot_card_rows`` payments take the bucketed
+    path; the rest take one window per card. The set of busy cards holds at
+    most (payments / hot_card_rows) ids, so broadcasting it is bounded by the
+    threshold; the split itself moves no payment across the network.
+    """
+    base = _with_time(payments, config)
+    columns = payments.columns
+    busy = (
+        base.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+        .filter(F.col("_rows") > config.hot_card_rows)
+        .select(key)
     )
-    return out
+    busy = F.broadcast(busy)
+    quiet_rows = base.join(busy, key, "left_anti")
+    busy_rows = base.join(busy, key, "left_semi")
+    return _per_card(quiet_rows, columns, key, config).unionByName(_per_bucket(busy_rows, columns, key, config))

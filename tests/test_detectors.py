@@ -152,8 +152,8 @@ def naive(df):
     )
 
 
-@pytest.mark.parametrize("bucket_seconds", [60, 3600])
-def test_bucketed_history_equals_plain_windows(spark, bucket_seconds):
+@pytest.mark.parametrize("bucket_seconds, hot_card_rows", [(60, 0), (3600, 0), (60, 100), (60, 10**9)])
+def test_bucketed_history_equals_plain_windows(spark, bucket_seconds, hot_card_rows):
     """Random logs with one hot card, ties, sub-second times and long gaps."""
     rnd = random.Random(7)
     rows = []
@@ -164,7 +164,7 @@ def test_bucketed_history_equals_plain_windows(spark, bucket_seconds):
         rows.append((f"x{i:05d}", user, t, round(rnd.uniform(-5, 900), 2), rnd.uniform(-60, 60), rnd.uniform(-170, 170)))
     rows += [(f"tie{i}", "hot", T0 + dt.timedelta(seconds=30), 1.0, 0, 0) for i in range(15)]
     df = payments(spark, rows).repartition(5)
-    cfg = RiskConfig(bucket_seconds=bucket_seconds)
+    cfg = RiskConfig(bucket_seconds=bucket_seconds, hot_card_rows=hot_card_rows)
     got = by_id(detect_all(df, cfg))
     want = by_id(naive(df))
     assert set(got) == set(want)
@@ -180,7 +180,7 @@ def test_bucketed_history_equals_plain_windows(spark, bucket_seconds):
 
 def test_plan_has_no_python_and_no_card_wide_window(spark):
     df = payments(spark, [("a0", "u1", 0, 1, 0, 0)])
-    plan = detect_all(df)._jdf.queryExecution().executedPlan().toString()
+    plan = detect_all(df, RiskConfig(hot_card_rows=0))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     exchanges = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
     keys = [re.sub(r"#\d+L?", "", e).split(", ")[:-1] for e in exchanges]
