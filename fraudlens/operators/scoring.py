@@ -79,6 +79,21 @@ def score_columns(signals: DataFrame, weights=(40, 35, 25), cutoffs=(60, 35, 25)
     )
 
 
+def risk_tiers(df: DataFrame, score_col: str = "risk_score", cutoffs=(60, 35, 25)) -> DataFrame:
+    """Add ``risk_tier`` from a score column by the three cutoffs."""
+    return df.withColumn("risk_tier", risk_tier(F.col(score_col), cutoffs))
+
+
+def detected_fraud(df: DataFrame) -> DataFrame:
+    """Add ``detected_fraud``: any detector flag set, whatever the weights."""
+    return df.withColumn("detected_fraud", F.col(FLAGS[0]) | F.col(FLAGS[1]) | F.col(FLAGS[2]))
+
+
+def with_detection_accuracy(alerts: DataFrame) -> DataFrame:
+    """Add ``detection_accuracy``: the label outcome of each alert."""
+    return alerts.withColumn("detection_accuracy", detection_accuracy())
+
+
 def risk_scores(signals: DataFrame, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """Score every payment 0-100 with tier and detection flag, keeping the evidence."""
     return score_columns(signals, config.weights, config.cutoffs).select(*schemas.SCORE_COLUMNS)

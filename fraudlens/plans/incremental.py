@@ -116,12 +116,16 @@ def _read_stored(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def incremental_detect(spark: SparkSession, staged: DataFrame, store_dir: str,
-                       config: RiskConfig = DEFAULT_CONFIG, full_refresh: bool = False) -> IncrementalRun:
+                       config: RiskConfig = DEFAULT_CONFIG, full_refresh: bool = False,
+                       context: bool = True) -> IncrementalRun:
     """Append detector rows for payments newer than the stored mark.
 
     Missing or empty stored tables, or ``full_refresh``, rebuild all three
     tables from every staged payment. Otherwise new rows are computed with
-    their history context and appended to each table.
+    their history context and appended to each table. ``context=False``
+    computes new rows from the new payments alone, as a plain time-filtered
+    batch would: each run then starts without history, so its results differ
+    from a full build at every batch boundary.
     """
     root = store_dir.rstrip("/")
     stored = _read_stored(spark, f"{root}/travel_detector")
@@ -140,9 +144,11 @@ def incremental_detect(spark: SparkSession, staged: DataFrame, store_dir: str,
     late = earlier.join(stored.select("transaction_id"), "transaction_id", "left_anti").select(
         "transaction_id", "user_id", "transaction_timestamp"
     ).checkpoint(eager=True)
-    context = history_context(earlier, new, config)
+    rows = new.select(*schemas.STAGED_COLUMNS)
+    if context:
+        rows = rows.unionByName(history_context(earlier, new, config))
     det = (
-        detectors.detect_all(new.select(*schemas.STAGED_COLUMNS).unionByName(context), config)
+        detectors.detect_all(rows, config)
         .filter(F.col("transaction_timestamp") > mark)
         .checkpoint(eager=True)
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 import uuid
@@ -138,3 +139,20 @@ def test_planting_is_deterministic_and_recovered(spark, sf001):
     caught = det.filter(F.col("flag_impossible_travel") & (F.col("fraud_type") == "impossible_travel")).count()
     assert caught > 0
     assert a.select(*schemas.STAGED_COLUMNS).columns == schemas.STAGED_COLUMNS
+
+
+def test_incremental_without_context_loses_history(spark, scratch):
+    """A burst of ten split five and five: only a run with history flags the tenth."""
+    t0 = dt.datetime(2025, 4, 1, 9, 0, 0)
+    rows = [(f"p{i}", "card-1", t0 + dt.timedelta(seconds=i), 1.0, "Shop", "Retail", "Testville", "QQ", 0.0, 0.0, False, None)
+            for i in range(10)]
+    staged = spark.createDataFrame(rows, schemas.STAGED_PAYMENTS)
+    first_half = staged.filter(F.col("transaction_id") < "p5")
+    flags = {}
+    for use_context in (True, False):
+        store = fresh(scratch, "incr-ctx")
+        incremental.incremental_detect(spark, first_half, store)
+        incremental.incremental_detect(spark, staged, store, context=use_context)
+        velocity = incremental.stored_detectors(spark, store)["velocity_detector"]
+        flags[use_context] = velocity.filter("flag_velocity_spike").count()
+    assert flags == {True: 1, False: 0}
