@@ -453,3 +453,17 @@ def adhoc_sql(spark: SparkSession, data_dir: str) -> DataFrame:
         "dispositions": _decisions(spark, data_dir),
     }
     return adhoc.adhoc_sql(spark, tables, ADHOC_EXAMPLE)
+
+
+# --- further reports ----------------------------------------------------------
+
+def detector_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.detector_overlap(_tables(spark, data_dir).scores)
+
+
+def merchant_category_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.merchant_category_risk(_tables(spark, data_dir).scores)
+
+
+def monthly_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.monthly_calibration(detectors.detect_all(_staged(spark, data_dir)))

@@ -1,8 +1,10 @@
 """Evaluation of the detectors against labels, and threshold calibration.
 
-All counts come from single-pass global aggregates of conditional counts, so
-each table costs one scan whatever the number of archetypes or thresholds; the
-few result rows are then unstacked with ``inline``.
+Every table costs one scan. Confusion counts are one global aggregate of
+conditional counts, unstacked with ``inline``. Threshold sweeps put each row
+in a bin (the number of grid thresholds it passes) and count rows per
+(archetype, bin, truth); the per-threshold cells are sums over that small
+table.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from fraudlens import schemas
 from fraudlens.config import ARCHETYPES, DEFAULT_CONFIG, RiskConfig
 from fraudlens.functions.numeric import ratio_or_zero, round_half_away
+from fraudlens.functions.timecols import month_start
 
 
 def _cells(actual: F.Column, predicted: F.Column, prefix: str) -> list[F.Column]:
@@ -134,17 +137,20 @@ def _bin_struct(archetype: str, grid: list[float]) -> F.Column:
     return F.struct(F.lit(archetype).alias("archetype"), bin_.alias("bin"), truth.alias("truth"))
 
 
-def _sweep(detector: DataFrame, archetypes: list[str], config: RiskConfig) -> DataFrame:
+def _sweep(detector: DataFrame, archetypes: list[str], config: RiskConfig, by: list[F.Column] | None = None) -> DataFrame:
     """Counts and metrics per archetype and threshold from one pass over the detector rows.
 
     Rows are reduced map-side to (archetype, bin, truth) counts, at most a
-    few dozen groups, and the per-threshold cells are sums over that table.
-    An empty input yields no groups and so no rows.
+    few dozen groups per value of the optional ``by`` columns, and the
+    per-threshold cells are sums over that table. An empty input yields no
+    groups and so no rows.
     """
     rows = F.array(*[_bin_struct(a, _grid(config, a)) for a in archetypes])
+    keys = by or []
+    key_names = detector.select(*keys).columns if keys else []
     bins = (
-        detector.select(F.explode(rows).alias("r"))
-        .groupBy("r.archetype", "r.bin", "r.truth")
+        detector.select(*keys, F.explode(rows).alias("r"))
+        .groupBy(*key_names, "r.archetype", "r.bin", "r.truth")
         .agg(F.count(F.lit(1)).alias("n"))
     )
     arch = F.col("archetype")
@@ -154,12 +160,12 @@ def _sweep(detector: DataFrame, archetypes: list[str], config: RiskConfig) -> Da
         grid_col = F.when(arch == a, F.array(*[F.lit(t) for t in _grid(config, a)])).otherwise(grid_col)
         unit_col = F.when(arch == a, F.lit(SWEEPS[a][2])).otherwise(unit_col)
     per_t = bins.select(
-        "archetype", "bin", "truth", "n", unit_col.alias("threshold_unit"),
+        *key_names, "archetype", "bin", "truth", "n", unit_col.alias("threshold_unit"),
         F.posexplode(grid_col).alias("j", "threshold_value"),
     )
     pred = F.col("bin") > F.col("j")
     truth = F.col("truth")
-    cells = per_t.groupBy("archetype", "threshold_value", "threshold_unit").agg(
+    cells = per_t.groupBy(*key_names, "archetype", "threshold_value", "threshold_unit").agg(
         F.coalesce(F.sum(F.when(pred & truth, F.col("n"))), F.lit(0)).cast("bigint").alias("tp"),
         F.coalesce(F.sum(F.when(pred & ~truth, F.col("n"))), F.lit(0)).cast("bigint").alias("fp"),
         F.coalesce(F.sum(F.when(~pred & truth, F.col("n"))), F.lit(0)).cast("bigint").alias("fn"),
@@ -168,7 +174,7 @@ def _sweep(detector: DataFrame, archetypes: list[str], config: RiskConfig) -> Da
     prec, rec = ratio_or_zero(tp, tp + fp), ratio_or_zero(tp, tp + fn)
     f1 = F.when(prec + rec > 0, F.lit(2.0) * prec * rec / (prec + rec)).otherwise(F.lit(0.0))
     return cells.select(
-        "archetype", "threshold_value", "threshold_unit", "tp", "fp", "fn",
+        *key_names, "archetype", "threshold_value", "threshold_unit", "tp", "fp", "fn",
         round_half_away(prec, 4).alias("precision_score"),
         round_half_away(rec, 4).alias("recall_score"),
         round_half_away(f1, 4).alias("f1_score"),
@@ -214,6 +220,17 @@ def threshold_calibration(travel: DataFrame, velocity: DataFrame, drift: DataFra
     return stacked.select(*schemas.CALIBRATION_COLUMNS).orderBy("archetype", "threshold_value")
 
 
+def monthly_calibration(detected: DataFrame, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The threshold calibration per calendar month of the payments.
+
+    Shows whether each detector's best threshold holds over the year. One
+    pass over the fused detector output; grouped counts stay small (months
+    times bins).
+    """
+    month = month_start("transaction_timestamp").alias("month")
+    return _sweep(detected, list(SWEEPS), config, by=[month]).orderBy("month", "archetype", "threshold_value")
+
+
 def best_thresholds(calibration: DataFrame) -> DataFrame:
     """Each archetype's threshold with the highest F1; ties go to the smaller threshold."""
     best = calibration.groupBy("archetype").agg(

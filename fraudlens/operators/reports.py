@@ -277,3 +277,46 @@ def dataset_profile(staged: DataFrame) -> DataFrame:
         F.min("transaction_timestamp").alias("first_timestamp"),
         F.max("transaction_timestamp").alias("last_timestamp"),
     )
+
+
+def detector_overlap(scores: DataFrame) -> DataFrame:
+    """Payments per combination of the three flags, with label counts and fraud rate.
+
+    Shows how often the detectors fire together and how precise each
+    combination is; at most eight rows from one map-side combined aggregate.
+    """
+    flags = ["flag_impossible_travel", "flag_velocity_spike", "flag_behavioral_drift"]
+    labelled = F.count(F.col("labeled_fraud"))
+    fraud = F.count_if(F.col("labeled_fraud"))
+    return (
+        scores.groupBy(*flags)
+        .agg(
+            F.count(F.lit(1)).alias("payments"),
+            labelled.alias("labelled"),
+            fraud.alias("fraud"),
+            F.when(labelled > 0, fraud.cast("double") / labelled.cast("double")).alias("fraud_rate"),
+        )
+        .orderBy(*[F.desc(c) for c in flags])
+    )
+
+
+def merchant_category_risk(scores: DataFrame) -> DataFrame:
+    """Alert volume, alert rate and mean score per merchant category.
+
+    A NULL category forms its own group. Rates are unrounded; confirmed
+    alerts are detected payments labelled fraud.
+    """
+    detected = F.count_if(F.col("detected_fraud"))
+    return (
+        scores.groupBy("merchant_category")
+        .agg(
+            F.count(F.lit(1)).alias("payments"),
+            detected.alias("alerts"),
+            F.count_if(F.col("detected_fraud") & F.col("labeled_fraud")).alias("confirmed_alerts"),
+            F.sum("amount").alias("amount"),
+            F.avg("risk_score").alias("avg_risk_score"),
+        )
+        .withColumn("alert_rate", F.col("alerts").cast("double") / F.col("payments").cast("double"))
+        .select("merchant_category", "payments", "alerts", "confirmed_alerts", "alert_rate", "amount", "avg_risk_score")
+        .orderBy(F.desc("alerts"), F.asc_nulls_last("merchant_category"))
+    )
