@@ -49,7 +49,7 @@ def flag_label_cells(scores: DataFrame) -> DataFrame:
 
 
 def learned_signal_weights(scores: DataFrame, config: RiskConfig = DEFAULT_CONFIG,
-                           reg_param: float = 1e-4) -> DataFrame:
+                           reg_param: float = 1e-3) -> DataFrame:
     """One row per signal: fitted coefficient, odds ratio and a 0-100 weight.
 
     Weights scale the positive coefficients to sum to 100, so they can
@@ -64,7 +64,10 @@ def learned_signal_weights(scores: DataFrame, config: RiskConfig = DEFAULT_CONFI
         rows = [(name, None, None, None, float(w), 0, None) for (name, _), w in zip(SIGNALS, config.weights)]
         return spark.createDataFrame(rows, WEIGHTS_SCHEMA)
     features = VectorAssembler(inputCols=[c for _, c in SIGNALS], outputCol="features").transform(cells)
-    model = LogisticRegression(labelCol="label", weightCol="n", regParam=reg_param, maxIter=200).fit(features)
+    model = LogisticRegression(
+        labelCol="label", weightCol="n", regParam=reg_param, maxIter=1000, tol=1e-12,
+        standardization=False,  # 0/1 flags; keeps the penalty the same as a fit on every row
+    ).fit(features)
     cells.unpersist()
     coefs = [float(c) for c in model.coefficients]
     positive = sum(max(c, 0.0) for c in coefs)
