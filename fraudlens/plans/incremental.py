@@ -3,9 +3,9 @@
 Stored detector tables are the state. A run finds the latest event time
 already stored (the mark), takes the staged payments after it, and computes
 their detector rows with each card's earlier history as context: the card's
-payments in the baseline and velocity windows before its first new payment,
-plus its last payment before that however old (the previous-payment link has
-no time limit). On in-order data, a sequence of runs therefore stores exactly
+payments within the baseline and velocity windows before the new ones, plus
+its last payment before those, however old (the previous-payment link has no
+time limit). On in-order data, a sequence of runs therefore stores exactly
 what one full build would.
 
 Payments at or before the mark that are not stored yet arrived late; they are
@@ -79,24 +79,34 @@ def late_arrivals(raw: DataFrame) -> DataFrame:
     )
 
 
-def history_context(staged: DataFrame, new: DataFrame, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+def history_context(earlier: DataFrame, new: DataFrame, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """Earlier payments that new payments' detector rows depend on.
 
-    For each card with new payments: its payments within the baseline and
-    velocity windows before the first new one, and its last payment before
-    that window. ``staged`` holds the earlier payments only.
+    ``earlier`` holds, for each card, only payments before its first new one.
+    The context is every earlier payment of a card with new payments from the
+    global lower bound (the earliest new payment minus the baseline and
+    velocity windows) on, plus each such card's last payment before that
+    bound, however old, for the previous-payment link. The bound is one
+    scalar, so a time-partitioned history is pruned at the scan; the old
+    anchors come from a map-side combined aggregate, so no card's whole
+    history is gathered in one task.
     """
-    reach_us = config.baseline_us + config.velocity_us
-    first_new = new.groupBy("user_id").agg(F.min("transaction_timestamp").alias("_first_new"))
-    window_start = F.col("_first_new") - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(reach_us / 1e6))
-    earlier = staged.join(first_new, "user_id").filter(F.col("transaction_timestamp") < F.col("_first_new"))
-    recent = earlier.filter(F.col("transaction_timestamp") >= window_start).select(*schemas.STAGED_COLUMNS)
-    older = earlier.filter(F.col("transaction_timestamp") < window_start)
-    cols = ["transaction_timestamp", "transaction_id"] + [c for c in schemas.STAGED_COLUMNS if c not in ("transaction_timestamp", "transaction_id", "user_id")]
-    last_older = older.groupBy("user_id").agg(F.max(F.struct(*cols)).alias("_l")).select(
-        "user_id", *[F.col("_l." + c).alias(c) for c in cols]
+    reach_seconds = (config.baseline_us + config.velocity_us) / 1e6
+    reach = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(reach_seconds))
+    lower = new.agg(F.min("transaction_timestamp")).scalar() - reach
+    active = new.select("user_id").distinct()
+    recent = earlier.filter(F.col("transaction_timestamp") >= lower).join(active, "user_id", "left_semi")
+    cols = ["transaction_timestamp", "transaction_id"] + [
+        c for c in schemas.STAGED_COLUMNS if c not in ("transaction_timestamp", "transaction_id", "user_id")
+    ]
+    anchors = (
+        earlier.filter(F.col("transaction_timestamp") < lower)
+        .groupBy("user_id")
+        .agg(F.max(F.struct(*cols)).alias("_l"))
+        .join(active, "user_id", "left_semi")
+        .select("user_id", *[F.col("_l." + c).alias(c) for c in cols])
     )
-    return recent.unionByName(last_older.select(*schemas.STAGED_COLUMNS))
+    return recent.select(*schemas.STAGED_COLUMNS).unionByName(anchors.select(*schemas.STAGED_COLUMNS))
 
 
 @dataclass(frozen=True)

@@ -85,12 +85,20 @@ class ScoreUpdater:
         fresh = fresh.checkpoint(eager=True)
         fresh.write.mode("overwrite").parquet(self._path("history", batch_id))
 
-        # Rows that can change: each affected card's rows from its earliest new one.
+        # Rows that can change: each affected card's rows from its earliest new
+        # one. Only history from the earliest new payment minus the windows is
+        # joined per card; older history only supplies per-card anchors.
         first_new = fresh.groupBy("user_id").agg(F.min("transaction_timestamp").alias("_from"))
-        later = prior.join(first_new, "user_id").filter(F.col("transaction_timestamp") >= F.col("_from"))
-        redo = fresh.unionByName(later.select(*schemas.STAGED_COLUMNS))
-        earlier = prior.join(first_new, "user_id").filter(F.col("transaction_timestamp") < F.col("_from")).select(
-            *schemas.STAGED_COLUMNS
+        reach_seconds = (self.config.baseline_us + self.config.velocity_us) / 1e6
+        lower = fresh.agg(F.min("transaction_timestamp")).scalar() - F.make_dt_interval(
+            F.lit(0), F.lit(0), F.lit(0), F.lit(reach_seconds)
+        )
+        sliced = prior.filter(F.col("transaction_timestamp") >= lower).join(first_new, "user_id")
+        later = sliced.filter(F.col("transaction_timestamp") >= F.col("_from")).select(*schemas.STAGED_COLUMNS)
+        redo = fresh.unionByName(later)
+        earlier = (
+            sliced.filter(F.col("transaction_timestamp") < F.col("_from")).select(*schemas.STAGED_COLUMNS)
+            .unionByName(prior.filter(F.col("transaction_timestamp") < lower))
         )
         context = history_context(earlier, redo, self.config)
         det = detectors.detect_all(redo.unionByName(context), self.config).join(
