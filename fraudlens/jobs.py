@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.config import DISPOSITION_STATUSES
 from fraudlens.operators import detectors, evaluation, inject, quality, reports, scoring, triage, weights
-from fraudlens.plans import adhoc, incremental, pipeline
+from fraudlens.plans import adhoc, batch, incremental
 from fraudlens.plans.workspace import run_folder
 from fraudlens.sources import readers, sinks, staging
 
@@ -41,11 +41,11 @@ def _decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return readers.read_dispositions(spark, _p(data_dir, "dispositions"))
 
 
-def _tables(spark: SparkSession, data_dir: str) -> pipeline.RiskTables:
-    return pipeline.tables_from_paths(spark, _p(data_dir, "payments"), _p(data_dir, "cardholders"))
+def _tables(spark: SparkSession, data_dir: str) -> batch.RiskTables:
+    return batch.tables_from_paths(spark, _p(data_dir, "payments"), _p(data_dir, "cardholders"))
 
 
-def _shared_tables(spark: SparkSession, data_dir: str) -> pipeline.RiskTables:
+def _shared_tables(spark: SparkSession, data_dir: str) -> batch.RiskTables:
     """Result tables for jobs that read several of them.
 
     The fused detector output is checkpointed once, so scores, alerts,
@@ -54,7 +54,7 @@ def _shared_tables(spark: SparkSession, data_dir: str) -> pipeline.RiskTables:
     """
     staged = _staged(spark, data_dir)
     detected = detectors.detect_all(staged).checkpoint(eager=True)
-    return pipeline.risk_tables(staged, _holders(spark, data_dir), detected=detected)
+    return batch.risk_tables(staged, _holders(spark, data_dir), detected=detected)
 
 
 def _listed(df: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def export_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_risk_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipeline.full_risk_build(
+    return batch.full_risk_build(
         spark, _p(data_dir, "payments"), _p(data_dir, "cardholders"), run_folder(spark, "risk_build"),
         dispositions_path=_p(data_dir, "dispositions"),
     )
@@ -253,7 +253,7 @@ def injected_anomaly_recall(spark: SparkSession, data_dir: str) -> DataFrame:
         readers.read_city_pairs(spark, _p(data_dir, "city_pairs")),
         readers.read_cities(spark, _p(data_dir, "cities")),
     ).checkpoint(eager=True)
-    return pipeline.risk_tables(log, _holders(spark, data_dir)).evaluation
+    return batch.risk_tables(log, _holders(spark, data_dir)).evaluation
 
 
 # --- reports ------------------------------------------------------------------

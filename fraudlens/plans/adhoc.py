@@ -1,4 +1,4 @@
-"""Ad-hoc SQL over the pipeline's tables.
+"""Ad-hoc SQL over the result tables.
 
 Registers each table as a temporary view under its name and runs the
 caller's query in Spark SQL. Errors are raised, not hidden.

@@ -1,6 +1,6 @@
-"""The batch risk pipeline: staged payments to every result table.
+"""The batch build: staged payments to every result table.
 
-``risk_tables`` declares the whole pipeline lazily; ``full_risk_build`` runs
+``risk_tables`` declares every table lazily; ``full_risk_build`` runs
 it, cutting the lineage at the two points where many tables share one input:
 the fused detector output (checkpointed once, then projected into the three
 detector tables) and the written risk scores (read back for attribution,
@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class RiskTables:
-    """Lazy DataFrames of one pipeline run."""
+    """Lazy DataFrames of one batch run."""
 
     staged: DataFrame
     quarantine: DataFrame
@@ -67,7 +67,7 @@ def risk_tables(staged: DataFrame, cardholders: DataFrame, config: RiskConfig =
 
 def tables_from_paths(spark: SparkSession, payments_path: str, cardholders_path: str,
                       config: RiskConfig = DEFAULT_CONFIG) -> RiskTables:
-    """Read raw inputs with declared schemas, stage them and declare the pipeline."""
+    """Read raw inputs with declared schemas, stage them and declare every table."""
     st = staging.stage_payments(readers.read_payments(spark, payments_path))
     holders = staging.stage_cardholders(readers.read_cardholders(spark, cardholders_path))
     return risk_tables(st.staged, holders, config, quarantine=st.quarantine)
@@ -83,7 +83,7 @@ REPORT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType(), False)
 
 def full_risk_build(spark: SparkSession, payments_path: str, cardholders_path: str, out_dir: str,
                     config: RiskConfig = DEFAULT_CONFIG, dispositions_path: str | None = None) -> DataFrame:
-    """Run the batch pipeline and write every result table under ``out_dir``.
+    """Run the batch build and write every result table under ``out_dir``.
 
     Writes ``quarantine`` and the eight result tables (each replacing an
     earlier run's output), then evaluates the data-quality rules and logs

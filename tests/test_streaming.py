@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fraudlens import schemas
 from fraudlens.operators import detectors, scoring
-from fraudlens.plans.pipeline import risk_tables
+from fraudlens.plans.batch import risk_tables
 from fraudlens.sources.staging import stage_payments
 from fraudlens.streaming import ScoreUpdater, current_alerts, current_scores, start_scoring_stream
 
