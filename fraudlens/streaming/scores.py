@@ -5,7 +5,8 @@ detectors (a previous-row link with no time limit and range frames over each
 card's history), so the stream runs the batch operators inside
 ``foreachBatch`` with stored tables as the state:
 
-* ``history/batch_id=k``: payments first accepted in micro-batch k;
+* ``history/batch_id=k/event_date=d``: payments first accepted in micro-batch
+  k, by event date;
 * ``scores/batch_id=k``: score rows computed in micro-batch k;
 * ``alerts/batch_id=k``: alert rows computed in micro-batch k, with a flag
   that says whether the payment is (still) an alert.
@@ -48,11 +49,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _read_before(spark: SparkSession, root: str, batch_id: int, schema: str) -> DataFrame:
-    """Rows written by micro-batches before ``batch_id``; empty when none."""
+    """History rows written by micro-batches before ``batch_id``, with their
+    ``event_date`` partition column; empty when none."""
     try:
         df = spark.read.option("basePath", root).parquet(root)
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], schema).withColumn("event_date", F.lit(None).cast("date"))
     return df.filter(F.col("batch_id") < batch_id).drop("batch_id")
 
 
@@ -80,10 +82,15 @@ class ScoreUpdater:
             log.info("micro-batch %d already applied; skipped", batch_id)
             return
         staged_cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.STAGED_PAYMENTS.fields)
-        prior = _read_before(spark, f"{self.root}/history", batch_id, staged_cols).select(*schemas.STAGED_COLUMNS)
+        history = _read_before(spark, f"{self.root}/history", batch_id, staged_cols)
+        prior = history.select(*schemas.STAGED_COLUMNS)
         fresh = stage_payments(batch).staged.join(prior.select("transaction_id"), "transaction_id", "left_anti")
         fresh = fresh.checkpoint(eager=True)
-        fresh.write.mode("overwrite").parquet(self._path("history", batch_id))
+        # History is partitioned by event date so that the time slice below
+        # reads only the folders it needs.
+        fresh.withColumn("event_date", F.col("transaction_timestamp").cast("date")).write.mode(
+            "overwrite"
+        ).partitionBy("event_date").parquet(self._path("history", batch_id))
 
         # Rows that can change: each affected card's rows from its earliest new
         # one. Only history from the earliest new payment minus the windows is
@@ -93,7 +100,8 @@ class ScoreUpdater:
         lower = fresh.agg(F.min("transaction_timestamp")).scalar() - F.make_dt_interval(
             F.lit(0), F.lit(0), F.lit(0), F.lit(reach_seconds)
         )
-        sliced = prior.filter(F.col("transaction_timestamp") >= lower).join(first_new, "user_id")
+        in_slice = (F.col("event_date") >= F.to_date(lower)) & (F.col("transaction_timestamp") >= lower)
+        sliced = history.filter(in_slice).select(*schemas.STAGED_COLUMNS).join(first_new, "user_id")
         later = sliced.filter(F.col("transaction_timestamp") >= F.col("_from")).select(*schemas.STAGED_COLUMNS)
         redo = fresh.unionByName(later)
         earlier = (
