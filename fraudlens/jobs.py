@@ -423,7 +423,7 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     """First run over the first half of the year, second over all; rows the second appends."""
-    staged = _staged(spark, data_dir)
+    staged = staging.stage_payments(_raw(spark, data_dir), materialize=True).staged
     store = run_folder(spark, "incremental")
     incremental.incremental_detect(spark, _before_split(staged), store)
     return incremental.incremental_detect(spark, staged, store).appended_travel

@@ -91,7 +91,7 @@ def full_risk_build(spark: SparkSession, payments_path: str, cardholders_path: s
     as read back from storage.
     """
     raw = readers.read_payments(spark, payments_path)
-    st = staging.stage_payments(raw)
+    st = staging.stage_payments(raw, materialize=True)
     holders = staging.stage_cardholders(readers.read_cardholders(spark, cardholders_path))
     root = out_dir.rstrip("/")
 

@@ -50,14 +50,19 @@ def _failure_reason() -> F.Column:
     return F.when(reason != "", F.concat(F.lit("null "), reason))
 
 
-def stage_payments(raw: DataFrame) -> StagedPayments:
+def stage_payments(raw: DataFrame, materialize: bool = False) -> StagedPayments:
     """Stage raw payments: dedupe by transaction, validate, quarantine failures.
 
     Staged columns keep their values unchanged; only ``timestamp`` is renamed
     ``transaction_timestamp`` and ``ingested_at`` is dropped. Negative amounts
     and (0, 0) positions pass validation; they are data, not format errors.
+    With ``materialize`` the deduplicated deliveries are checkpointed once, so
+    a run that writes the quarantine and then reads the staged rows several
+    times dedupes only once.
     """
     first = first_deliveries(raw).withColumn("_reason", _failure_reason())
+    if materialize:
+        first = first.checkpoint(eager=True)
     staged = first.filter(F.col("_reason").isNull()).select(
         *[
             F.col("timestamp").alias("transaction_timestamp") if c == "timestamp" else F.col(c)
