@@ -467,3 +467,7 @@ def merchant_category_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.monthly_calibration(detectors.detect_all(_staged(spark, data_dir)))
+
+
+def card_home_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.card_home_distance(_staged(spark, data_dir), _holders(spark, data_dir))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fraudlens import schemas
 from fraudlens.config import TIERS
+from fraudlens.functions.geo import haversine_miles
 from fraudlens.functions.numeric import round_half_away
 from fraudlens.functions.timecols import minute_start, month_start
 
@@ -320,3 +321,30 @@ def merchant_category_risk(scores: DataFrame) -> DataFrame:
         .select("merchant_category", "payments", "alerts", "confirmed_alerts", "alert_rate", "amount", "avg_risk_score")
         .orderBy(F.desc("alerts"), F.asc_nulls_last("merchant_category"))
     )
+
+
+def card_home_distance(staged: DataFrame, cardholders: DataFrame, away_miles: float = 100.0) -> DataFrame:
+    """Per card with a profile: payments, payments farther than ``away_miles``
+    from the profile's home position, their share and the farthest distance.
+
+    Payments are first counted per (card, position), combining map-side, so a
+    card that pays many times from one place becomes one row before the join
+    with the profiles; distances are computed once per distinct position.
+    Cards without a profile have no home and no row.
+    """
+    spots = staged.groupBy("user_id", "latitude", "longitude").agg(F.count(F.lit(1)).alias("_n"))
+    homes = cardholders.select("user_id", "home_city", "home_country", "home_lat", "home_lon")
+    dist = haversine_miles("home_lat", "home_lon", "latitude", "longitude")
+    away = F.when(F.col("_d") > away_miles, F.col("_n")).otherwise(F.lit(0))
+    return (
+        spots.join(homes, "user_id")
+        .withColumn("_d", dist)
+        .groupBy("user_id", "home_city", "home_country")
+        .agg(
+            F.sum("_n").alias("payments"),
+            F.sum(away).alias("away_payments"),
+            F.max("_d").alias("max_distance_miles"),
+        )
+        .withColumn("away_share", F.col("away_payments").cast("double") / F.col("payments").cast("double"))
+        .select("user_id", "home_city", "home_country", "payments", "away_payments", "away_share", "max_distance_miles")
+    )
