@@ -391,10 +391,12 @@ def export_dispositions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def disposition_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge decisions day by day into a stored status table; replay one batch.
+    """Merge decisions into a stored status table in batches, then replay one.
 
-    Days are merged in two groups (the first and second half of the decision
-    days) and the first group is then replayed, which must change nothing.
+    The daily batches are merged in two groups (the first and the second half
+    of the decision days; grouping does not change the result), then the
+    first group is replayed, which changes nothing. Each merge writes a new
+    version of the status table and the next merge reads it back.
     """
     decisions = _decisions(spark, data_dir)
     day = F.col("decided_at").cast("date")

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from fraudlens.config import DEFAULT_CONFIG, RiskConfig
 from fraudlens.operators import detectors, evaluation, quality, scoring
-from fraudlens.sources import readers, sinks, staging
+from fraudlens.sources import readers, staging
 
 log = logging.getLogger(__name__)
 
