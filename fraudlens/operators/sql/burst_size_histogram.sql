@@ -1,6 +1,6 @@
 -- Equal-width histogram of txn_count over bursts in 30 bins.
 -- needs: velocity_bursts
-SELECT bin, lo + (bin - 1) * w AS bin_low, CASE WHEN bin = nb THEN hi ELSE lo + bin * w END AS bin_high,
+SELECT CAST(bin AS INTEGER) AS bin, lo + (bin - 1) * w AS bin_low, CASE WHEN bin = nb THEN hi ELSE lo + bin * w END AS bin_high,
        (SELECT count(*) FROM bursts x WHERE x.txn_count IS NOT NULL
           AND CASE WHEN hi > lo THEN least(floor((x.txn_count - lo) / w) + 1, nb) ELSE 1 END = bin) AS row_count
 FROM (

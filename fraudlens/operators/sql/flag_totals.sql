@@ -1,5 +1,5 @@
 -- Flag totals over the 500 riskiest card holders.
 -- needs: top_risk_users
-SELECT 'Impossible Travel' AS archetype, coalesce(sum(impossible_travel_count), 0) AS flag_count FROM top_users
-UNION ALL SELECT 'Velocity Spike', coalesce(sum(velocity_spike_count), 0) FROM top_users
-UNION ALL SELECT 'Behavioral Drift', coalesce(sum(behavioral_drift_count), 0) FROM top_users
+SELECT 'Impossible Travel' AS archetype, CAST(coalesce(sum(impossible_travel_count), 0) AS BIGINT) AS flag_count FROM top_users
+UNION ALL SELECT 'Velocity Spike', CAST(coalesce(sum(velocity_spike_count), 0) AS BIGINT) FROM top_users
+UNION ALL SELECT 'Behavioral Drift', CAST(coalesce(sum(behavioral_drift_count), 0) AS BIGINT) FROM top_users

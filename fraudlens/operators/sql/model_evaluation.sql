@@ -1,7 +1,8 @@
 -- Precision, recall, F1, accuracy and false-positive rate, 6 places.
 -- needs: risk_scores
-SELECT archetype, tp AS true_positives, fp AS false_positives, fn AS false_negatives,
-       tn AS true_negatives, tp + fp + fn + tn AS total_samples,
+SELECT archetype, CAST(tp AS BIGINT) AS true_positives, CAST(fp AS BIGINT) AS false_positives,
+       CAST(fn AS BIGINT) AS false_negatives, CAST(tn AS BIGINT) AS true_negatives,
+       CAST(tp + fp + fn + tn AS BIGINT) AS total_samples,
        floor(p * 1000000 + 0.5 + 1e-7) / 1000000 + 0.0 AS precision_score,
        floor(r * 1000000 + 0.5 + 1e-7) / 1000000 + 0.0 AS recall_score,
        floor((CASE WHEN p + r > 0 THEN 2 * p * r / (p + r) ELSE 0 END) * 1000000 + 0.5 + 1e-7) / 1000000 + 0.0 AS f1_score,

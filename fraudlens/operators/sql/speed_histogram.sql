@@ -1,6 +1,6 @@
 -- Equal-width histogram of ground_speed_mph over top_travel in 50 bins.
 -- needs: top_travel_alerts
-SELECT bin, lo + (bin - 1) * w AS bin_low, CASE WHEN bin = nb THEN hi ELSE lo + bin * w END AS bin_high,
+SELECT CAST(bin AS INTEGER) AS bin, lo + (bin - 1) * w AS bin_low, CASE WHEN bin = nb THEN hi ELSE lo + bin * w END AS bin_high,
        (SELECT count(*) FROM top_travel x WHERE x.ground_speed_mph IS NOT NULL
           AND CASE WHEN hi > lo THEN least(floor((x.ground_speed_mph - lo) / w) + 1, nb) ELSE 1 END = bin) AS row_count
 FROM (

@@ -1,6 +1,6 @@
 -- Equal-width histogram of avg_risk_score over top_users in 50 bins.
 -- needs: top_risk_users
-SELECT bin, lo + (bin - 1) * w AS bin_low, CASE WHEN bin = nb THEN hi ELSE lo + bin * w END AS bin_high,
+SELECT CAST(bin AS INTEGER) AS bin, lo + (bin - 1) * w AS bin_low, CASE WHEN bin = nb THEN hi ELSE lo + bin * w END AS bin_high,
        (SELECT count(*) FROM top_users x WHERE x.avg_risk_score IS NOT NULL
           AND CASE WHEN hi > lo THEN least(floor((x.avg_risk_score - lo) / w) + 1, nb) ELSE 1 END = bin) AS row_count
 FROM (
