@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fraudlens.config import DISPOSITION_STATUSES
 from fraudlens.operators import detectors, evaluation, inject, quality, reports, scoring, triage, weights
 from fraudlens.plans import adhoc, batch, incremental
-from fraudlens.plans.workspace import run_folder
+from fraudlens.plans.workspace import ensure_checkpoint_dir, run_folder
 from fraudlens.sources import readers, sinks, staging
 
 SPLIT_TIME = "2025-07-01 00:00:00"
@@ -26,6 +26,8 @@ def _p(data_dir: str, name: str) -> str:
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    # Jobs may cut lineage with checkpoints; make sure the session has a folder.
+    ensure_checkpoint_dir(spark)
     return readers.read_payments(spark, _p(data_dir, "payments"))
 
 
@@ -38,10 +40,12 @@ def _holders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
     return readers.read_dispositions(spark, _p(data_dir, "dispositions"))
 
 
 def _tables(spark: SparkSession, data_dir: str) -> batch.RiskTables:
+    ensure_checkpoint_dir(spark)
     return batch.tables_from_paths(spark, _p(data_dir, "payments"), _p(data_dir, "cardholders"))
 
 

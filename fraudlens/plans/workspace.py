@@ -1,24 +1,42 @@
-"""Where jobs keep the tables they write.
-
-Jobs that store tables (exports, incremental state, stream state) write under
-the cluster's shared checkpoint folder, read from the session's
-``spark.checkpoint.dir`` setting, in a folder unique to the run. Nothing is
-written to a machine-local temporary folder, which other executors cannot see.
+"""Where jobs keep the tables they write and the checkpoints they cut.
+
+Jobs that store tables (exports, incremental state, stream state) or cut
+lineage with ``DataFrame.checkpoint`` need a folder every executor can reach.
+It is read from the session: the SparkContext's checkpoint folder, else the
+``spark.checkpoint.dir`` setting. Only when neither is set does a job choose
+one itself, under the session's warehouse folder (the place the cluster
+keeps its tables), and it says so in a warning. Nothing is written to a
+machine-local temporary folder.
 """
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, set from its settings when needed."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        configured = f"{warehouse}/_checkpoints"
+        log.warning("spark.checkpoint.dir is not set; checkpointing under %s", configured)
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir()
+
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the session names; an error when unset."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write tables need a shared folder")
-    return root.rstrip("/")
+    """The shared checkpoint folder of the session."""
+    return ensure_checkpoint_dir(spark).rstrip("/")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
