@@ -73,18 +73,22 @@ def _before_split(df: DataFrame) -> DataFrame:
 # --- staging and sinks --------------------------------------------------------
 
 def stage_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged payments: each transaction's earliest delivery, validated, values unchanged."""
     return _staged(spark, data_dir)
 
 
 def stage_cardholders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card holder profiles read with the declared schema, values unchanged."""
     return _holders(spark, data_dir)
 
 
 def write_clustered_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged payments written range-partitioned and sorted by card and time, read back."""
     return sinks.write_clustered_payments(_staged(spark, data_dir), run_folder(spark, "clustered_payments"))
 
 
 def export_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five result tables written as Parquet folders; rows read back per table."""
     t = _shared_tables(spark, data_dir)
     tables = {
         "risk_scores": t.scores,
@@ -97,6 +101,7 @@ def export_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_risk_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole batch build written to a run folder; rows per result table."""
     return batch.full_risk_build(
         spark, _p(data_dir, "payments"), _p(data_dir, "cardholders"), run_folder(spark, "risk_build"),
         dispositions_path=_p(data_dir, "dispositions"),
@@ -106,34 +111,42 @@ def full_risk_build(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- detectors ----------------------------------------------------------------
 
 def previous_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payment with the same card's previous payment (by time, then id)."""
     return detectors.previous_payment(_staged(spark, data_dir))
 
 
 def time_since_previous(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours since the card's previous payment."""
     return detectors.time_since_previous(_staged(spark, data_dir))
 
 
 def haversine_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Miles between each payment and the card's previous payment."""
     return detectors.haversine_distance(_staged(spark, data_dir))
 
 
 def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Travel detector: ground speed from the previous payment, flagged above 500 mph."""
     return detectors.impossible_travel(_staged(spark, data_dir))
 
 
 def trailing_activity_60s(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, sum and mean amount of the card's payments in the trailing 60 seconds."""
     return detectors.trailing_activity(_staged(spark, data_dir))
 
 
 def velocity_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Velocity detector: flagged at 10 or more payments within 60 seconds."""
     return detectors.velocity_spikes(_staged(spark, data_dir))
 
 
 def rolling_baseline_30d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean and population deviation of the card's previous 30 days of spend."""
     return detectors.rolling_baseline(_staged(spark, data_dir))
 
 
 def behavioral_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drift detector: z-score against the 30-day baseline, flagged beyond 3 deviations."""
     return detectors.behavioral_drift(_staged(spark, data_dir))
 
 
@@ -152,75 +165,92 @@ def combine_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk score, tier and detection flag of every staged payment, with evidence."""
     return _tables(spark, data_dir).scores
 
 
 def weighted_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores with weights 60/60/0 and cutoffs 110/35/25, capped at 100."""
     det = detectors.detect_all(_staged(spark, data_dir))
     return scoring.weighted_risk_scores(scoring.signals_from_detectors(det), (60, 60, 0), (110, 35, 25))
 
 
 def fraud_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts: detected payments with their primary cause and label outcome."""
     return _tables(spark, data_dir).alerts
 
 
 def user_risk_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One risk profile per card holder with scored payments."""
     return _tables(spark, data_dir).profiles
 
 
 # --- evaluation ---------------------------------------------------------------
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts of the detectors, overall and per fraud type."""
     return evaluation.confusion_matrix(_tables(spark, data_dir).scores)
 
 
 def model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall, F1, accuracy and false-positive rate, overall and per type."""
     return _tables(spark, data_dir).evaluation
 
 
 def speed_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Travel detector metrics at each speed threshold of the grid."""
     return evaluation.speed_sweep(_tables(spark, data_dir).travel)
 
 
 def velocity_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Velocity detector metrics at each count threshold of the grid."""
     return evaluation.velocity_sweep(_tables(spark, data_dir).velocity)
 
 
 def zscore_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drift detector metrics at each z threshold of the grid."""
     return evaluation.zscore_sweep(_tables(spark, data_dir).drift)
 
 
 def threshold_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All three threshold sweeps stacked."""
     return _tables(spark, data_dir).calibration
 
 
 def metrics_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-type precision, recall and F1 as long rows for charts."""
     return evaluation.metrics_long(_tables(spark, data_dir).evaluation)
 
 
 def confusion_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The overall confusion matrix as four actual-by-predicted cells."""
     return evaluation.confusion_grid(_tables(spark, data_dir).evaluation)
 
 
 def best_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each detector's calibration threshold with the highest F1."""
     return evaluation.best_thresholds(_tables(spark, data_dir).calibration)
 
 
 # --- data quality -------------------------------------------------------------
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw payment rows without an amount."""
     return quality.check_not_null(_raw(spark, data_dir), "amount")
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction ids delivered on more than one raw row."""
     return quality.check_unique(_raw(spark, data_dir), "transaction_id")
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Analyst decisions whose value is not one of the five statuses."""
     return quality.check_accepted_values(_decisions(spark, data_dir), "disposition", DISPOSITION_STATUSES)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failures of every declared data-quality rule over inputs and results."""
     t = _shared_tables(spark, data_dir)
     return quality.quality_report({
         "payments": _raw(spark, data_dir),
@@ -235,6 +265,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- anomaly injection --------------------------------------------------------
 
 def inject_travel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged log plus planted impossible-travel pairs."""
     return inject.inject_travel(
         _staged(spark, data_dir),
         readers.read_city_pairs(spark, _p(data_dir, "city_pairs")),
@@ -243,10 +274,12 @@ def inject_travel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inject_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged log plus planted bursts of small payments."""
     return inject.inject_bursts(_staged(spark, data_dir))
 
 
 def inject_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged log plus planted unusually large payments."""
     return inject.inject_drift(_staged(spark, data_dir), _holders(spark, data_dir))
 
 
@@ -263,99 +296,122 @@ def injected_anomaly_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- reports ------------------------------------------------------------------
 
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline counts of the scored payments."""
     return reports.overview_kpis(_tables(spark, data_dir).scores)
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End-of-run summary: tiers, flags, cards at risk and detected share."""
     t = _shared_tables(spark, data_dir)
     return reports.run_summary(t.scores, t.profiles)
 
 
 def alerts_by_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts per primary cause."""
     return reports.alerts_by_attribution(_tables(spark, data_dir).alerts)
 
 
 def alerts_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detected payments per risk tier."""
     return reports.alerts_by_tier(_tables(spark, data_dir).scores)
 
 
 def monthly_alert_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts per calendar month and primary cause."""
     return reports.monthly_alert_timeline(_tables(spark, data_dir).alerts)
 
 
 def accuracy_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts per label outcome."""
     return reports.accuracy_breakdown(_tables(spark, data_dir).alerts)
 
 
 def top_alert_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten city and country pairs with the most alerts."""
     return reports.top_alert_cities(_tables(spark, data_dir).alerts)
 
 
 def travel_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean and top speed and mean distance of travel alerts."""
     return reports.travel_stats(_tables(spark, data_dir).alerts)
 
 
 def top_travel_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 500 fastest travel alerts."""
     return reports.top_travel_alerts(_tables(spark, data_dir).alerts)
 
 
 def travel_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions of up to 2,000 travel alerts for a map."""
     return reports.travel_hotspots(_tables(spark, data_dir).alerts)
 
 
 def velocity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean burst size and mean amount of velocity alerts."""
     return reports.velocity_stats(_tables(spark, data_dir).alerts)
 
 
 def velocity_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 200 largest bursts of velocity alerts by card, city and minute."""
     return reports.velocity_bursts(_tables(spark, data_dir).alerts)
 
 
 def drift_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean and largest signed z of drift alerts."""
     return reports.drift_stats(_tables(spark, data_dir).alerts)
 
 
 def top_drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 500 drift alerts with the highest signed z."""
     return reports.top_drift_alerts(_tables(spark, data_dir).alerts)
 
 
 def users_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card holders per risk tier, all four tiers listed."""
     return reports.users_by_tier(_tables(spark, data_dir).profiles)
 
 
 def top_risk_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 500 riskiest card holders."""
     return reports.top_risk_users(_tables(spark, data_dir).profiles)
 
 
 def flag_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Travel, velocity and drift flags summed over the 500 riskiest card holders."""
     return reports.flag_totals(reports.top_risk_users(_tables(spark, data_dir).profiles))
 
 
 def speed_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ground speeds of the fastest travel alerts in 50 equal bins."""
     listed = _listed(reports.top_travel_alerts(_tables(spark, data_dir).alerts))
     return reports.histogram(listed, "ground_speed_mph", 50)
 
 
 def burst_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sizes of the largest velocity bursts in 30 equal bins."""
     listed = _listed(reports.velocity_bursts(_tables(spark, data_dir).alerts))
     return reports.histogram(listed, "txn_count", 30)
 
 
 def zscore_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signed z of the top drift alerts in 50 equal bins."""
     listed = _listed(reports.top_drift_alerts(_tables(spark, data_dir).alerts))
     return reports.histogram(listed, "z_score", 50)
 
 
 def user_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean risk scores of the riskiest card holders in 50 equal bins."""
     listed = _listed(reports.top_risk_users(_tables(spark, data_dir).profiles))
     return reports.histogram(listed, "avg_risk_score", 50)
 
 
 def top_risk_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 highest-scoring detected payments."""
     return reports.top_risk_transactions(_tables(spark, data_dir).scores)
 
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts by label and fraud type, fraud rate and time range of staged payments."""
     return reports.dataset_profile(_staged(spark, data_dir))
 
 
@@ -366,30 +422,37 @@ def _queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def triage_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analyst queue: the first 100 CRITICAL alerts by score."""
     return _queue(spark, data_dir)
 
 
 def alert_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One readable evidence line per queued alert."""
     return triage.alert_evidence(_queue(spark, data_dir))
 
 
 def apply_dispositions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each queued alert's latest analyst decision, NEW when none."""
     return triage.apply_dispositions(_listed(_queue(spark, data_dir)), _decisions(spark, data_dir))
 
 
 def triage_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queue size and reviewed, confirmed and false-positive decision counts."""
     return triage.triage_progress(_queue(spark, data_dir), _decisions(spark, data_dir))
 
 
 def disposition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions per latest analyst decision."""
     return triage.disposition_counts(_decisions(spark, data_dir))
 
 
 def triage_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The queue with evidence lines and current decisions, as one table."""
     return triage.triage_worklist(_listed(_queue(spark, data_dir)), _decisions(spark, data_dir))
 
 
 def export_dispositions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest decision per transaction written as CSV with a header, read back."""
     latest = triage.latest_status(_decisions(spark, data_dir))
     return sinks.export_dispositions(latest, run_folder(spark, "dispositions_csv"))
 
@@ -418,12 +481,14 @@ def disposition_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- incremental --------------------------------------------------------------
 
 def new_payments_since_mark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged payments later than the latest time stored for the first half-year."""
     staged = _staged(spark, data_dir)
     stored = detectors.impossible_travel(_before_split(staged))
     return incremental.new_payments_since_mark(staged, stored)
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments that arrive after nightly runs already passed their event time."""
     return incremental.late_arrivals(_raw(spark, data_dir))
 
 
@@ -438,6 +503,7 @@ def incremental_detect(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- weights and ad-hoc SQL ---------------------------------------------------
 
 def learned_signal_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag weights of the risk score fitted to the fraud labels."""
     return weights.learned_signal_weights(_tables(spark, data_dir).scores)
 
 
@@ -464,16 +530,20 @@ def adhoc_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- further reports ----------------------------------------------------------
 
 def detector_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments and fraud rate per combination of the three flags."""
     return reports.detector_overlap(_tables(spark, data_dir).scores)
 
 
 def merchant_category_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert volume, rate and mean score per merchant category."""
     return reports.merchant_category_risk(_tables(spark, data_dir).scores)
 
 
 def monthly_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The threshold calibration per calendar month."""
     return evaluation.monthly_calibration(detectors.detect_all(_staged(spark, data_dir)))
 
 
 def card_home_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per card, payments far from the profile's home position and their share."""
     return reports.card_home_distance(_staged(spark, data_dir), _holders(spark, data_dir))
