@@ -59,3 +59,24 @@ def test_rerunning_the_build_replaces_tables(spark, sf001, scratch):
     second = sorted(map(tuple, full_risk_build(spark, p, c, out).collect()))
     assert first == second and len(first) == 8
     assert_same_rows(spark.read.parquet(f"{out}/risk_scores").toPandas(), jobs.risk_scores(spark, sf001).toPandas())
+
+
+ZONE_SENSITIVE = ("time_since_previous", "monthly_alert_timeline", "velocity_bursts", "late_arrivals", "rolling_baseline_30d")
+
+
+@pytest.mark.parametrize("name", ZONE_SENSITIVE)
+def test_results_ignore_session_zone_and_ansi_mode(name, spark, sf001):
+    keys = ("spark.sql.session.timeZone", "spark.sql.ansi.enabled")
+    old = {k: spark.conf.get(k) for k in keys}
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+        base = getattr(jobs, name)(spark, sf001).toPandas()
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        other = getattr(jobs, name)(spark, sf001).toPandas()
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    assert len(base) > 0
+    assert_same_rows(other, base)
