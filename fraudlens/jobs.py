@@ -547,3 +547,8 @@ def monthly_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_home_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per card, payments far from the profile's home position and their share."""
     return reports.card_home_distance(_staged(spark, data_dir), _holders(spark, data_dir))
+
+
+def merchant_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert volume, rate and mean score per normalized merchant name."""
+    return reports.merchant_risk(_tables(spark, data_dir).scores)

@@ -348,3 +348,32 @@ def card_home_distance(staged: DataFrame, cardholders: DataFrame, away_miles: fl
         .withColumn("away_share", F.col("away_payments").cast("double") / F.col("payments").cast("double"))
         .select("user_id", "home_city", "home_country", "payments", "away_payments", "away_share", "max_distance_miles")
     )
+
+
+def normalized_merchant() -> F.Column:
+    """Merchant name as compared across acquirers: trimmed, runs of spaces
+    collapsed to one, lower-cased; the whole name is kept."""
+    return F.lower(F.trim(F.regexp_replace(F.col("merchant_name"), " +", " ")))
+
+
+def merchant_risk(scores: DataFrame) -> DataFrame:
+    """Alert volume, alert rate and mean score per normalized merchant name.
+
+    Finds merchants where fraud repeats. A NULL name forms its own group.
+    One map-side combined aggregate, so a merchant with a very large share of
+    the payments sends one partial row per task to the shuffle.
+    """
+    detected = F.count_if(F.col("detected_fraud"))
+    return (
+        scores.groupBy(normalized_merchant().alias("merchant"))
+        .agg(
+            F.count(F.lit(1)).alias("payments"),
+            detected.alias("alerts"),
+            F.count_if(F.col("detected_fraud") & F.col("labeled_fraud")).alias("confirmed_alerts"),
+            F.countDistinct("user_id").alias("cards"),
+            F.sum("amount").alias("amount"),
+            F.avg("risk_score").alias("avg_risk_score"),
+        )
+        .withColumn("alert_rate", F.col("alerts").cast("double") / F.col("payments").cast("double"))
+        .select("merchant", "payments", "cards", "alerts", "confirmed_alerts", "alert_rate", "amount", "avg_risk_score")
+    )
