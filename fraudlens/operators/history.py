@@ -66,6 +66,9 @@ def _with_time(payments: DataFrame, cfg: RiskConfig) -> DataFrame:
         payments.withColumn("_us", epoch_micros("transaction_timestamp"))
         .withColumn("_b", _bucket("_us", cfg.bucket_us))
         .withColumn("_v", F.col("amount").cast(VALUE_DEC))
+        # Amounts a decimal cannot hold (NaN, infinities) make a frame's
+        # statistics NaN, as double arithmetic would; they are counted apart.
+        .withColumn("_x", F.when(F.col("_v").isNull() & F.col("amount").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("bigint"))
     )
 
 
@@ -78,7 +81,7 @@ def _frames(w_order: Window, w_time: Window, cfg: RiskConfig, lagged: F.Column)
         return F.sum(expr).over(w_time.rangeBetween(Window.unboundedPreceding, upper))
 
     one = F.lit(1).cast("bigint")
-    v, sq = F.col("_v"), F.col("_v") * F.col("_v")
+    v, sq, x = F.col("_v"), F.col("_v") * F.col("_v"), F.col("_x")
     return [
         F.lag(lagged).over(w_order).alias("_lag"),
         # recent frame [t - S, t]: rows up to t minus rows before t - S
@@ -86,6 +89,8 @@ def _frames(w_order: Window, w_time: Window, cfg: RiskConfig, lagged: F.Column)
         upto(one, -(S + 1)).alias("_c_lt_ts"),
         upto(v, 0).alias("_s_le_t"),
         upto(v, -(S + 1)).alias("_s_lt_ts"),
+        upto(x, 0).alias("_x_le_t"),
+        upto(x, -(S + 1)).alias("_x_lt_ts"),
         # baseline frame [t - L, t - G]: rows up to t - G minus rows before t - L
         upto(one, -G).alias("_c_le_tg"),
         upto(one, -(L + 1)).alias("_c_lt_tl"),
@@ -93,6 +98,8 @@ def _frames(w_order: Window, w_time: Window, cfg: RiskConfig, lagged: F.Column)
         upto(v, -(L + 1)).alias("_s_lt_tl"),
         upto(sq, -G).alias("_q_le_tg"),
         upto(sq, -(L + 1)).alias("_q_lt_tl"),
+        upto(x, -G).alias("_x_le_tg"),
+        upto(x, -(L + 1)).alias("_x_lt_tl"),
     ]
 
 
@@ -114,6 +121,8 @@ def _finish(framed: DataFrame, columns: list[str], prev: dict[str, F.Column],
         (z(F.col("_c_le_tg")) - z(F.col("_c_lt_tl")) + middle["n"]).alias("baseline_count"),
         (z(F.col("_s_le_tg"), VALUE_DEC) - z(F.col("_s_lt_tl"), VALUE_DEC) + middle["s"]).alias("baseline_sum"),
         (z(F.col("_q_le_tg"), SQUARE_DEC) - z(F.col("_q_lt_tl"), SQUARE_DEC) + middle["q"]).alias("baseline_sumsq"),
+        (z(F.col("_x_le_t")) - z(F.col("_x_lt_ts"))).alias("recent_nonfinite"),
+        (z(F.col("_x_le_tg")) - z(F.col("_x_lt_tl")) + middle["x"]).alias("baseline_nonfinite"),
     )
 
 
@@ -124,14 +133,17 @@ def _per_card(base: DataFrame, columns: list[str], key: str, cfg: RiskConfig) ->
     lagged = F.struct(*[F.col(c) for c in PREV_FIELDS])
     framed = base.select(*base.columns, *_frames(w_order, w_time, cfg, lagged))
     prev = {c: F.col("_lag." + c) for c in PREV_FIELDS}
-    middle = {"n": F.lit(0).cast("bigint"), "s": F.lit(0).cast(VALUE_DEC), "q": F.lit(0).cast(SQUARE_DEC)}
+    middle = {
+        "n": F.lit(0).cast("bigint"), "s": F.lit(0).cast(VALUE_DEC), "q": F.lit(0).cast(SQUARE_DEC),
+        "x": F.lit(0).cast("bigint"),
+    }
     return _finish(framed, columns, prev, middle)
 
 
 def _per_bucket(base: DataFrame, columns: list[str], key: str, cfg: RiskConfig) -> DataFrame:
     """History of very busy cards: partitions of one card's payments in three buckets."""
     FB = cfg.baseline_buckets
-    payload = [c for c in base.columns if c not in ("_b", key, "_us", "_v")]
+    payload = [c for c in base.columns if c not in ("_b", key, "_us", "_v", "_x")]
 
     # Per (card, bucket) summary: totals and the bucket's last payment,
     # aggregated map-side before its shuffle.
@@ -139,6 +151,7 @@ def _per_bucket(base: DataFrame, columns: list[str], key: str, cfg: RiskConfig)
         F.count(F.lit(1)).alias("_n"),
         F.sum("_v").alias("_s"),
         F.sum(F.col("_v") * F.col("_v")).alias("_q"),
+        F.sum("_x").alias("_nx"),
         F.max(F.struct(*[F.col(c) for c in PREV_FIELDS])).alias("_last"),
     )
     wb = Window.partitionBy(key).orderBy("_b")
@@ -149,7 +162,7 @@ def _per_bucket(base: DataFrame, columns: list[str], key: str, cfg: RiskConfig)
         F.col("_b").alias("_pb"),
         *[
             (_zero_if_null(F.sum(c).over(inner_hi), t) - _zero_if_null(F.sum(c).over(inner_lo), t)).alias("_m" + c)
-            for c, t in (("_n", "bigint"), ("_s", VALUE_DEC), ("_q", SQUARE_DEC))
+            for c, t in (("_n", "bigint"), ("_s", VALUE_DEC), ("_q", SQUARE_DEC), ("_nx", "bigint"))
         ],
         F.last("_last").over(wb.rowsBetween(Window.unboundedPreceding, -1)).alias("_prev_bucket_last"),
     )
@@ -160,10 +173,11 @@ def _per_bucket(base: DataFrame, columns: list[str], key: str, cfg: RiskConfig)
         F.struct(F.lit(NEAR).alias("role"), (F.col("_b") + 1).alias("pb")),
         F.struct(F.lit(FAR).alias("role"), (F.col("_b") + FB).alias("pb")),
     )
-    halo = base.select(key, "_us", "_v", *payload, F.explode(roles).alias("_r")).select(
+    halo = base.select(key, "_us", "_v", "_x", *payload, F.explode(roles).alias("_r")).select(
         key,
         "_us",
         "_v",
+        "_x",
         F.col("_r.role").alias("_role"),
         F.col("_r.pb").alias("_pb"),
         *[F.when(F.col("_r.role") == OWN, F.col(c)).alias(c) for c in payload],
@@ -183,6 +197,7 @@ def _per_bucket(base: DataFrame, columns: list[str], key: str, cfg: RiskConfig)
         "n": _zero_if_null(F.col("_m_n")),
         "s": _zero_if_null(F.col("_m_s"), VALUE_DEC),
         "q": _zero_if_null(F.col("_m_q"), SQUARE_DEC),
+        "x": _zero_if_null(F.col("_m_nx")),
     }
     return _finish(own, columns, prev, middle)
 
@@ -196,7 +211,9 @@ def card_history(payments: DataFrame, config: RiskConfig = DEFAULT_CONFIG,
     ``_us`` (event time in microseconds), ``prev_transaction_id``,
     ``prev_timestamp``, ``prev_city``, ``prev_latitude``, ``prev_longitude``,
     ``_prev_us``, ``recent_count``, ``recent_sum`` (decimal), ``baseline_count``,
-    ``baseline_sum`` and ``baseline_sumsq`` (decimals).
+    ``baseline_sum`` and ``baseline_sumsq`` (decimals), and ``recent_nonfinite``
+    and ``baseline_nonfinite``, the number of NaN or infinite amounts in each
+    frame (left out of the sums).
 
     Cards with more than ``config.hot_card_rows`` payments take the bucketed
     path; the rest take one window per card. The set of busy cards holds at
