@@ -46,6 +46,9 @@ from fraudlens.functions.timecols import epoch_micros
 
 # Exact decimal types for running totals: amounts keep 10 places, squares 6.
 VALUE_DEC = "decimal(38,10)"
+# Amounts below this magnitude are held exactly: squares stay under 1e24, so
+# sums of squares over 1e8 payments fit the 32 integer digits of SQUARE_DEC.
+EXACT_LIMIT = 1e12
 SQUARE_DEC = "decimal(38,6)"
 
 OWN, NEAR, FAR = 2, 1, 0
@@ -65,9 +68,10 @@ def _with_time(payments: DataFrame, cfg: RiskConfig) -> DataFrame:
     return (
         payments.withColumn("_us", epoch_micros("transaction_timestamp"))
         .withColumn("_b", _bucket("_us", cfg.bucket_us))
-        .withColumn("_v", F.col("amount").cast(VALUE_DEC))
-        # Amounts a decimal cannot hold (NaN, infinities) make a frame's
-        # statistics NaN, as double arithmetic would; they are counted apart.
+        .withColumn("_v", F.when(F.abs(F.col("amount")) < F.lit(EXACT_LIMIT), F.col("amount").try_cast(VALUE_DEC)))
+        # Amounts outside the exact range (NaN, infinities, a trillion or more)
+        # make a frame's statistics NaN, as double arithmetic would for NaN;
+        # they are counted apart, so no value can overflow the decimal totals.
         .withColumn("_x", F.when(F.col("_v").isNull() & F.col("amount").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("bigint"))
     )
 

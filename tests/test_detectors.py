@@ -195,3 +195,12 @@ def test_plan_has_no_python_and_no_card_wide_window(spark):
     keys = [re.sub(r"#\d+L?", "", e).split(", ")[:-1] for e in exchanges]
     # Payments are exchanged by card and time bucket; by card alone only the bucket summary.
     assert ["user_id", "_pb"] in keys
+
+
+def test_out_of_range_amounts_do_not_fail_the_job(spark):
+    """Made-up extreme amounts: NaN, infinity and 1e30 make frames NaN, never an error."""
+    rows = [(f"h{i}", "u1", 3600 * i, a, 0, 0) for i, a in enumerate([9, 11, 9, 11, 9, 11])]
+    rows += [("big", "u1", 3600 * 6, 1e30, 0, 0), ("after", "u1", 3600 * 7, 10, 0, 0)]
+    r = by_id(detect_all(payments(spark, rows)))
+    assert math.isnan(r["after"]["rolling_avg_30d"]) and r["after"]["txn_count_30d"] == 7
+    assert r["h5"]["rolling_avg_30d"] == 9.8
