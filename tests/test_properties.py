@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from fraudlens import jobs
+from fraudlens.operators import detectors, scoring
 from fraudlens.plans.batch import full_risk_build
+from fraudlens.sources import readers, staging
 
 from compare import assert_same_rows
 
@@ -80,3 +82,15 @@ def test_results_ignore_session_zone_and_ansi_mode(name, spark, sf001):
             spark.conf.set(k, v)
     assert len(base) > 0
     assert_same_rows(other, base)
+
+
+def test_joined_detector_tables_equal_fused_signals(spark, sf001):
+    staged = staging.stage_payments(readers.read_payments(spark, f"{sf001}/payments.parquet")).staged
+    det = detectors.detect_all(staged).checkpoint()
+    joined = scoring.combine_signals(
+        staged,
+        detectors.impossible_travel(staged, detected=det),
+        detectors.velocity_spikes(staged, detected=det),
+        detectors.behavioral_drift(staged, detected=det),
+    )
+    assert_same_rows(joined.toPandas(), scoring.signals_from_detectors(det).toPandas())
