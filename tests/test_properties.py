@@ -94,3 +94,10 @@ def test_joined_detector_tables_equal_fused_signals(spark, sf001):
         detectors.behavioral_drift(staged, detected=det),
     )
     assert_same_rows(joined.toPandas(), scoring.signals_from_detectors(det).toPandas())
+
+
+def test_checks_prune_columns_and_push_filters(spark, sf001):
+    unique_plan = jobs.check_unique(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<transaction_id:string>" in unique_plan
+    null_plan = jobs.check_not_null(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNull(amount)]" in null_plan
