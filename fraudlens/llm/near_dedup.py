@@ -100,7 +100,7 @@ def _likely_pairs(members: DataFrame, least: float, nearest: bool) -> DataFrame:
     """(a, b) of members whose sketches allow the similarity ``least``.
 
     ``nearest`` gives each member its most similar predecessor only; otherwise all
-    pairs of different groups count.
+    pairs of different groups count, each in the first band that both share.
     """
     spread = SLACK * (least * (1 - least) / SAMPLES + 0.01**2) ** 0.5
 
@@ -123,6 +123,10 @@ def _likely_pairs(members: DataFrame, least: float, nearest: bool) -> DataFrame:
                     j = best[i]
                 else:
                     i, j = np.nonzero(score > -1)
+                    bands = np.stack(g["bands"])
+                    here = bands[part[i]] == bands[y[j]]
+                    first = bands[part[i], here.argmax(axis=1)] == g["bucket"][0]
+                    i, j = i[first], j[first]
                 if len(i):
                     yield pd.DataFrame({"a": ids[part[i]], "b": ids[y[j]]})
 
@@ -178,7 +182,7 @@ def near_duplicates(
     banded = classes.select("id", F.explode("bands").alias("bucket")).distinct()
     blocks = stored(bucket_blocks(banded, block_rows), "bands")
     shared = stored(blocks.select("id").distinct(), "candidates")
-    sketches = classes.join(shared, "id").select("id", "n_shingles", "sketch")
+    sketches = classes.join(shared, "id").select("id", "n_shingles", "bands", "sketch")
 
     @F.pandas_udf("binary")
     def shingles(text: pd.Series) -> pd.Series:
