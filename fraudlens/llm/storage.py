@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from fraudlens.plans.workspace import run_folder
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write ``df`` as Parquet to a new shared folder and read it back.
 
     This cuts the lineage: a lost executor costs only the tasks of the current
-    step, and a table that several later steps read is computed once.
+    step, and a table that several later steps read is computed once. ``options`` go to the writer.
     """
     path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -10,6 +10,7 @@ a block, and a checksum guards its payload.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -101,7 +102,9 @@ def word_encoder(tokenizer_json: str):
     """A function from texts to (ids of all, tokens of each).
 
     Every distinct word is encoded once while it is remembered. That equals encoding
-    whole texts for tokenizers that drop white space and never look beyond it.
+    whole texts for tokenizers that drop white space and never look beyond it. If the
+    tokenizer lower-cases, words that differ in A-Z alone count as one, except in texts
+    that may hold a special token, whose case matters.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
     from tokenizers import Tokenizer
@@ -109,9 +112,15 @@ def word_encoder(tokenizer_json: str):
     tokenizer = Tokenizer.from_str(tokenizer_json)
     encode = lambda parts: [e.ids for e in tokenizer.encode_batch_fast([p.decode("utf-8", "replace") for p in parts], add_special_tokens=False)]
     cache = SpanCache(encode)
+    settings = json.loads(tokenizer_json)
+    lowers = '"Lowercase"' in json.dumps(settings["normalizer"])
+    special = [t["content"].lower().encode() for t in settings["added_tokens"]]
 
     def run(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         data = b"\n".join(texts)
+        folded = data.lower()
+        if lowers and not any(s in folded for s in special):
+            data = folded
         starts, ends = word_spans(data)
         ids, sizes = cache.ids(data, starts, ends)
         text_ends = np.cumsum([len(t) + 1 for t in texts])
@@ -121,10 +130,16 @@ def word_encoder(tokenizer_json: str):
     return run
 
 
-def tokenised(docs: DataFrame, end_id: int, tokenizer_path: str, id_col: str, text_col: str) -> DataFrame:
-    """(id, ids) with the ids of each text and the end id as little-endian 32-bit integers."""
-    with open(tokenizer_path, encoding="utf-8") as f:
-        tokenizer = f.read()
+def _width(tokenizer_json: str) -> str:
+    """The narrowest unsigned integers that hold all ids of a tokenizer."""
+    settings = json.loads(tokenizer_json)
+    most = max([*settings["model"]["vocab"].values(), *(t["id"] for t in settings["added_tokens"])])
+    return "<u2" if most < 2**16 else "<u4"
+
+
+def tokenised(docs: DataFrame, end_id: int, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, ids) with the ids of each text and the end id, as bytes of integers of ``_width``."""
+    width = _width(tokenizer)
 
     @F.pandas_udf("binary")
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -136,7 +151,7 @@ def tokenised(docs: DataFrame, end_id: int, tokenizer_path: str, id_col: str, te
             for _, group in pd.Series(data, dtype=object).groupby(groups):
                 ids, sizes = run(list(group))
                 ends = np.cumsum(sizes)
-                whole = np.insert(ids, ends, end_id).astype("<u4")
+                whole = np.insert(ids, ends, end_id).astype(width)
                 cuts = np.r_[0, ends + np.arange(1, len(ends) + 1)].tolist()
                 out += [whole[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
             yield pd.Series(out, dtype=object)
@@ -144,17 +159,6 @@ def tokenised(docs: DataFrame, end_id: int, tokenizer_path: str, id_col: str, te
     return docs.select(F.col(id_col).cast("long").alias("id"), encode(F.col(text_col)).alias("ids"))
 
 
-def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    total = np.zeros(1, np.int64)
-    for batch in batches:
-        for at in range(0, len(batch), 1000):
-            n = np.bincount(np.frombuffer(b"".join(batch["ids"].iloc[at : at + 1000]), "<u4"), minlength=len(total))
-            n[: len(total)] += total
-            total = n
-    seen = np.flatnonzero(total)
-    yield pd.DataFrame({"token": seen, "n": total[seen]})
-
-
 def _coder(frequencies: DataFrame) -> Coder:
     rows = frequencies.orderBy("token").collect()  # one row per entry of the vocabulary at most
     return Coder(np.array([r.token for r in rows]), np.array([r.n for r in rows], float))
@@ -168,8 +172,22 @@ def write_tokens(
     Each document ends with ``end_id``. A null text counts as empty. Null ids come
     first, and rows that share an id stand next to each other.
     """
-    tokens = stored(tokenised(docs, end_id, tokenizer_path or default_tokenizer(), id_col, text_col), "token_ids")
-    counts = tokens.select("ids").mapInPandas(_counted, "token long, n long")
+    with open(tokenizer_path or default_tokenizer(), encoding="utf-8") as f:
+        tokenizer = f.read()
+    width = np.dtype(_width(tokenizer))
+    tokens = stored(tokenised(docs, end_id, tokenizer, id_col, text_col), "token_ids", compression="zstd")
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(1, np.int64)
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                n = np.bincount(np.frombuffer(b"".join(batch["ids"].iloc[at : at + 1000]), width), minlength=len(total))
+                n[: len(total)] += total
+                total = n
+        seen = np.flatnonzero(total)
+        yield pd.DataFrame({"token": seen, "n": total[seen]})
+
+    counts = tokens.select("ids").mapInPandas(counted, "token long, n long")
     counts.groupBy("token").agg(F.sum("n").alias("n")).coalesce(1).write.parquet(f"{path}/frequencies")
     frequencies = docs.sparkSession.read.parquet(f"{path}/frequencies")
     coder = _coder(frequencies) if frequencies.head(1) else None
@@ -178,9 +196,9 @@ def write_tokens(
         first, held, rows = 0, 0, []
 
         def block(part: int) -> pd.DataFrame:
-            ids = np.frombuffer(b"".join(r[1] for r in rows), "<u4").astype(np.int64)
+            ids = np.frombuffer(b"".join(r[1] for r in rows), width).astype(np.int64)
             lanes, payload, checkpoints = coder.encode(ids)
-            sizes = [len(r[1]) // 4 for r in rows]
+            sizes = [len(r[1]) // width.itemsize for r in rows]
             row = (part, first, len(ids), lanes, [r[0] for r in rows], sizes, payload, checkpoints, zlib.crc32(payload + checkpoints))
             return pd.DataFrame([row], columns=[c.split()[0] for c in BLOCK.split(", ")])
 
@@ -189,7 +207,7 @@ def write_tokens(
             part = int(batch["part"].iloc[0]) if len(batch) else part
             for i, ids in zip(batch["id"], batch["ids"]):
                 rows.append((i, ids))
-                held += len(ids) // 4
+                held += len(ids) // width.itemsize
                 if held >= BLOCK_TOKENS:
                     yield block(part)
                     first, held, rows = first + held, 0, []
