@@ -9,6 +9,8 @@ must store tables write under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from fraudlens.plans import adhoc, batch, incremental
 from fraudlens.plans.workspace import ensure_checkpoint_dir, run_folder
 from fraudlens.sources import readers, sinks, staging
 
+log = logging.getLogger(__name__)
+
 SPLIT_TIME = "2025-07-01 00:00:00"
 
 
@@ -73,8 +77,16 @@ def _before_split(df: DataFrame) -> DataFrame:
 # --- staging and sinks --------------------------------------------------------
 
 def stage_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged payments: each transaction's earliest delivery, validated, values unchanged."""
-    return _staged(spark, data_dir)
+    """Staged payments: each transaction's earliest delivery, validated, values unchanged.
+
+    Transactions that fail validation are written, with the reason, to a quarantine
+    table in a new run folder; the log names it.
+    """
+    st = staging.stage_payments(_raw(spark, data_dir))
+    path = run_folder(spark, "quarantine")
+    st.quarantine.write.parquet(path)
+    log.info("quarantined transactions are in %s", path)
+    return st.staged
 
 
 def stage_cardholders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from fraudlens import schemas
 from fraudlens.config import DEFAULT_CONFIG, RiskConfig
 from fraudlens.functions.geo import haversine_miles
 from fraudlens.functions.numeric import round_half_away
-from fraudlens.operators.history import card_history
+from fraudlens.operators.history import UNIT, card_history
 
 MICROS_PER_HOUR = 3_600_000_000.0
 
@@ -41,10 +41,10 @@ def detector_columns(history: DataFrame, config: RiskConfig = DEFAULT_CONFIG) ->
     nan = F.lit(float("nan"))
     # A NaN or infinite amount in a frame makes its statistics NaN.
     recent_bad, base_bad = F.col("recent_nonfinite") > 0, F.col("baseline_nonfinite") > 0
-    mean_base = F.when(base_bad, nan).when(n_base > 0, F.col("baseline_sum").cast("double") / n_base.cast("double"))
+    mean_base = F.when(base_bad, nan).when(n_base > 0, F.col("baseline_sum").cast("double") / UNIT / n_base.cast("double"))
     # n * sum(x^2) - sum(x)^2 is exact in decimals; zero means a flat history.
     spread = F.col("baseline_count").cast("decimal(20,0)") * F.col("baseline_sumsq") - F.col("baseline_sum") * F.col("baseline_sum")
-    var_base = F.when(base_bad, nan).when(n_base > 0, spread.cast("double") / (n_base.cast("double") * n_base.cast("double")))
+    var_base = F.when(base_bad, nan).when(n_base > 0, spread.cast("double") / float(UNIT**2) / (n_base.cast("double") * n_base.cast("double")))
     std_base = F.when(base_bad, nan).otherwise(F.sqrt(F.greatest(var_base, F.lit(0.0))))
     z = F.when(
         (n_base >= cfg.drift_min_history) & (base_bad | (spread > 0)),
@@ -59,7 +59,7 @@ def detector_columns(history: DataFrame, config: RiskConfig = DEFAULT_CONFIG) ->
         )
         .withColumn("flag_impossible_travel", F.coalesce(F.col("ground_speed_mph") > cfg.max_speed_mph, F.lit(False)))
         .withColumn("txn_count_60s", n_recent)
-        .withColumn("amount_sum_60s", F.when(recent_bad, nan).otherwise(F.col("recent_sum").cast("double")))
+        .withColumn("amount_sum_60s", F.when(recent_bad, nan).otherwise(F.col("recent_sum").cast("double") / UNIT))
         .withColumn("_avg_60s", F.col("amount_sum_60s") / n_recent.cast("double"))
         .withColumn("flag_velocity_spike", n_recent >= cfg.velocity_min_count)
         .withColumn("txn_count_30d", n_base)

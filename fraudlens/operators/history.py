@@ -27,13 +27,6 @@ neither bounded memory nor linear time. This operator instead:
 
 The result is exact for any data and needs no skew hint: the largest task
 holds one card's payments of three buckets.
-
-Cards with few payments do not need any of this: for them one window per
-card with the same running-total frames is cheaper (one shuffle, no copies,
-no summary). ``card_history`` counts payments per card (a map-side combined
-aggregate), sends cards above ``RiskConfig.hot_card_rows`` to the bucketed
-path and the rest to the per-card window, and unions the two; both give the
-same rows.
 """
 
 from __future__ import annotations
@@ -44,12 +37,13 @@ from pyspark.sql import functions as F
 from fraudlens.config import DEFAULT_CONFIG, RiskConfig
 from fraudlens.functions.timecols import epoch_micros
 
-# Exact decimal types for running totals: amounts keep 10 places, squares 6.
-VALUE_DEC = "decimal(38,10)"
-# Amounts below this magnitude are held exactly: squares stay under 1e24, so
-# sums of squares over 1e8 payments fit the 32 integer digits of SQUARE_DEC.
-EXACT_LIMIT = 1e12
-SQUARE_DEC = "decimal(38,6)"
+# Amounts are totalled in millionths, as whole decimals: no product or sum of
+# them is ever rounded, so a flat history has a deviation of exactly zero.
+UNIT = 1_000_000
+VALUE_DEC = "decimal(38,0)"
+SQUARE_DEC = "decimal(38,0)"
+# Amounts below this magnitude are held exactly; their squares fit 34 digits.
+EXACT_LIMIT = 1e11
 
 OWN, NEAR, FAR = 2, 1, 0
 
@@ -68,8 +62,8 @@ def _with_time(payments: DataFrame, cfg: RiskConfig) -> DataFrame:
     return (
         payments.withColumn("_us", epoch_micros("transaction_timestamp"))
         .withColumn("_b", _bucket("_us", cfg.bucket_us))
-        .withColumn("_v", F.when(F.abs(F.col("amount")) < F.lit(EXACT_LIMIT), F.col("amount").try_cast(VALUE_DEC)))
-        # Amounts outside the exact range (NaN, infinities, a trillion or more)
+        .withColumn("_v", F.when(F.abs(F.col("amount")) < F.lit(EXACT_LIMIT), (F.col("amount").try_cast("decimal(18,6)") * UNIT).cast("decimal(18,0)")))
+        # Amounts outside the exact range (NaN, infinities, 100 billion or more)
         # make a frame's statistics NaN, as double arithmetic would for NaN;
         # they are counted apart, so no value can overflow the decimal totals.
         .withColumn("_x", F.when(F.col("_v").isNull() & F.col("amount").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("bigint"))
@@ -130,22 +124,8 @@ def _finish(framed: DataFrame, columns: list[str], prev: dict[str, F.Column],
     )
 
 
-def _per_card(base: DataFrame, columns: list[str], key: str, cfg: RiskConfig) -> DataFrame:
-    """History of cards with a bounded number of payments: one window per card."""
-    w_order = Window.partitionBy(key).orderBy("_us", "transaction_id")
-    w_time = Window.partitionBy(key).orderBy("_us")
-    lagged = F.struct(*[F.col(c) for c in PREV_FIELDS])
-    framed = base.select(*base.columns, *_frames(w_order, w_time, cfg, lagged))
-    prev = {c: F.col("_lag." + c) for c in PREV_FIELDS}
-    middle = {
-        "n": F.lit(0).cast("bigint"), "s": F.lit(0).cast(VALUE_DEC), "q": F.lit(0).cast(SQUARE_DEC),
-        "x": F.lit(0).cast("bigint"),
-    }
-    return _finish(framed, columns, prev, middle)
-
-
 def _per_bucket(base: DataFrame, columns: list[str], key: str, cfg: RiskConfig) -> DataFrame:
-    """History of very busy cards: partitions of one card's payments in three buckets."""
+    """Frames over partitions of one card's payments in three buckets."""
     FB = cfg.baseline_buckets
     payload = [c for c in base.columns if c not in ("_b", key, "_us", "_v", "_x")]
 
@@ -214,24 +194,9 @@ def card_history(payments: DataFrame, config: RiskConfig = DEFAULT_CONFIG,
     ``transaction_timestamp`` and ``amount``). Output: the input columns plus
     ``_us`` (event time in microseconds), ``prev_transaction_id``,
     ``prev_timestamp``, ``prev_city``, ``prev_latitude``, ``prev_longitude``,
-    ``_prev_us``, ``recent_count``, ``recent_sum`` (decimal), ``baseline_count``,
-    ``baseline_sum`` and ``baseline_sumsq`` (decimals), and ``recent_nonfinite``
+    ``_prev_us``, ``recent_count``, ``recent_sum``, ``baseline_count``,
+    ``baseline_sum`` and ``baseline_sumsq`` (decimals, of amounts in ``UNIT``s), and ``recent_nonfinite``
     and ``baseline_nonfinite``, the number of NaN or infinite amounts in each
     frame (left out of the sums).
-
-    Cards with more than ``config.hot_card_rows`` payments take the bucketed
-    path; the rest take one window per card. The set of busy cards holds at
-    most (payments / hot_card_rows) ids, so broadcasting it is bounded by the
-    threshold; the split itself moves no payment across the network.
     """
-    base = _with_time(payments, config)
-    columns = payments.columns
-    busy = (
-        base.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-        .filter(F.col("_rows") > config.hot_card_rows)
-        .select(key)
-    )
-    busy = F.broadcast(busy)
-    quiet_rows = base.join(busy, key, "left_anti")
-    busy_rows = base.join(busy, key, "left_semi")
-    return _per_card(quiet_rows, columns, key, config).unionByName(_per_bucket(busy_rows, columns, key, config))
+    return _per_bucket(_with_time(payments, config), payments.columns, key, config)

@@ -116,7 +116,6 @@ def primary_attribution() -> F.Column:
         .when(t, F.lit("Impossible Travel"))
         .when(v, F.lit("Velocity Spike"))
         .when(d, F.lit("Behavioral Drift"))
-        .otherwise(F.lit("Unknown"))
     )
 
 

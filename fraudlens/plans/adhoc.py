@@ -10,7 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def adhoc_sql(spark: SparkSession, tables: dict[str, DataFrame], query: str) -> DataFrame:
-    """Run ``query`` with every table of ``tables`` visible under its name."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(query)
+    """Run ``query`` with every table of ``tables`` visible under its name.
+
+    The names must be free in the session, and are free again afterwards.
+    """
+    made = []
+    try:
+        for name, df in tables.items():
+            df.createTempView(name)
+            made.append(name)
+        return spark.sql(query)
+    finally:
+        for name in made:
+            spark.catalog.dropTempView(name)

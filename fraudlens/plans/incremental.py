@@ -73,7 +73,7 @@ def late_arrivals(raw: DataFrame) -> DataFrame:
     earlier = Window.orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_run.select("_run", F.max("_run_max").over(earlier).alias("mark"))
     return (
-        st.join(marks, "_run")
+        st.join(F.broadcast(marks), "_run")  # one row per day
         .filter(F.col("transaction_timestamp") <= F.col("mark"))
         .select("transaction_id", "user_id", "transaction_timestamp", "first_ingested_at", "mark")
     )

@@ -84,7 +84,12 @@ class ScoreUpdater:
         staged_cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.STAGED_PAYMENTS.fields)
         history = _read_before(spark, f"{self.root}/history", batch_id, staged_cols)
         prior = history.select(*schemas.STAGED_COLUMNS)
-        fresh = stage_payments(batch).staged.join(prior.select("transaction_id"), "transaction_id", "left_anti")
+        # A delivery counts even if it was rejected: a later, complete copy of the
+        # transaction is a repeat, as it is in a batch build.
+        delivered = f"{self.root}/delivered"
+        seen = _read_before(spark, delivered, batch_id, "transaction_id string").select("transaction_id")
+        batch.select("transaction_id").distinct().write.mode("overwrite").parquet(self._path("delivered", batch_id))
+        fresh = stage_payments(batch).staged.join(seen, "transaction_id", "left_anti")
         fresh = fresh.checkpoint(eager=True)
         # History is partitioned by event date so that the time slice below
         # reads only the folders it needs.

@@ -152,8 +152,8 @@ def naive(df):
     )
 
 
-@pytest.mark.parametrize("bucket_seconds, hot_card_rows", [(60, 0), (3600, 0), (60, 100), (60, 10**9)])
-def test_bucketed_history_equals_plain_windows(spark, bucket_seconds, hot_card_rows):
+@pytest.mark.parametrize("bucket_seconds", [60, 3600])
+def test_bucketed_history_equals_plain_windows(spark, bucket_seconds):
     """Random logs with one hot card, ties, sub-second times and long gaps."""
     rnd = random.Random(7)
     rows = []
@@ -167,7 +167,7 @@ def test_bucketed_history_equals_plain_windows(spark, bucket_seconds, hot_card_r
     rows += [("nan0", "u3", T0 + dt.timedelta(days=5), float("nan"), 0, 0),
              ("inf0", "hot", T0 + dt.timedelta(days=40), float("inf"), 0, 0)]
     df = payments(spark, rows).repartition(5)
-    cfg = RiskConfig(bucket_seconds=bucket_seconds, hot_card_rows=hot_card_rows)
+    cfg = RiskConfig(bucket_seconds=bucket_seconds)
     got = by_id(detect_all(df, cfg))
     want = by_id(naive(df))
     assert set(got) == set(want)
@@ -187,9 +187,24 @@ def test_bucketed_history_equals_plain_windows(spark, bucket_seconds, hot_card_r
         assert same(g["_avg_30d"], w["avg_30d"]) and same(g["_std_30d"], w["std_30d"]), tid
 
 
+@pytest.mark.parametrize("amount", [3.3337, 0.1234567, 13.00004])
+def test_a_flat_history_never_flags_drift(spark, amount):
+    rows = [(f"f{i}", "u1", T0 + dt.timedelta(hours=i), amount, 0, 0) for i in range(6)]
+    rows.append(("last", "u1", T0 + dt.timedelta(hours=9), 900.0, 0, 0))
+    got = by_id(detect_all(payments(spark, rows)))["last"]
+    assert got["_std_30d"] == 0 and got["z_score"] is None and not got["flag_behavioral_drift"]
+
+
+def test_deviation_of_amounts_with_five_decimals(spark):
+    amounts = [1.00001, 1.00003, 1.00001, 1.00003, 1.00001, 1.00003]  # mean 1.00002, deviation 0.00001
+    rows = [(f"f{i}", "u1", T0 + dt.timedelta(hours=i), a, 0, 0) for i, a in enumerate([*amounts, 1.00004])]
+    got = by_id(detect_all(payments(spark, rows)))["f6"]
+    assert math.isclose(got["_std_30d"], 0.00001, rel_tol=1e-9) and got["z_score"] == 2.0
+
+
 def test_plan_has_no_python_and_no_card_wide_window(spark):
     df = payments(spark, [("a0", "u1", 0, 1, 0, 0)])
-    plan = detect_all(df, RiskConfig(hot_card_rows=0))._jdf.queryExecution().executedPlan().toString()
+    plan = detect_all(df)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     exchanges = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
     keys = [re.sub(r"#\d+L?", "", e).split(", ")[:-1] for e in exchanges]
