@@ -67,7 +67,8 @@ def copies_to_take(
     sizes = rows.select(F.col("_source").alias("source"), F.col("_size").alias("size"))
     per_source = stored(source_targets(sizes, weights, share, most), "targets")
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    return rows.join(per_source, F.col("_source").eqNullSafe(F.col("source"))).select(
+    per_source = per_source.withColumnRenamed("source", "_target_of")
+    return rows.join(per_source, F.col("_source").eqNullSafe(F.col("_target_of"))).select(
         F.col("_id").alias("id"),
         F.col("_size").alias("size"),
         "source_size",
