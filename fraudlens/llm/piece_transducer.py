@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,8 @@ from fraudlens.llm.words import SpanCache, word_spans
 
 SPACE = "▁"
 MODEL = "piece_bpe_32k.model"
+#: Pairs of pieces whose order a transducer remembers.
+KNOWN_PAIRS = 1 << 20
 
 
 def default_model() -> str:
@@ -67,6 +70,8 @@ class PieceTransducer:
     def may_follow(self, a: int, b: int) -> bool:
         known = self._follows.get((a, b))
         if known is None:
+            if len(self._follows) >= KNOWN_PAIRS:
+                self._follows.clear()
             x, y = self.names[a], self.names[b]
             known = self._follows[a, b] = self.merged(x + y) == [x, y]
         return known
@@ -132,9 +137,13 @@ def normalised(text: str) -> str:
     return text.replace(SPACE, " ")
 
 
-def encoder(transducer: PieceTransducer):
-    """A function from text to ids. It encodes each word once, with the white space before it."""
-    cache = SpanCache(transducer.encode_parts)
+@lru_cache(maxsize=1)
+def encoder(model: bytes):
+    """A function from text to ids. It encodes each word once, with the white space before it.
+
+    A Python worker keeps its words from task to task.
+    """
+    cache = SpanCache(PieceTransducer(model).encode_parts)
 
     def encode(text: str) -> np.ndarray:
         if not text:
@@ -157,7 +166,7 @@ def encoded(docs: DataFrame, text_col: str = "text", model_path: str | None = No
 
     @F.pandas_udf("array<int>")
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        run = encoder(PieceTransducer(model))
+        run = encoder(model)
         for part in texts:
             yield pd.Series([None if t is None else run(t) for t in part], dtype=object)
 

@@ -14,6 +14,7 @@ import json
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,7 @@ LANES = 1024
 CHECKPOINT_STEPS = 256
 BLOCK_TOKENS = 1 << 20
 TEXT_BYTES = 1 << 20
+CALL_WORDS = 512
 
 BLOCK = (
     "part int, first_token long, n_tokens long, lanes int, doc_ids array<string>, doc_tokens array<long>, "
@@ -98,19 +100,33 @@ class Coder:
         return self.tokens[ranks[first - begin * lanes : last - begin * lanes]]
 
 
+@lru_cache(maxsize=1)
 def word_encoder(tokenizer_json: str):
     """A function from texts to (ids of all, tokens of each).
 
-    Every distinct word is encoded once while it is remembered. That equals encoding
-    whole texts for tokenizers that drop white space and never look beyond it. If the
-    tokenizer lower-cases, words that differ in A-Z alone count as one, except in texts
-    that may hold a special token, whose case matters.
+    Every distinct word is encoded once while it is remembered; a Python worker keeps
+    its words from task to task. That equals encoding whole texts for tokenizers that
+    drop white space and never look beyond it. If the tokenizer lower-cases, words that
+    differ in A-Z alone count as one, except in texts that may hold a special token,
+    whose case matters.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    encode = lambda parts: [e.ids for e in tokenizer.encode_batch_fast([p.decode("utf-8", "replace") for p in parts], add_special_tokens=False)]
+
+    def encode(parts: list[bytes]) -> list[list[int]]:
+        """Many words a call: each token belongs to the word in which it starts."""
+        words = [p.decode("utf-8", "replace") for p in parts]
+        groups = [words[at : at + CALL_WORDS] for at in range(0, len(words), CALL_WORDS)]
+        out = []
+        for group, found in zip(groups, tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False)):
+            ids, places = found.ids, [start for start, _ in found.offsets]
+            starts = np.cumsum([0, *(len(w) + 1 for w in group)])
+            cuts = np.searchsorted(places, starts).tolist()
+            out += [ids[x:y] for x, y in zip(cuts, cuts[1:])]
+        return out
+
     cache = SpanCache(encode)
     settings = json.loads(tokenizer_json)
     lowers = '"Lowercase"' in json.dumps(settings["normalizer"])

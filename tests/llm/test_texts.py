@@ -12,7 +12,7 @@ import pytest
 from fraudlens.llm.adaptive_rules import judged, text_counts
 from fraudlens.llm.line_blocks import extracted, main_text
 from fraudlens.llm.piece_transducer import PieceTransducer, decoded, default_model, encoded, encoder, normalised
-from fraudlens.llm.token_store import Coder, default_tokenizer, read_tokens, write_tokens
+from fraudlens.llm.token_store import Coder, default_tokenizer, read_tokens, word_encoder, write_tokens
 from fraudlens.llm.weak_labels import BAD, GOOD, NONE, fit_labellers, scored
 from fraudlens.llm.words import repeated_words, word_hashes
 
@@ -95,8 +95,8 @@ def test_pieces_equal_the_library(spark):
     rng = random.Random(5)
     texts = [t for t in ODD if t is not None] + ["".join(rng.choice("  \n\tabcdethé漢🎉.,'0\x00") for _ in range(60)) for _ in range(300)]
     with open(default_model(), "rb") as f:
-        transducer = PieceTransducer(f.read())
-    encode = encoder(transducer)
+        model = f.read()
+    transducer, encode = PieceTransducer(model), encoder(model)
     for text in texts:
         ids = encode(text)
         assert ids.tolist() == sp.encode(text) and transducer.decode(ids) == normalised(text)
@@ -104,6 +104,18 @@ def test_pieces_equal_the_library(spark):
     assert [r.back for r in rows] == [None, "", "a b"] and rows[0].piece_ids is None
 
 
+def test_tokens_equal_those_of_whole_texts():
+    tokenizers = pytest.importorskip("tokenizers")
+    with open(default_tokenizer(), encoding="utf-8") as f:
+        settings = f.read()
+    rng = random.Random(6)
+    marks = ["a", "B", "'s", " ", "\n", "\u00a0", "\u0301", "İ", "가", "<|endoftext|>", "<|EndOfText|>", "\x85", "😀", "7"]
+    texts = ["".join(rng.choices(marks, k=rng.randrange(30))) for _ in range(700)] + ["word " * 2000]
+    ids, sizes = word_encoder(settings)([t.encode() for t in texts])
+    whole = [e.ids for e in tokenizers.Tokenizer.from_str(settings).encode_batch(texts, add_special_tokens=False)]
+    assert sizes.tolist() == [len(w) for w in whole] and ids.tolist() == [i for w in whole for i in w]
+
+
 def test_coder_round_trip_and_checkpoints():
     rng = np.random.default_rng(2)
     ids = np.minimum(rng.geometric(0.01, 300_000), 2000) * 7
