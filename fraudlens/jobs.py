@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fraudlens.config import DISPOSITION_STATUSES
 from fraudlens.operators import detectors, evaluation, inject, quality, reports, scoring, triage, weights
 from fraudlens.plans import adhoc, batch, incremental
-from fraudlens.plans.workspace import ensure_checkpoint_dir, run_folder
+from fraudlens.plans.workspace import ensure_checkpoint_dir, run_folder, stored
 from fraudlens.sources import readers, sinks, staging
 
 log = logging.getLogger(__name__)
@@ -35,8 +35,10 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return readers.read_payments(spark, _p(data_dir, "payments"))
 
 
-def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.stage_payments(_raw(spark, data_dir)).staged
+def _staged(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Staged payments; ``columns`` names those that the job needs, if not all."""
+    raw = _raw(spark, data_dir)
+    return staging.stage_payments(staging.delivered_columns(raw, columns) if columns else raw).staged
 
 
 def _holders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,12 +58,12 @@ def _tables(spark: SparkSession, data_dir: str) -> batch.RiskTables:
 def _shared_tables(spark: SparkSession, data_dir: str) -> batch.RiskTables:
     """Result tables for jobs that read several of them.
 
-    The fused detector output is checkpointed once, so scores, alerts,
+    The fused detector output is stored once, so scores, alerts,
     profiles and evaluation all derive from one detector pass instead of each
     re-running it.
     """
     staged = _staged(spark, data_dir)
-    detected = detectors.detect_all(staged).checkpoint(eager=True)
+    detected = stored(detectors.detect_all(staged), "detected")
     return batch.risk_tables(staged, _holders(spark, data_dir), detected=detected)
 
 
@@ -96,7 +98,8 @@ def stage_cardholders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_clustered_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged payments written range-partitioned and sorted by card and time, read back."""
-    return sinks.write_clustered_payments(_staged(spark, data_dir), run_folder(spark, "clustered_payments"))
+    files = sinks.files_for(_raw(spark, data_dir).count())
+    return sinks.write_clustered_payments(_staged(spark, data_dir), run_folder(spark, "clustered_payments"), files)
 
 
 def export_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +170,7 @@ def behavioral_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def combine_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signals joined from detector tables stored for the first half of the year."""
     staged = _staged(spark, data_dir)
-    det = detectors.detect_all(_before_split(staged))
+    det = stored(detectors.detect_all(_before_split(staged)), "detectors")
     return scoring.combine_signals(
         staged,
         detectors.impossible_travel(staged, detected=det),
@@ -274,6 +277,18 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     })
 
 
+def result_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failures of the rules that result tables must meet: ids, flags, scores and tiers."""
+    t = _shared_tables(spark, data_dir)
+    return quality.quality_report({
+        "travel_detector": t.travel,
+        "velocity_detector": t.velocity,
+        "drift_detector": t.drift,
+        "risk_scores": t.scores,
+        "user_risk_profiles": t.profiles,
+    }, quality.RESULT_RULES)
+
+
 # --- anomaly injection --------------------------------------------------------
 
 def inject_travel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,11 +312,11 @@ def inject_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def injected_anomaly_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluation over the log with planted anomalies; the log is built once."""
-    log = inject.inject_all(
+    log = stored(inject.inject_all(
         _staged(spark, data_dir), _holders(spark, data_dir),
         readers.read_city_pairs(spark, _p(data_dir, "city_pairs")),
         readers.read_cities(spark, _p(data_dir, "cities")),
-    ).checkpoint(eager=True)
+    ), "planted_log")
     return batch.risk_tables(log, _holders(spark, data_dir)).evaluation
 
 
@@ -424,7 +439,7 @@ def top_risk_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts by label and fraud type, fraud rate and time range of staged payments."""
-    return reports.dataset_profile(_staged(spark, data_dir))
+    return reports.dataset_profile(_staged(spark, data_dir, ["transaction_timestamp", "is_fraud", "fraud_type"]))
 
 
 # --- triage -------------------------------------------------------------------
@@ -470,24 +485,10 @@ def export_dispositions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def disposition_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge decisions into a stored status table in batches, then replay one.
-
-    The daily batches are merged in two groups (the first and the second half
-    of the decision days; grouping does not change the result), then the
-    first group is replayed, which changes nothing. Each merge writes a new
-    version of the status table and the next merge reads it back.
-    """
-    decisions = _decisions(spark, data_dir)
-    day = F.col("decided_at").cast("date")
-    middle = decisions.agg(F.percentile_approx(F.unix_date(day), 0.5)).scalar()
-    first, second = decisions.filter(F.unix_date(day) <= middle), decisions.filter(F.unix_date(day) > middle)
-    root = run_folder(spark, "status")
-    stored = None
-    for i, batch in enumerate((first, second, first)):
-        merged = triage.merge_status(stored, batch)
-        merged.write.mode("overwrite").parquet(f"{root}/v{i}")
-        stored = spark.read.parquet(f"{root}/v{i}")
-    return stored
+    """Each transaction's current status, from decisions stored as one upsert per calendar day."""
+    path = run_folder(spark, "status")
+    triage.record_decisions(_decisions(spark, data_dir), path)
+    return triage.recorded_status(spark, path)
 
 
 # --- incremental --------------------------------------------------------------
@@ -495,8 +496,8 @@ def disposition_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_payments_since_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged payments later than the latest time stored for the first half-year."""
     staged = _staged(spark, data_dir)
-    stored = detectors.impossible_travel(_before_split(staged))
-    return incremental.new_payments_since_mark(staged, stored)
+    travel = stored(detectors.impossible_travel(_before_split(staged)), "travel_detector")
+    return incremental.new_payments_since_mark(staged, travel)
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -506,7 +507,7 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     """First run over the first half of the year, second over all; rows the second appends."""
-    staged = staging.stage_payments(_raw(spark, data_dir), materialize=True).staged
+    staged = stored(incremental.staged_with_arrival(_raw(spark, data_dir)), "staged")
     store = run_folder(spark, "incremental")
     incremental.incremental_detect(spark, _before_split(staged), store)
     return incremental.incremental_detect(spark, staged, store).appended_travel

@@ -74,6 +74,26 @@ DEFAULT_RULES = (
 )
 
 
+# Further rules over the result tables alone.
+RESULT_RULES = (
+    *(
+        Rule(table, column, "not_null")
+        for table, flag in (
+            ("travel_detector", "flag_impossible_travel"),
+            ("velocity_detector", "flag_velocity_spike"),
+            ("drift_detector", "flag_behavioral_drift"),
+        )
+        for column in ("transaction_id", flag)
+    ),
+    Rule("risk_scores", "transaction_id", "not_null"),
+    Rule("risk_scores", "risk_score", "not_null"),
+    Rule("risk_scores", "risk_tier", "not_null"),
+    Rule("user_risk_profiles", "user_id", "not_null"),
+    Rule("user_risk_profiles", "user_risk_tier", "not_null"),
+    Rule("user_risk_profiles", "user_risk_tier", "accepted_values", TIERS),
+)
+
+
 def _rule_row(rule: Rule, failures: F.Column) -> F.Column:
     return F.struct(
         F.lit(rule.name).alias("rule"),

@@ -7,7 +7,7 @@ latest valid decision of a transaction, by ``decision_seq``, is its status.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.config import DISPOSITION_STATUSES
@@ -26,6 +26,8 @@ TYPE_FLAGS = {
     "drift": "flag_behavioral_drift",
 }
 
+STATUS = "transaction_id string, decision_seq bigint, disposition string, decided_at timestamp_ntz, analyst_id string"
+
 SORTS = ("risk_score", "amount", "transaction_timestamp")
 
 
@@ -144,6 +146,25 @@ def triage_worklist(queue: DataFrame, decisions: DataFrame) -> DataFrame:
     )
 
 
+def record_decisions(decisions: DataFrame, path: str) -> None:
+    """Add decisions to a stored status log: each day's batch as an upsert of its own.
+
+    The log has a folder per calendar day with the last valid decision of every
+    transaction on that day, so that a new batch rewrites nothing. ``recorded_status``
+    reads the status; a batch recorded twice, or in any order, doesn't change it.
+    """
+    day = F.to_date("decided_at")
+    fields = ["decision_seq", "disposition", "decided_at", "analyst_id"]
+    last = valid_decisions(decisions).groupBy(day.alias("decided_on"), "transaction_id").agg(F.max(F.struct(*fields)).alias("d"))
+    rows = last.select("decided_on", "transaction_id", "d.*")
+    rows.repartition("decided_on").write.mode("append").partitionBy("decided_on").parquet(path)
+
+
+def recorded_status(spark: SparkSession, path: str) -> DataFrame:
+    """Each transaction's current status in a log of ``record_decisions``."""
+    return latest_status(spark.read.schema(STATUS).parquet(path))
+
+
 def merge_status(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Upsert a batch of decisions into a status table keyed by transaction_id.
 

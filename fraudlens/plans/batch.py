@@ -2,7 +2,7 @@
 
 ``risk_tables`` declares every table lazily; ``full_risk_build`` runs
 it, cutting the lineage at the two points where many tables share one input:
-the fused detector output (checkpointed once, then projected into the three
+the fused detector output (stored once, then projected into the three
 detector tables) and the written risk scores (read back for attribution,
 profiles and evaluation).
 """
@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from fraudlens.config import DEFAULT_CONFIG, RiskConfig
 from fraudlens.operators import detectors, evaluation, quality, scoring
+from fraudlens.plans.workspace import stored
 from fraudlens.sources import readers, staging
 
 log = logging.getLogger(__name__)
@@ -97,7 +98,7 @@ def full_risk_build(spark: SparkSession, payments_path: str, cardholders_path: s
 
     st.quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
     # One detector pass feeds three detector tables, the scores and calibration.
-    detected = detectors.detect_all(st.staged, config).checkpoint(eager=True)
+    detected = stored(detectors.detect_all(st.staged, config), "detected")
     t = risk_tables(st.staged, holders, config, detected=detected)
     written: dict[str, str] = {}
 

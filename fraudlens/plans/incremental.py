@@ -14,16 +14,17 @@ reported separately and left for a full refresh.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraudlens import schemas
 from fraudlens.config import DEFAULT_CONFIG, RiskConfig
 from fraudlens.operators import detectors
-from fraudlens.sources.staging import first_deliveries
+from fraudlens.sources.staging import delivered_columns, first_deliveries
 
 DETECTOR_TABLES = {
     "travel_detector": schemas.TRAVEL_COLUMNS,
@@ -32,6 +33,9 @@ DETECTOR_TABLES = {
 }
 
 
+COMMIT = "seq bigint, run string, full_build boolean, mark timestamp_ntz"
+
+
 def latest_mark(stored: DataFrame) -> F.Column:
     """The largest stored event time, as a scalar subquery (NULL when empty)."""
     return stored.agg(F.max("transaction_timestamp")).scalar()
@@ -46,12 +50,12 @@ def new_payments_since_mark(staged: DataFrame, stored: DataFrame | None) -> Data
 
 
 def staged_with_arrival(raw: DataFrame) -> DataFrame:
-    """Staged payments with ``first_ingested_at``, the earliest delivery time."""
+    """Staged payments with ``first_ingested_at``, the earliest delivery time; other columns as in ``raw``."""
     first = first_deliveries(raw).filter(
         F.col("amount").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     )
     return first.select(
-        *[F.col(c) for c in schemas.STAGED_COLUMNS if c != "transaction_timestamp"],
+        *[F.col(c) for c in schemas.STAGED_COLUMNS if c in raw.columns],
         F.col("timestamp").alias("transaction_timestamp"),
         F.col("ingested_at").alias("first_ingested_at"),
     )
@@ -66,7 +70,7 @@ def late_arrivals(raw: DataFrame) -> DataFrame:
     mark. The running maximum is taken over one row per run day, so its
     window spans the calendar, not the payments.
     """
-    st = staged_with_arrival(raw)
+    st = staged_with_arrival(delivered_columns(raw, ["user_id", "transaction_timestamp"]))
     run = F.date_add(F.col("first_ingested_at").cast("date"), 1)
     st = st.withColumn("_run", run)
     per_run = st.groupBy("_run").agg(F.max("transaction_timestamp").alias("_run_max"))
@@ -118,11 +122,21 @@ class IncrementalRun:
     full_build: bool
 
 
-def _read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+def _committed(spark: SparkSession, root: str) -> list[Row]:
+    """The finished runs since the last full build, one row each."""
     try:
-        return spark.read.parquet(path)
+        runs = spark.read.schema(COMMIT).parquet(f"{root}/commits").orderBy("seq").collect()
     except AnalysisException:
-        return None
+        return []
+    last_full = max((i for i, r in enumerate(runs) if r.full_build), default=0)
+    return runs[last_full:]
+
+
+def _commit(appended: DataFrame, root: str, seq: int, run: str, full_build: bool) -> None:
+    """Declare a run finished: one row in one file."""
+    mark = appended.agg(F.max("transaction_timestamp").alias("mark"))
+    row = mark.select(F.lit(seq).cast("bigint").alias("seq"), F.lit(run).alias("run"), F.lit(full_build).alias("full_build"), "mark")
+    row.coalesce(1).write.mode("append").parquet(f"{root}/commits")
 
 
 def incremental_detect(spark: SparkSession, staged: DataFrame, store_dir: str,
@@ -130,47 +144,52 @@ def incremental_detect(spark: SparkSession, staged: DataFrame, store_dir: str,
                        context: bool = True) -> IncrementalRun:
     """Append detector rows for payments newer than the stored mark.
 
-    Missing or empty stored tables, or ``full_refresh``, rebuild all three
-    tables from every staged payment. Otherwise new rows are computed with
-    their history context and appended to each table. ``context=False``
-    computes new rows from the new payments alone, as a plain time-filtered
-    batch would: each run then starts without history, so its results differ
-    from a full build at every batch boundary.
+    ``staged`` holds staged payments, with ``first_ingested_at`` if late payments
+    should name it. A missing or empty store, or ``full_refresh``, rebuilds it from
+    every staged payment. Otherwise new rows are computed with their history context
+    and appended. ``context=False`` computes new rows from the new payments alone, as
+    a plain time-filtered batch would: each run then starts without history, so its
+    results differ from a full build at every batch boundary.
+
+    A run writes the rows of all three detectors to a folder of its own, once, and
+    the payments it found late beside them. Its commit comes last: readers and later
+    runs ignore a run that stopped before it, so the next run does its work again.
     """
     root = store_dir.rstrip("/")
-    stored = _read_stored(spark, f"{root}/travel_detector")
-    rebuild = full_refresh or stored is None or stored.isEmpty()
+    runs = _committed(spark, root)
+    latest = max((r.mark for r in runs if r.mark is not None), default=None)
+    rebuild = full_refresh or latest is None
+    mark = F.lit(None if latest is None else latest.isoformat(" ")).cast("timestamp_ntz")
+    time = F.col("transaction_timestamp")
+    rows = staged.select(*schemas.STAGED_COLUMNS)
     if rebuild:
-        det = detectors.detect_all(staged, config).checkpoint(eager=True)
-        for name, cols in DETECTOR_TABLES.items():
-            det.select(*cols).write.mode("overwrite").parquet(f"{root}/{name}")
-        late = spark.createDataFrame([], "transaction_id string, user_id string, transaction_timestamp timestamp_ntz")
-        return IncrementalRun(det.select(*schemas.TRAVEL_COLUMNS), late, True)
-
-    mark = latest_mark(stored)
-    new = staged.filter(F.col("transaction_timestamp") > mark)
-    earlier = staged.filter(F.col("transaction_timestamp") <= mark)
-    # Materialized before the appends below change what the mark reads.
-    late = earlier.join(stored.select("transaction_id"), "transaction_id", "left_anti").select(
-        "transaction_id", "user_id", "transaction_timestamp"
-    ).checkpoint(eager=True)
-    rows = new.select(*schemas.STAGED_COLUMNS)
-    if context:
-        rows = rows.unionByName(history_context(earlier, new, config))
-    det = (
-        detectors.detect_all(rows, config)
-        .filter(F.col("transaction_timestamp") > mark)
-        .checkpoint(eager=True)
-    )
-    for name, cols in DETECTOR_TABLES.items():
-        det.select(*cols).write.mode("append").parquet(f"{root}/{name}")
-    return IncrementalRun(det.select(*schemas.TRAVEL_COLUMNS), late, False)
+        det, unseen = detectors.detect_all(rows, config), staged.limit(0)
+    else:
+        new, earlier = rows.filter(time > mark), rows.filter(time <= mark)
+        known = stored_detectors(spark, root)["travel_detector"].select("transaction_id")
+        unseen = staged.filter(time <= mark).join(known, "transaction_id", "left_anti")
+        if context:
+            new = new.unionByName(history_context(earlier, new, config))
+        det = detectors.detect_all(new, config).filter(time > mark)
+
+    run = uuid.uuid4().hex
+    path = f"{root}/runs/{run}"
+    columns = dict.fromkeys(c for cols in DETECTOR_TABLES.values() for c in cols)
+    det.select(*columns).write.parquet(f"{path}/detectors")
+    arrived = F.col("first_ingested_at") if "first_ingested_at" in staged.columns else F.lit(None).cast("timestamp_ntz")
+    late = unseen.select("transaction_id", "user_id", "transaction_timestamp", arrived.alias("first_ingested_at"), mark.alias("mark"))
+    late.write.parquet(f"{path}/late_payments")
+
+    appended = spark.read.parquet(f"{path}/detectors")
+    _commit(appended, root, runs[-1].seq + 1 if runs else 0, run, rebuild)
+    return IncrementalRun(appended.select(*schemas.TRAVEL_COLUMNS), spark.read.parquet(f"{path}/late_payments"), rebuild)
 
 
 def stored_detectors(spark: SparkSession, store_dir: str) -> dict[str, DataFrame]:
-    """The stored detector tables by name."""
+    """The stored detector tables by name, as of the last finished run."""
     root = store_dir.rstrip("/")
-    return {name: spark.read.parquet(f"{root}/{name}") for name in DETECTOR_TABLES}
+    rows = spark.read.parquet(*[f"{root}/runs/{r.run}/detectors" for r in _committed(spark, root)])
+    return {name: rows.select(*cols) for name, cols in DETECTOR_TABLES.items()}
 
 
 __all__ = [

@@ -14,7 +14,7 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -42,3 +42,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder path under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/fraudlens-runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new run folder and read it back.
+
+    Several later steps can then read it without computing it again, each only the
+    columns it needs, and a lost executor costs only the tasks of the current step.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

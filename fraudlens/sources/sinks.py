@@ -8,6 +8,7 @@ callers see what is actually stored rather than what was planned.
 from __future__ import annotations
 
 import logging
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +49,13 @@ def export_tables(tables: dict[str, DataFrame], folder: str) -> DataFrame:
 
 
 CLUSTER_KEYS = ("user_id", "transaction_timestamp", "transaction_id")
+#: About 100 to 200 MB of payments.
+ROWS_PER_FILE = 2_000_000
+
+
+def files_for(rows: int) -> int:
+    """How many files hold ``rows`` payments at a size that scans well."""
+    return max(1, math.ceil(rows / ROWS_PER_FILE))
 
 
 def write_clustered_payments(staged: DataFrame, path: str, num_files: int | None = None,
@@ -57,12 +65,11 @@ def write_clustered_payments(staged: DataFrame, path: str, num_files: int | None
     Range partitioning on the full (card, time, id) key gives every file a
     contiguous, non-overlapping key range, so a scan for one card opens only
     the files whose range covers it, while a card with very many payments is
-    split across several files instead of forming one huge file. Returns the
-    table read back.
+    split across several files instead of forming one huge file. Without
+    ``num_files`` the payments are counted first. Returns the table read back.
     """
     keys = [F.col(c) for c in CLUSTER_KEYS]
-    parts = num_files or staged.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    laid_out = staged.repartitionByRange(int(parts), *keys).sortWithinPartitions(*keys)
+    laid_out = staged.repartitionByRange(num_files or files_for(staged.count()), *keys).sortWithinPartitions(*keys)
     writer = laid_out.write.mode("overwrite")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)

@@ -8,12 +8,14 @@ it, and sends failing transactions to a quarantine output with a reason.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens import schemas
+from fraudlens.plans.workspace import stored
 
 REQUIRED = ("amount", "latitude", "longitude")
 
@@ -27,21 +29,22 @@ class StagedPayments:
 
 
 def first_deliveries(raw: DataFrame) -> DataFrame:
-    """Each transaction_id's earliest-ingested delivery, all raw columns.
+    """Each transaction_id's earliest-ingested delivery, with the columns that ``raw`` has.
+
+    Pass only the columns that are needed: Spark doesn't prune inside the aggregate.
 
     Copies with the same id and ingestion time are identical, so the choice
     among them does not matter. The aggregate combines map-side, so a
     transaction delivered many times moves one row per task into the shuffle.
     """
-    others = [c for c in schemas.RAW_PAYMENTS.fieldNames() if c not in ("transaction_id",)]
     # ingested_at leads the struct so that min() picks the earliest delivery.
-    ordered = ["ingested_at"] + [c for c in others if c != "ingested_at"]
+    ordered = ["ingested_at"] + [c for c in raw.columns if c not in ("transaction_id", "ingested_at")]
     first = (
         raw.groupBy("transaction_id")
         .agg(F.min(F.struct(*ordered)).alias("r"))
         .select("transaction_id", *[F.col("r." + c).alias(c) for c in ordered])
     )
-    return first.select(*schemas.RAW_PAYMENTS.fieldNames())
+    return first.select(*raw.columns)
 
 
 def _failure_reason() -> F.Column:
@@ -50,23 +53,30 @@ def _failure_reason() -> F.Column:
     return F.when(reason != "", F.concat(F.lit("null "), reason))
 
 
+def delivered_columns(raw: DataFrame, staged_columns: Iterable[str]) -> DataFrame:
+    """``raw`` with only what staging and ``staged_columns`` need."""
+    wanted = {"transaction_id", "ingested_at", *REQUIRED, *staged_columns}
+    wanted |= {"timestamp"} if "transaction_timestamp" in wanted else set()
+    return raw.select(*[c for c in raw.columns if c in wanted])
+
+
 def stage_payments(raw: DataFrame, materialize: bool = False) -> StagedPayments:
     """Stage raw payments: dedupe by transaction, validate, quarantine failures.
 
     Staged columns keep their values unchanged; only ``timestamp`` is renamed
     ``transaction_timestamp`` and ``ingested_at`` is dropped. Negative amounts
     and (0, 0) positions pass validation; they are data, not format errors.
-    With ``materialize`` the deduplicated deliveries are checkpointed once, so
+    With ``materialize`` the deduplicated deliveries are stored once, so
     a run that writes the quarantine and then reads the staged rows several
     times dedupes only once.
     """
     first = first_deliveries(raw).withColumn("_reason", _failure_reason())
     if materialize:
-        first = first.checkpoint(eager=True)
+        first = stored(first, "first_deliveries")
     staged = first.filter(F.col("_reason").isNull()).select(
         *[
             F.col("timestamp").alias("transaction_timestamp") if c == "timestamp" else F.col(c)
-            for c in schemas.RAW_PAYMENTS.fieldNames()
+            for c in raw.columns
             if c != "ingested_at"
         ]
     )

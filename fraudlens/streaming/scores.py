@@ -90,12 +90,12 @@ class ScoreUpdater:
         seen = _read_before(spark, delivered, batch_id, "transaction_id string").select("transaction_id")
         batch.select("transaction_id").distinct().write.mode("overwrite").parquet(self._path("delivered", batch_id))
         fresh = stage_payments(batch).staged.join(seen, "transaction_id", "left_anti")
-        fresh = fresh.checkpoint(eager=True)
         # History is partitioned by event date so that the time slice below
         # reads only the folders it needs.
         fresh.withColumn("event_date", F.col("transaction_timestamp").cast("date")).write.mode(
             "overwrite"
         ).partitionBy("event_date").parquet(self._path("history", batch_id))
+        fresh = spark.read.schema(schemas.STAGED_PAYMENTS).parquet(self._path("history", batch_id)).select(*schemas.STAGED_COLUMNS)
 
         # Rows that can change: each affected card's rows from its earliest new
         # one. Only history from the earliest new payment minus the windows is
@@ -117,8 +117,9 @@ class ScoreUpdater:
         det = detectors.detect_all(redo.unionByName(context), self.config).join(
             redo.select("transaction_id"), "transaction_id", "left_semi"
         )
-        scores = scoring.risk_scores(scoring.signals_from_detectors(det), self.config).checkpoint(eager=True)
+        scores = scoring.risk_scores(scoring.signals_from_detectors(det), self.config)
         scores.write.mode("overwrite").parquet(self._path("scores", batch_id))
+        scores = spark.read.schema(scores.schema).parquet(self._path("scores", batch_id))
         alerts = (
             scores.withColumn("primary_fraud_attribution", scoring.primary_attribution())
             .withColumn("detection_accuracy", scoring.detection_accuracy())

@@ -8,6 +8,7 @@ import os
 import uuid
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from fraudlens import jobs, schemas
@@ -100,6 +101,78 @@ def test_incremental_reports_late_rows(spark, sf001, scratch):
     assert refreshed.full_build and refreshed.appended_travel.count() == staged.count()
 
 
+def made_up_staged(spark, ids):
+    """Payments of one made-up card, a second apart, each delivered an hour later."""
+    t0 = dt.datetime(2025, 4, 1, 9, 0, 0)
+    rows = [(f"p{i}", "card-1", t0 + dt.timedelta(seconds=i), 1.0 + i, "Shop", "Retail", "Testville", "QQ", 0.0, 0.0, False, None) for i in ids]
+    return spark.createDataFrame(rows, schemas.STAGED_PAYMENTS).withColumn(
+        "first_ingested_at", F.col("transaction_timestamp") + F.expr("interval 1 hour")
+    )
+
+
+def test_stopped_run_is_done_again(spark, scratch, monkeypatch):
+    """A run that fails between its detector rows and its commit leaves no trace."""
+    store = fresh(scratch, "stopped")
+    incremental.incremental_detect(spark, made_up_staged(spark, range(5)), store)
+    everything = made_up_staged(spark, range(12))
+    with monkeypatch.context() as m:
+        m.setattr(incremental, "_commit", lambda *a: (_ for _ in ()).throw(OSError("made-up failure")))
+        with pytest.raises(OSError):
+            incremental.incremental_detect(spark, everything, store)
+    assert incremental.stored_detectors(spark, store)["drift_detector"].count() == 5
+    incremental.incremental_detect(spark, everything, store)
+    full = detectors.detect_all(everything.select(*schemas.STAGED_COLUMNS))
+    for name, rows in incremental.stored_detectors(spark, store).items():
+        assert_same_rows(rows.toPandas(), full.select(*incremental.DETECTOR_TABLES[name]).toPandas())
+
+
+def test_late_payments_name_arrival_and_mark(spark, scratch):
+    store = fresh(scratch, "late-columns")
+    incremental.incremental_detect(spark, made_up_staged(spark, [0, 1, 3]), store)
+    late = incremental.incremental_detect(spark, made_up_staged(spark, range(5)), store).late.collect()
+    t0 = dt.datetime(2025, 4, 1, 9, 0, 0)
+    second = dt.timedelta(seconds=1)
+    assert [tuple(r) for r in late] == [("p2", "card-1", t0 + 2 * second, t0 + 2 * second + dt.timedelta(hours=1), t0 + 3 * second)]
+
+
+def delivery(i, day, hour, arrived_day, arrived_hour):
+    times = dt.datetime(2025, 5, day, hour), dt.datetime(2025, 5, arrived_day, arrived_hour)
+    return (i, "card-1", times[0], 1.0, "Shop", "Retail", "Testville", "QQ", 0.0, 0.0, False, None, times[1])
+
+
+def test_late_arrivals_by_hand(spark):
+    """Made-up deliveries: the run after 1 May sees b, so a, which arrives on 2 May, is late; c is not."""
+    rows = [delivery("b", 1, 12, 1, 13), delivery("a", 1, 12, 2, 1), delivery("c", 1, 13, 2, 2), delivery("a", 1, 12, 3, 1)]
+    found = incremental.late_arrivals(spark.createDataFrame(rows, schemas.RAW_PAYMENTS)).collect()
+    noon = dt.datetime(2025, 5, 1, 12)
+    assert [tuple(r) for r in found] == [("a", "card-1", noon, dt.datetime(2025, 5, 2, 1), noon)]
+
+
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_scans_read_only_what_is_needed(spark, sf001):
+    scans = [line for line in plan(jobs.dataset_profile(spark, sf001)).splitlines() if "ReadSchema" in line]
+    assert scans and not any("merchant" in s or "city" in s for s in scans)
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        late = plan(jobs.late_arrivals(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+    assert "BroadcastHashJoin" in late and "SortMergeJoin" not in late
+
+
+def test_result_rules_find_a_corrupted_detector(spark):
+    """A made-up travel table that lost a flag fails that rule alone."""
+    travel = spark.createDataFrame([("t1", True), ("t2", None)], "transaction_id string, flag_impossible_travel boolean")
+    report = quality.quality_report({"travel_detector": travel}, quality.RESULT_RULES).collect()
+    assert {r["rule"]: r["failures"] for r in report} == {
+        "travel_detector.transaction_id.not_null": 0, "travel_detector.flag_impossible_travel.not_null": 1,
+    }
+
+
 def test_new_rows_since_mark(spark, sf001):
     staged = staged_of(spark, sf001).staged
     assert incremental.new_payments_since_mark(staged, None).count() == staged.count()
@@ -134,7 +207,7 @@ def test_planting_is_deterministic_and_recovered(spark, sf001):
     planted = a.join(staged.select("transaction_id"), "transaction_id", "left_anti")
     assert planted.filter(~F.col("is_fraud")).count() == 0
     bursts = planted.filter(F.col("fraud_type") == "velocity_spike")
-    assert bursts.agg(F.min("amount"), F.max("amount")).first() >= (0.01, 0.0)
+    assert bursts.count() > 0 and bursts.filter(~F.col("amount").between(0.01, 2.0)).count() == 0
     det = detectors.detect_all(a).join(planted.select("transaction_id"), "transaction_id", "left_semi")
     caught = det.filter(F.col("flag_impossible_travel") & (F.col("fraud_type") == "impossible_travel")).count()
     assert caught > 0

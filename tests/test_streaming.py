@@ -69,6 +69,20 @@ def test_stream_restart_and_replay_equal_batch(spark, scratch):
     assert_same_rows(current_scores(spark, state).toPandas(), before)
 
 
+def test_complete_copy_of_a_rejected_payment_is_a_repeat(spark, scratch):
+    """Made-up payments: one comes without an amount first, then whole; a batch build rejects it."""
+    t0 = dt.datetime(2025, 3, 3, 8, 0, 0)
+    def row(i, amount, minute):
+        return (i, "card-9", t0, amount, "Shop", "Retail", "Testville", "QQ", 0.0, 0.0, False, None, t0 + dt.timedelta(minutes=minute))
+    batches = [[row("x", None, 1)], [row("x", 5.0, 2), row("y", 6.0, 2)]]
+    state = os.path.join(scratch, f"rejected-{uuid.uuid4().hex[:8]}")
+    for k, rows in enumerate(batches):
+        ScoreUpdater(state)(spark.createDataFrame(rows, schemas.RAW_PAYMENTS), k)
+    staged = stage_payments(spark.createDataFrame(sum(batches, []), schemas.RAW_PAYMENTS)).staged
+    ids = [r[0] for r in staged.select("transaction_id").collect()]
+    assert [r[0] for r in current_scores(spark, state).select("transaction_id").collect()] == ids == ["y"]
+
+
 def test_late_file_updates_later_rows(spark, scratch):
     """A payment arriving after later ones enters their windows and flags."""
     t0 = dt.datetime(2025, 3, 3, 8, 0, 0)
