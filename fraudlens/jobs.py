@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.config import DISPOSITION_STATUSES
-from fraudlens.operators import detectors, evaluation, inject, quality, reports, scoring, triage, weights
+from fraudlens.operators import detectors, evaluation, fraud_model, inject, quality, reports, scoring, triage, weights
 from fraudlens.plans import adhoc, batch, incremental
 from fraudlens.plans.workspace import ensure_checkpoint_dir, run_folder, stored
 from fraudlens.sources import readers, sinks, staging
@@ -23,6 +23,7 @@ from fraudlens.sources import readers, sinks, staging
 log = logging.getLogger(__name__)
 
 SPLIT_TIME = "2025-07-01 00:00:00"
+HOLDOUT_TIME = "2025-10-01 00:00:00"
 
 
 def _p(data_dir: str, name: str) -> str:
@@ -278,15 +279,13 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def result_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failures of the rules that result tables must meet: ids, flags, scores and tiers."""
-    t = _shared_tables(spark, data_dir)
-    return quality.quality_report({
-        "travel_detector": t.travel,
-        "velocity_detector": t.velocity,
-        "drift_detector": t.drift,
-        "risk_scores": t.scores,
-        "user_risk_profiles": t.profiles,
-    }, quality.RESULT_RULES)
+    """Failures of the rules that stored result tables must meet; failing rules are logged as warnings."""
+    folder = run_folder(spark, "risk_build")
+    batch.full_risk_build(spark, _p(data_dir, "payments"), _p(data_dir, "cardholders"), folder)
+    tables = {name: spark.read.parquet(f"{folder}/{name}") for name in batch.RESULT_TABLES}
+    report = quality.quality_report(tables, quality.RESULT_RULES, checked_rows=True)
+    quality.warn_failures(report)
+    return report
 
 
 # --- anomaly injection --------------------------------------------------------
@@ -565,3 +564,29 @@ def card_home_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 def merchant_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert volume, rate and mean score per normalized merchant name."""
     return reports.merchant_risk(_tables(spark, data_dir).scores)
+
+
+def common_purchase_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per merchant, payments made shortly before the card's first fraud, and their share."""
+    return reports.common_purchase_points(_staged(spark, data_dir, ["user_id", "transaction_timestamp", "merchant_name", "is_fraud"]))
+
+
+def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each card's alerts grouped into incidents, with at most an hour from one alert to the next."""
+    return triage.alert_incidents(_tables(spark, data_dir).alerts, _decisions(spark, data_dir))
+
+
+def analyst_feedback_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confirmed, rejected and open alerts per detector, and confirmed frauds that none flagged."""
+    return triage.analyst_feedback_report(_tables(spark, data_dir).scores, _decisions(spark, data_dir))
+
+
+def walk_forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each detector's threshold chosen on past payments and measured on the following quarter."""
+    return evaluation.walk_forward_validation(detectors.detect_all(_staged(spark, data_dir)))
+
+
+def fraud_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud probability of the last quarter's payments, by a model trained on earlier labels."""
+    detected = stored(detectors.detect_all(_staged(spark, data_dir)), "detected")
+    return fraud_model.fraud_model_holdout(detected, HOLDOUT_TIME, run_folder(spark, "fraud_model"))

@@ -9,7 +9,7 @@ table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlens import schemas
@@ -137,6 +137,13 @@ def _bin_struct(archetype: str, grid: list[float]) -> F.Column:
     return F.struct(F.lit(archetype).alias("archetype"), bin_.alias("bin"), truth.alias("truth"))
 
 
+def _metrics(tp: F.Column, fp: F.Column, fn: F.Column) -> tuple[F.Column, F.Column, F.Column]:
+    """Precision, recall and F1 at 4 places."""
+    prec, rec = ratio_or_zero(tp, tp + fp), ratio_or_zero(tp, tp + fn)
+    f1 = F.when(prec + rec > 0, F.lit(2.0) * prec * rec / (prec + rec)).otherwise(F.lit(0.0))
+    return round_half_away(prec, 4), round_half_away(rec, 4), round_half_away(f1, 4)
+
+
 def _sweep(detector: DataFrame, archetypes: list[str], config: RiskConfig, by: list[F.Column] | None = None) -> DataFrame:
     """Counts and metrics per archetype and threshold from one pass over the detector rows.
 
@@ -170,14 +177,10 @@ def _sweep(detector: DataFrame, archetypes: list[str], config: RiskConfig, by: l
         F.coalesce(F.sum(F.when(pred & ~truth, F.col("n"))), F.lit(0)).cast("bigint").alias("fp"),
         F.coalesce(F.sum(F.when(~pred & truth, F.col("n"))), F.lit(0)).cast("bigint").alias("fn"),
     )
-    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
-    prec, rec = ratio_or_zero(tp, tp + fp), ratio_or_zero(tp, tp + fn)
-    f1 = F.when(prec + rec > 0, F.lit(2.0) * prec * rec / (prec + rec)).otherwise(F.lit(0.0))
+    prec, rec, f1 = _metrics(F.col("tp"), F.col("fp"), F.col("fn"))
     return cells.select(
         *key_names, "archetype", "threshold_value", "threshold_unit", "tp", "fp", "fn",
-        round_half_away(prec, 4).alias("precision_score"),
-        round_half_away(rec, 4).alias("recall_score"),
-        round_half_away(f1, 4).alias("f1_score"),
+        prec.alias("precision_score"), rec.alias("recall_score"), f1.alias("f1_score"),
     )
 
 
@@ -238,3 +241,20 @@ def best_thresholds(calibration: DataFrame) -> DataFrame:
                        *[F.col(c).alias("c_" + c) for c in schemas.CALIBRATION_COLUMNS])).alias("b")
     )
     return best.select(*[F.col("b.c_" + c).alias(c) for c in schemas.CALIBRATION_COLUMNS])
+
+
+def walk_forward_validation(detected: DataFrame, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each detector's best threshold on all earlier payments, measured on the next quarter.
+
+    One row per archetype and calendar quarter with payments, but for the first. One
+    pass counts all thresholds per quarter; the past of a quarter is a running sum
+    over those counts.
+    """
+    quarter = F.trunc(F.col("transaction_timestamp").cast("date"), "quarter").alias("quarter_start")
+    tests = _sweep(detected, list(SWEEPS), config, by=[quarter])
+    past = Window.partitionBy("archetype", "threshold_value").orderBy("quarter_start").rowsBetween(Window.unboundedPreceding, -1)
+    trained = tests.withColumn("train_f1_score", _metrics(*(F.sum(c).over(past) for c in ("tp", "fp", "fn")))[2])
+    trained = trained.withColumn("earlier", F.count("*").over(past)).where("earlier > 0")
+    shown = ["threshold_value", "threshold_unit", "train_f1_score", "tp", "fp", "fn", "precision_score", "recall_score", "f1_score"]
+    order = F.struct("train_f1_score", -F.col("threshold_value"))
+    return trained.groupBy("quarter_start", "archetype").agg(F.max_by(F.struct(*shown), order).alias("b")).select("quarter_start", "archetype", "b.*")

@@ -74,22 +74,22 @@ DEFAULT_RULES = (
 )
 
 
+# Columns that must be filled in the result tables.
+RESULT_COLUMNS = {
+    "travel_detector": ("transaction_id", "flag_impossible_travel"),
+    "velocity_detector": ("transaction_id", "flag_velocity_spike"),
+    "drift_detector": ("transaction_id", "flag_behavioral_drift"),
+    "risk_scores": ("transaction_id", "risk_score", "risk_tier"),
+    "fraud_attribution": ("transaction_id", "primary_fraud_attribution"),
+    "user_risk_profiles": ("user_id", "user_risk_tier"),
+    "model_evaluation": ("archetype", "precision_score", "recall_score", "f1_score"),
+    "threshold_calibration": ("archetype", "threshold_value"),
+}
+
 # Further rules over the result tables alone.
 RESULT_RULES = (
-    *(
-        Rule(table, column, "not_null")
-        for table, flag in (
-            ("travel_detector", "flag_impossible_travel"),
-            ("velocity_detector", "flag_velocity_spike"),
-            ("drift_detector", "flag_behavioral_drift"),
-        )
-        for column in ("transaction_id", flag)
-    ),
-    Rule("risk_scores", "transaction_id", "not_null"),
-    Rule("risk_scores", "risk_score", "not_null"),
-    Rule("risk_scores", "risk_tier", "not_null"),
-    Rule("user_risk_profiles", "user_id", "not_null"),
-    Rule("user_risk_profiles", "user_risk_tier", "not_null"),
+    *(Rule(table, column, "not_null") for table, columns in RESULT_COLUMNS.items() for column in columns),
+    Rule("model_evaluation", "archetype", "unique"),
     Rule("user_risk_profiles", "user_risk_tier", "accepted_values", TIERS),
 )
 
@@ -100,16 +100,17 @@ def _rule_row(rule: Rule, failures: F.Column) -> F.Column:
         F.lit(rule.table).alias("table_name"),
         F.lit(rule.column).alias("column_name"),
         F.lit(rule.test).alias("test"),
+        F.col("checked_rows"),
         failures.cast("bigint").alias("failures"),
     )
 
 
-def quality_report(tables: dict[str, DataFrame], rules=DEFAULT_RULES) -> DataFrame:
+def quality_report(tables: dict[str, DataFrame], rules=DEFAULT_RULES, checked_rows: bool = False) -> DataFrame:
     """Failure count per rule: NULL rows, repeated values, or values outside the list.
 
     All not-null and accepted-values rules of a table share one aggregate;
     each unique rule is one grouped count. Rules whose table is missing are
-    skipped with a warning.
+    skipped with a warning. ``checked_rows`` adds how many rows the table has.
     """
     parts: list[DataFrame] = []
     by_table: dict[str, list[Rule]] = {}
@@ -122,7 +123,7 @@ def quality_report(tables: dict[str, DataFrame], rules=DEFAULT_RULES) -> DataFra
         df = tables[table]
         single = [r for r in trs if r.test in ("not_null", "accepted_values")]
         if single:
-            aggs = []
+            aggs = [F.count("*").alias("checked_rows")]
             for i, r in enumerate(single):
                 c = F.col(r.column)
                 if r.test == "not_null":
@@ -133,12 +134,16 @@ def quality_report(tables: dict[str, DataFrame], rules=DEFAULT_RULES) -> DataFra
             parts.append(df.agg(*aggs).select(F.inline(rows)))
         for r in trs:
             if r.test == "unique":
-                repeated = check_unique(df, r.column).agg(F.count(F.lit(1)).alias("f"))
+                values = df.groupBy(r.column).agg(F.count("*").alias("n"))
+                repeated = values.agg(
+                    F.count_if(F.col(r.column).isNotNull() & (F.col("n") > 1)).alias("f"),
+                    F.coalesce(F.sum("n"), F.lit(0)).alias("checked_rows"),
+                )
                 parts.append(repeated.select(F.inline(F.array(_rule_row(r, F.col("f"))))))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out if checked_rows else out.drop("checked_rows")
 
 
 def warn_failures(report: DataFrame) -> list[tuple[str, int]]:

@@ -377,3 +377,24 @@ def merchant_risk(scores: DataFrame) -> DataFrame:
         .withColumn("alert_rate", F.col("alerts").cast("double") / F.col("payments").cast("double"))
         .select("merchant", "payments", "cards", "alerts", "confirmed_alerts", "alert_rate", "amount", "avg_risk_score")
     )
+
+
+def common_purchase_points(staged: DataFrame, days: int = 30) -> DataFrame:
+    """Per merchant, the payments that cards made there in the ``days`` before their first fraud.
+
+    A high share points to a merchant where cards were compromised. Payments are
+    first counted per merchant and card, so that the cards need no distinct count.
+    """
+    first = staged.where("is_fraud").groupBy("user_id").agg(F.min("transaction_timestamp").alias("_first"))
+    time = F.col("transaction_timestamp")
+    exposed = (time < F.col("_first")) & (time >= F.col("_first") - F.make_dt_interval(F.lit(days)))
+    return (
+        staged.select("user_id", "transaction_timestamp", normalized_merchant().alias("merchant"))
+        .where("merchant <> ''")
+        .join(first, "user_id", "left")
+        .groupBy("merchant", "user_id")
+        .agg(F.count("*").alias("_n"), F.count_if(exposed).alias("_exposed"))
+        .groupBy("merchant")
+        .agg(F.sum("_n").alias("payments"), F.sum("_exposed").alias("exposed_payments"), F.count_if(F.col("_exposed") > 0).alias("exposed_cards"))
+        .select("merchant", "payments", "exposed_payments", (F.col("exposed_payments") / F.col("payments")).alias("exposed_share"), "exposed_cards")
+    )

@@ -1,5 +1,5 @@
 -- Threshold calibration per calendar month.
--- needs: detectors
+-- needs: sweep_rows
 SELECT month, archetype, threshold_value, threshold_unit, tp, fp, fn,
        floor(p * 10000 + 0.5 + 1e-7) / 10000 + 0.0 AS precision_score,
        floor(r * 10000 + 0.5 + 1e-7) / 10000 + 0.0 AS recall_score,
@@ -8,25 +8,11 @@ FROM (
   SELECT *, CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END AS p,
             CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END AS r
   FROM (
-    SELECT month, archetype, threshold_value, threshold_unit,
+    SELECT date_trunc('month', transaction_timestamp)::TIMESTAMP AS month, archetype, threshold_value, threshold_unit,
            count(*) FILTER (WHERE pred AND truth) AS tp,
            count(*) FILTER (WHERE pred AND NOT truth) AS fp,
            count(*) FILTER (WHERE NOT pred AND truth) AS fn
-    FROM (
-      SELECT date_trunc('month', transaction_timestamp)::TIMESTAMP AS month, 'IMPOSSIBLE_TRAVEL' AS archetype,
-             CAST(t AS DOUBLE) AS threshold_value, 'mph' AS threshold_unit,
-             coalesce(ground_speed_mph > t, false) AS pred, is_fraud AND fraud_type = 'impossible_travel' AS truth
-      FROM detected, unnest([200, 300, 400, 500, 600, 700, 800]) AS g(t)
-      UNION ALL
-      SELECT date_trunc('month', transaction_timestamp)::TIMESTAMP, 'VELOCITY_SPIKE', CAST(t AS DOUBLE), 'txn_count_60s',
-             coalesce(txn_count_60s >= t, false), is_fraud AND fraud_type = 'velocity_spike'
-      FROM detected, unnest([3, 5, 7, 8, 10, 12, 15, 20]) AS g(t)
-      UNION ALL
-      SELECT date_trunc('month', transaction_timestamp)::TIMESTAMP, 'BEHAVIORAL_DRIFT', CAST(t AS DOUBLE), 'z_score_sigma',
-             coalesce(abs(sign(z_raw) * floor(abs(z_raw) * 10000 + 0.5 + 1e-7) / 10000) > t, false),
-             is_fraud AND fraud_type = 'behavioral_drift'
-      FROM detected, unnest([1.5, 2, 2.5, 3, 3.5, 4, 5]) AS g(t)
-    )
-    GROUP BY month, archetype, threshold_value, threshold_unit
+    FROM sweeps
+    GROUP BY ALL
   )
 )

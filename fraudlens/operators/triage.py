@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlens.config import DISPOSITION_STATUSES
+from fraudlens.config import ARCHETYPES, DISPOSITION_STATUSES
 from fraudlens.functions.numeric import round_half_away
 
 QUEUE_COLUMNS = [
@@ -176,3 +176,62 @@ def merge_status(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
     cols = ["transaction_id", "decision_seq", "disposition", "decided_at", "analyst_id"]
     both = fresh.select(*cols) if stored is None else stored.select(*cols).unionByName(fresh.select(*cols))
     return latest_status(both)
+
+
+def _with_status(rows: DataFrame, decisions: DataFrame) -> DataFrame:
+    """``rows`` with each transaction's latest status, NEW when none."""
+    latest = latest_status(decisions).select("transaction_id", F.col("disposition").alias("status"))
+    return rows.join(latest, "transaction_id", "left").withColumn("status", F.coalesce("status", F.lit("NEW")))
+
+
+def alert_incidents(alerts: DataFrame, decisions: DataFrame, gap_minutes: int = 60) -> DataFrame:
+    """Each card's alerts grouped into incidents: at most the gap lies from one alert to the next.
+
+    Spark merges sessions as it reads a card's sorted alerts, so a card with very many
+    alerts is never held in memory.
+    """
+    session = F.session_window("transaction_timestamp", f"{gap_minutes} minutes")
+    count = lambda flag: F.count_if(F.col(flag))
+    return (
+        _with_status(alerts, decisions)
+        .groupBy("user_id", session)
+        .agg(
+            F.min("transaction_timestamp").alias("incident_start"),
+            F.max("transaction_timestamp").alias("incident_end"),
+            F.count("*").alias("alert_count"),
+            F.sum("amount").alias("total_amount"),
+            count("flag_impossible_travel").alias("travel_alerts"),
+            count("flag_velocity_spike").alias("velocity_alerts"),
+            count("flag_behavioral_drift").alias("drift_alerts"),
+            F.max("risk_score").alias("max_risk_score"),
+            F.max_by("risk_tier", "risk_score").alias("risk_tier"),
+            F.count_if(F.col("status") != "NEW").alias("reviewed_alerts"),
+        )
+        .drop("session_window")
+    )
+
+
+def analyst_feedback_report(scores: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Confirmed, rejected and open alerts per detector by the analysts' latest decisions.
+
+    The row OVERALL also counts confirmed frauds that no detector flagged.
+    """
+    status = F.col("status")
+    kinds = [("OVERALL", "detected_fraud"), *((name, flag) for name, _, flag in ARCHETYPES)]
+    counts = [F.count_if(~F.col("detected_fraud") & (status == "CONFIRMED_FRAUD")).alias("missed")]
+    for name, flag in kinds:
+        counts += [
+            F.count_if(F.col(flag)).alias(f"{name}_alerts"),
+            F.count_if(F.col(flag) & (status == "CONFIRMED_FRAUD")).alias(f"{name}_confirmed"),
+            F.count_if(F.col(flag) & (status == "FALSE_POSITIVE")).alias(f"{name}_rejected"),
+        ]
+    rows = []
+    for name, _ in kinds:
+        alerts, confirmed, rejected = (F.col(f"{name}_{c}") for c in ("alerts", "confirmed", "rejected"))
+        rows.append(F.struct(
+            F.lit(name).alias("archetype"), alerts.alias("alerts"), confirmed.alias("confirmed"), rejected.alias("rejected"),
+            (alerts - confirmed - rejected).alias("open_alerts"),
+            F.try_divide(confirmed, confirmed + rejected).alias("precision_score"),
+            (F.col("missed") if name == "OVERALL" else F.lit(None).cast("bigint")).alias("missed_frauds"),
+        ))
+    return _with_status(scores, decisions).agg(*counts).select(F.inline(F.array(*rows)))

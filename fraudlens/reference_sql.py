@@ -20,6 +20,7 @@ BLOCKS = (
     ("planted", "planted_rows"),
     ("arrived", "arrivals"),
     ("detected", "detectors"),
+    ("sweeps", "sweep_rows"),
     ("scores", "risk_scores"),
     ("alerts", "fraud_attribution"),
     ("profiles", "user_risk_profiles"),
@@ -87,5 +88,5 @@ def statement(name: str) -> str:
 
 def reference_sql() -> dict[str, str]:
     """Every query that has a reference statement, by query name."""
-    blocks_only = {"staged_payments", "detectors", "latest_status", "planted_rows", "arrivals", "injected_log"}
+    blocks_only = {"staged_payments", "detectors", "latest_status", "planted_rows", "arrivals", "injected_log", "sweep_rows"}
     return {p.stem: statement(p.stem) for p in sorted(SQL_DIR.glob("*.sql")) if p.stem not in blocks_only}
