@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pandas as pd
@@ -14,6 +15,8 @@ def _norm(v):
         return None
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if type(v) is dt.date:  # DuckDB hands dates to pandas as midnight timestamps
+        return dt.datetime(v.year, v.month, v.day)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         return v.item()
     return v
