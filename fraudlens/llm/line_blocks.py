@@ -107,21 +107,20 @@ def text_lines(html: str) -> list[tuple[str, int, int]]:
 def main_text(html: str | None) -> str:
     """Main text of a page, its blocks joined by line feeds; empty for a null or blank page.
 
-    If the page has articles, or else a main element, only lines in them have weight.
-    Elsewhere a line weighs what it holds outside of links. Every stretch from a surge to
-    a dive is kept that weighs at least a quarter of the heaviest, whole and in page order.
+    A line weighs what it holds outside of links, and nothing if most of it is links. In
+    an article or main element links count as text, and lines weigh three times and twice
+    as much. Every stretch from a surge to a dive is kept that weighs at least a
+    quarter of the heaviest, whole and in page order.
     """
     lines = text_lines(html or "")
     if not lines:
         return ""
-    level = max(x[2] for x in lines)
-    weight = np.array([0 if x[2] < level else len(x[0]) if level else x[1] * (2 * x[1] > len(x[0])) for x in lines])
+    weight = np.array([(1 + level) * len(text) if level else plain * (2 * plain > len(text)) for text, plain, level in lines])
     window = np.convolve(weight, np.ones(WINDOW, int))[: len(weight) + WINDOW - 1]
     edge = np.flatnonzero(np.diff(np.r_[0, window > 0, 0].astype(int)))
     stretches = [(a, b - WINDOW + 1) for a, b in zip(edge[::2], edge[1::2])]
     sums = [weight[a:b].sum() for a, b in stretches]
-    kept = [x for (a, b), n in zip(stretches, sums) if level or 4 * n >= max(sums) for x in lines[a:b]]
-    return "\n".join(x[0] for x in kept if x[0] and x[2] == level)
+    return "\n".join(x[0] for (a, b), n in zip(stretches, sums) if 4 * n >= max(sums) for x in lines[a:b] if x[0])
 
 
 def extracted(pages: DataFrame, html_col: str = "html", out_col: str = "text") -> DataFrame:

@@ -154,3 +154,12 @@ def test_main_text_of_a_page(spark):
     assert main_text("<p>a&nbsp; b<b>c</b> d<br>e<!-- x --><foo") == "a bc de".replace("de", "d e")
     rows = extracted(spark.createDataFrame([(1, None), (2, "<p>x"), (2, "<p>x")], "page_id int, html string")).collect()
     assert sorted(r.text for r in rows) == ["", "x", "x"]
+
+
+def test_a_small_article_does_not_hide_the_text_around_it():
+    text = [f"Paragraph {i} of the text. " * 12 + "End" for i in range(4)]
+    body = "".join(f"<p>{t}</p>" for t in text)
+    links = "".join(f'<li><a href="/{i}">Other page {i}</a></li>' for i in range(5))
+    for tag in ("div", "main"):
+        found = main_text(f"<body><ul>{links}</ul><{tag}>{body}</{tag}><article><h3>Read next</h3></article></body>").split("\n")
+        assert found[:4] == text and not any("Other" in t for t in found)
