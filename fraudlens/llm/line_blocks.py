@@ -1,9 +1,9 @@
 """Main text of web pages by the distribution of text over lines.
 
 Markup is stripped to lines of text, one per block element. Menus, adverts, forms and
-other parts that the page itself marks as such leave blank lines. Text lengths summed
-over a sliding window of lines then rise steeply where the main text begins, the
-surge, and fall to nothing where it ends, the dive.
+other parts that the page itself marks as such leave no lines, so that the text around
+them stays together. Text lengths summed over a sliding window of lines then rise
+steeply where the main text begins, the surge, and fall to nothing where it ends, the dive.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 3
+#: Weight of a window of lines that is running text: about one sentence.
+SURGE = 60
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|textarea|title|iframe|svg|select|object)\b[^>]*+(?:>.*?(?:</(?P=raw)\s*+>|\Z)|\Z)"
@@ -78,8 +80,6 @@ def text_lines(html: str) -> list[tuple[str, int, int]]:
             # an article never stands in a menu or advert: the page left that open
             if depth == 0 or name in WHOLE and (closing or not _marked(tag["rest"])) or dropped == "p" and name in BLOCKS:
                 dropped = ""
-                if not articles:
-                    lines += [("", 0, 0)] * WINDOW
             if dropped or name not in WHOLE:
                 continue
         if name in BLOCKS:
@@ -109,8 +109,9 @@ def main_text(html: str | None) -> str:
 
     A line weighs what it holds outside of links, and nothing if most of it is links. In
     an article or main element links count as text, and lines weigh three times and twice
-    as much. Every stretch from a surge to a dive is kept that weighs at least a
-    quarter of the heaviest, whole and in page order.
+    as much. A stretch of lines ends in a dive, where a whole window weighs nothing. It is
+    kept whole if it has a surge, a window as heavy as running text, however long the
+    others are. A page without any surge keeps all its stretches.
     """
     lines = text_lines(html or "")
     if not lines:
@@ -119,8 +120,8 @@ def main_text(html: str | None) -> str:
     window = np.convolve(weight, np.ones(WINDOW, int))[: len(weight) + WINDOW - 1]
     edge = np.flatnonzero(np.diff(np.r_[0, window > 0, 0].astype(int)))
     stretches = [(a, b - WINDOW + 1) for a, b in zip(edge[::2], edge[1::2])]
-    sums = [weight[a:b].sum() for a, b in stretches]
-    return "\n".join(x[0] for (a, b), n in zip(stretches, sums) if 4 * n >= max(sums) for x in lines[a:b] if x[0])
+    surges = [(a, b) for a, b in stretches if window[a : b + WINDOW - 1].max() >= SURGE]
+    return "\n".join(x[0] for a, b in surges or stretches for x in lines[a:b])
 
 
 def extracted(pages: DataFrame, html_col: str = "html", out_col: str = "text") -> DataFrame:

@@ -163,3 +163,10 @@ def test_a_small_article_does_not_hide_the_text_around_it():
     for tag in ("div", "main"):
         found = main_text(f"<body><ul>{links}</ul><{tag}>{body}</{tag}><article><h3>Read next</h3></article></body>").split("\n")
         assert found[:4] == text and not any("Other" in t for t in found)
+
+
+def test_long_pages_keep_their_shorter_parts():
+    long, closing, short = "A long text. " * 300 + "End", "A closing paragraph. " * 40 + "End", "Goodbye."
+    aside, links = "<aside>More</aside>", "<ul>" + "<li><a href='/'>Other page</a>" * 5 + "</ul>"
+    for between in (aside, links):
+        assert main_text(f"<div><p>{long}</p>{between}<p>{closing}</p>{aside}<p>{short}</p></div>") == "\n".join([long, closing, short])
