@@ -50,24 +50,26 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def spread(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-4, steps: int = 50) -> DataFrame:
-    """(kind, host, score): personalised PageRank of trust and, against the links, of distrust.
-
-    ``seeds`` has kind (trust or distrust) and host; each starts with the weight 1 -
-    damping. Trust passes from a host to those it links to, distrust from a host to
-    those that link to it, in proportion to the pages with the link. Weight at hosts
-    with no way on is lost. Scores only grow, so the growth of their sum tells
-    when less than ``tolerance`` of the seeds' weight is still on its way.
+    """(kind, host, score): trust spread along the links and distrust spread against them.
+
+    ``seeds`` has kind (trust or distrust) and host; each keeps the score 1 - damping.
+    Any other host gets the damped mean of its neighbours' scores, by pages with the
+    link: distrust from the hosts it links to, trust from those that link to it. A score
+    so depends on a host's own links only, however many others link to the same seed.
+    Scores only grow; once their sum grows by less than ``tolerance`` of a seed's
+    score, none of them has much to gain.
     """
 
     def shares(kind: str, a: str, b: str) -> DataFrame:
-        total = links.groupBy(F.col(a).alias("host")).agg(F.sum("pages").alias("total"))
+        total = links.groupBy(F.col(b).alias("to")).agg(F.sum("pages").alias("total"))
         way = links.select(F.col(a).alias("host"), F.col(b).alias("to"), "pages")
-        return way.join(total, "host").select(F.lit(kind).alias("kind"), "host", "to", (damping * F.col("pages") / F.col("total")).alias("share"))
+        return way.join(total, "to").select(F.lit(kind).alias("kind"), "host", "to", (damping * F.col("pages") / F.col("total")).alias("share"))
 
-    ways = stored(shares("trust", "source", "target").unionByName(shares("distrust", "target", "source")), "ways")
     start = stored(seeds.select("kind", "host", F.lit(1 - damping).alias("score")), "seeds")
+    both = shares("trust", "source", "target").unionByName(shares("distrust", "target", "source"))
+    ways = stored(both.join(start.select(F.col("host").alias("to")), "to", "left_anti"), "ways")
     now, before = start, start.agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
-    least = tolerance * before
+    least = tolerance * (1 - damping)
     for _ in range(steps):
         passed = now.join(ways, ["kind", "host"]).select("kind", F.col("to").alias("host"), (F.col("score") * F.col("share")).alias("score"))
         now = stored(start.unionByName(passed).groupBy("kind", "host").agg(F.sum("score").alias("score")), "scores")

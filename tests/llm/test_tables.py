@@ -137,3 +137,12 @@ def test_url_verdicts(spark):
         8: ("other.net", "", None, "allow"),
     }
     assert url_verdicts(df.limit(0), []).count() == 0
+
+
+def test_a_blocked_host_taints_all_that_live_on_links_to_it(spark):
+    links = lambda *hosts: "".join(f'<a href="http://{h}/">x</a>' for h in hosts)
+    farms = [(i, f"http://farm{i}.net/", links("casino.net")) for i in range(40)]
+    other = [(100, "http://news.net/", links("casino.net", *(f"site{i}.net" for i in range(20)))), (101, "http://second.net/", links("farm1.net", "farm2.net"))]
+    df = spark.createDataFrame(farms + other, "page_id int, url string, html string")
+    got = {r.id: r.verdict for r in url_verdicts(df, []).collect()}
+    assert got == {**{i: "block" for i in range(40)}, 100: "allow", 101: "block"}
