@@ -31,6 +31,8 @@ MEASURES = (
     ("repeated_lines", "n_dup_lines", "n_lines", 0.35),
     ("capitals", "n_capitals", "word_chars", 0.25),
 )
+#: Allowances by which a source's fence may exceed its language's.
+SOURCE_STYLE = 2
 GAMMA = math.log(1.02)
 ZERO_BIN = -100_000
 
@@ -50,8 +52,10 @@ def limits(measured: DataFrame, reach: float) -> DataFrame:
     """(lang, source, measure, most): the upper fence of every language and source, and of every language.
 
     ``measured`` has lang, source and a map of measures. The fence lies ``reach`` times
-    the distance of the quartiles above the upper one. A language's rows have the
-    source null and ``whole`` true; its sketch is the sum of its sources' sketches.
+    the distance of the quartiles above the upper one. The upper quartile counts as no
+    farther above the median than the lower one lies below it, so that bad documents
+    don't move a fence unless they are the greater part. A language's rows have the
+    source null and ``whole`` true; in its sketch all of its sources weigh the same.
     """
     value = F.col("value")
     bins = F.when(value > 0, F.ceil(F.log("value") / GAMMA).cast("int")).otherwise(ZERO_BIN)
@@ -61,16 +65,19 @@ def limits(measured: DataFrame, reach: float) -> DataFrame:
         .agg(F.count("*").alias("n"))
         .withColumn("whole", F.lit(False))
     )
-    by_lang = by_source.groupBy("lang", "measure", "bin").agg(F.sum("n").alias("n")).withColumns({"source": F.lit(None).cast("string"), "whole": F.lit(True)})
+    part = by_source.withColumn("n", F.col("n") / F.sum("n").over(Window.partitionBy("lang", "source", "measure")))
+    by_lang = part.groupBy("lang", "measure", "bin").agg(F.sum("n").alias("n")).withColumns({"source": F.lit(None).cast("string"), "whole": F.lit(True)})
     group = Window.partitionBy("lang", "source", "whole", "measure")
     rank = F.sum("n").over(group.orderBy("bin")) / F.sum("n").over(group)
     middle = F.when(F.col("bin") == ZERO_BIN, 0.0).otherwise(F.exp((F.col("bin") - 0.5) * GAMMA))
-    quartile = lambda q: F.min(F.when(F.col("rank") >= q, F.col("middle")))
+    # parts of sources add up in any order, so a rank may be off in its last digits
+    quartile = lambda q: F.min(F.when(F.col("rank") >= q - 1e-9, F.col("middle")))
+    low, upper = quartile(0.25), F.least(quartile(0.75), 2 * quartile(0.5) - quartile(0.25))
     return (
         by_source.unionByName(by_lang)
         .withColumns({"rank": rank, "middle": middle})
         .groupBy("lang", "source", "whole", "measure")
-        .agg((quartile(0.75) + reach * (quartile(0.75) - quartile(0.25))).alias("most"))
+        .agg((upper + reach * (upper - low)).alias("most"))
     )
 
 
@@ -88,7 +95,8 @@ def judged(
     3-word windows, fail. Of the rest, a document is dropped if one of the ``MEASURES``
     exceeds both the fence of its language and source and the fence of its language, each
     plus the measure's allowance, so that neither a small source nor one with a style of
-    its own loses good documents. Null languages and sources are groups of their own;
+    its own loses good documents. The first fence counts up to ``SOURCE_STYLE`` allowances
+    above the second, so that a source of bad documents doesn't set its own standard. Null languages and sources are groups of their own;
     null and blank texts fail for want of words.
     """
 
@@ -116,7 +124,8 @@ def judged(
     own, lang = stored(own, "source_limits"), stored(lang, "language_limits")
 
     def within(name: str, a: str, b: str, allowance: float) -> Column:
-        return measure(a, b) <= F.greatest(F.col("own")[name], F.col("all")[name]) + allowance
+        own, lang = F.col("own")[name], F.col("all")[name]
+        return measure(a, b) <= F.greatest(F.least(own, lang + SOURCE_STYLE * allowance), lang) + allowance
 
     fits = F.lit(True)
     for m in MEASURES:

@@ -4,10 +4,12 @@ import os
 import random
 import re
 import zlib
+from functools import reduce
 from html import escape
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 
 from fraudlens.llm.adaptive_rules import judged, text_counts
 from fraudlens.llm.line_blocks import extracted, main_text
@@ -66,6 +68,17 @@ def test_adaptive_limits_follow_the_source(spark):
     assert judged(documents(spark, [])).count() == 0
 
 
+def test_bad_documents_do_not_set_the_limits(spark):
+    rng = random.Random(2)
+    plain = [prose(rng) for _ in range(60)]
+    bad = [" ".join(w + "#" for w in prose(rng).split()) for _ in range(200)]  # corrupted text made up for the test
+    groups = [("one", "mixed", plain + bad[:40]), ("two", "mixed", plain + bad[:40]), ("two", "hot", bad), ("two", "a", plain), ("two", "b", plain)]
+    docs = [documents(spark, texts, lang=lang, source=source) for lang, source, texts in groups]
+    rows = judged(reduce(DataFrame.unionByName, docs), keep=["text", "lang", "source"]).collect()
+    assert len(rows) == sum(len(texts) for *_, texts in groups)
+    assert all(r.kept == ("#" not in r.text) for r in rows)
+
+
 def test_labellers_accuracy_is_recovered():
     rng = np.random.default_rng(0)
     good = rng.random(20000) < 0.8
