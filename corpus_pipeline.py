@@ -33,9 +33,9 @@ def regular_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest id.
 
-    Repeated rows are one document. Documents without an id stay.
+    Documents that share 80% of their shingles or more are near-duplicates. Repeated rows are one document. Documents without an id stay.
     """
-    kept = near_duplicates(docs).where("kept").select(F.col("id").alias("doc_id")).distinct()
+    kept = near_duplicates(docs, percent=80).where("kept").select(F.col("id").alias("doc_id")).distinct()
     named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return named.unionByName(docs.where("doc_id is null"))
 

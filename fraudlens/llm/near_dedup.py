@@ -10,6 +10,7 @@ classes sharing a band only likely pairs reach the exact check on full sets.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +26,9 @@ from fraudlens.llm.words import mix, window_hashes, word_hashes
 
 SAMPLES = 512
 SKETCH_BITS = 1024
-BANDS, BAND_ROWS = 24, 6
+BAND_ROWS = 6
+#: Chance that a pair at the threshold shares no band.
+MISSED = 1.2e-5
 #: Standard deviations of the estimate that a pair may fall short and still be checked.
 SLACK = 4.5
 
@@ -65,9 +68,18 @@ def odd_sketch(samples: np.ndarray) -> bytes:
     return np.packbits(np.bincount(bits, minlength=SKETCH_BITS) & 1).tobytes()
 
 
-def band_keys(samples: np.ndarray) -> np.ndarray:
-    keys = np.arange(BANDS, dtype=np.uint64)
-    for column in samples[: BANDS * BAND_ROWS].reshape(BANDS, BAND_ROWS).T:
+def band_shape(percent: int) -> tuple[int, int]:
+    """Bands and samples in each, so that pairs at the threshold are missed with the chance ``MISSED``."""
+    for rows in range(BAND_ROWS, 0, -1):
+        bands = math.ceil(math.log(MISSED) / math.log1p(-(min(percent, 99) / 100) ** rows))
+        if bands * rows <= SAMPLES:
+            return bands, rows
+    return SAMPLES, 1
+
+
+def band_keys(samples: np.ndarray, bands: int, rows: int) -> np.ndarray:
+    keys = np.arange(bands, dtype=np.uint64)
+    for column in samples[: bands * rows].reshape(bands, rows).T:
         keys = mix(keys * np.uint64(31) + column)
     return keys.view(np.int64)
 
@@ -81,8 +93,9 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return 1 + SKETCH_BITS / (4 * SAMPLES) * np.log(1 - 2 * odd / SKETCH_BITS)
 
 
-def signatures(texts: DataFrame, words: int) -> DataFrame:
+def signatures(texts: DataFrame, words: int, percent: int) -> DataFrame:
     """(id, n_shingles, set_key, bands, sketch) of each (id, text); no words: null keys."""
+    shape = band_shape(percent)
 
     @F.pandas_udf("n_shingles long, set_key binary, bands array<long>, sketch binary")
     def signature(text: pd.Series) -> pd.DataFrame:
@@ -90,7 +103,7 @@ def signatures(texts: DataFrame, words: int) -> DataFrame:
         for t in text:
             s = shingle_set(t, words)
             samples = similarity_samples(s) if len(s) else None
-            rows.append((len(s), xxhash.xxh3_128_digest(s.tobytes()), band_keys(samples), odd_sketch(samples)) if len(s) else (0, None, None, None))
+            rows.append((len(s), xxhash.xxh3_128_digest(s.tobytes()), band_keys(samples, *shape), odd_sketch(samples)) if len(s) else (0, None, None, None))
         return pd.DataFrame(rows, columns=["n_shingles", "set_key", "bands", "sketch"])
 
     return texts.withColumn("s", signature("text")).select("id", "s.*")
@@ -166,13 +179,13 @@ def near_duplicates(
     words have no shingles and are linked with nothing. A row with a null id is kept
     and has no component. Rows that share an id are judged each by its own text.
 
-    A band misses a pair at the threshold itself with a chance of about 1 in 100,000;
+    The bands miss a pair at the threshold itself with a chance of about 1 in 100,000;
     more similar pairs, far less. Work is bounded for any group of copies: equal sets
     are one class from the start; a first pass links each class to its most similar
     neighbour only, and a second compares the sketches of what is still apart.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    signed = stored(signatures(texts, shingle_words), "signatures")
+    signed = stored(signatures(texts, shingle_words, percent), "signatures")
     classes = stored(
         signed.where("set_key is not null and id is not null").groupBy("set_key").agg(
             F.min("id").alias("id"), *(F.first(c).alias(c) for c in ("n_shingles", "bands", "sketch"))

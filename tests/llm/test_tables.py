@@ -6,11 +6,12 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from corpus_pipeline import distinct_documents
 from fraudlens.llm.contiguous_shards import assign_shards
 from fraudlens.llm.embedding_dedup import similar_embeddings
 from fraudlens.llm.graph import components
 from fraudlens.llm.host_trust import url_verdicts
-from fraudlens.llm.near_dedup import near_duplicates, shingle_set
+from fraudlens.llm.near_dedup import band_shape, near_duplicates, shingle_set
 from fraudlens.llm.source_mix import copies_to_take, mixed
 
 DOCS = "doc_id long, text string, source string, id string, size int"
@@ -61,6 +62,21 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_the_corpus_keeps_one_of_two_documents_that_share_four_fifths(spark):
+    words = [f"w{i}" for i in range(204)]
+    texts = [" ".join(words), " ".join(words[:-20] + [f"x{i}" for i in range(20)]), " ".join(words[:-30] + [f"y{i}" for i in range(30)])]
+    sets = [set(shingle_set(t, 5).tolist()) for t in texts]
+    assert 0.8 < len(sets[0] & sets[1]) / len(sets[0] | sets[1]) < 0.85 and len(sets[0] & sets[2]) / len(sets[0] | sets[2]) < 0.8
+    docs = spark.createDataFrame([(i, t, "a", "x", 1) for i, t in enumerate(texts)], DOCS)
+    assert sorted(r.doc_id for r in distinct_documents(spark, docs, "").collect()) == [0, 2]
+
+
+@pytest.mark.parametrize("percent", [50, 80, 85, 100])
+def test_bands_miss_few_pairs_at_any_threshold(percent):
+    bands, rows = band_shape(percent)
+    assert bands * rows <= 512 and (1 - (percent / 100) ** rows) ** bands < 1.3e-5
+
+
 def test_similar_embeddings_match_brute_force(spark):
     rng = np.random.default_rng(8)
     x = [list(map(float, c + rng.normal(size=16) * 0.05)) for c in rng.normal(size=(6, 16)) for _ in range(15)]
