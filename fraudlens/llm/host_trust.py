@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
@@ -13,8 +14,13 @@ from fraudlens.llm.storage import stored
 
 PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
-#: Parts of host names that mark a site as unwanted.
-BLOCKED_WORDS = ("adult", "ads-track", "casino", "free-bets", "pills", "spam")
+#: Words for adult, gambling, drug, malware, piracy and advert sites that mark a host wherever they stand in its name.
+BLOCKED_WORDS = (
+    "adserver adult betting bingo casino cialis doubleclick escort gambling hentai jackpot keygen lottery malware phishing "
+    "pills poker porn roulette spam spyware viagra warez xxx"
+).split()
+#: Words that other words contain; they mark a host only if no letter stands next to them.
+BLOCKED_PARTS = "ads adverts bet bets banners crack cracks drugs nude nudes sex slots tracker trackers".split()
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -84,6 +90,7 @@ def url_verdicts(
     pages: DataFrame,
     rules: Sequence[tuple[str, str]],
     blocked_words: Sequence[str] = BLOCKED_WORDS,
+    blocked_parts: Sequence[str] = BLOCKED_PARTS,
     id_col: str = "page_id",
     url_col: str = "url",
     html_col: str = "html",
@@ -93,8 +100,8 @@ def url_verdicts(
 
     ``rules`` are pairs like ("block", "example.org/es/"). One fits its host and all
     subdomains if the page's path starts with the rule's; the longest decides. Pages
-    without a rule get the verdict of their host. Hosts with a blocked word in their
-    name, or blocked whole by a rule, are seeds of distrust; other hosts allowed whole
+    without a rule get the verdict of their host. Hosts with a blocked word or part in
+    their name, or blocked whole by a rule, are seeds of distrust; other hosts allowed whole
     are seeds of trust. A host is blocked if it is a seed of distrust, or if the
     distrust that reaches it is at least ``least_distrust`` and exceeds its trust.
     Pages with a null or odd URL have no host and are allowed.
@@ -105,7 +112,9 @@ def url_verdicts(
     hosts = read.select("host").where("host <> ''").unionByName(links.select(F.explode(F.array("source", "target")).alias("host"))).distinct()
     whole = {v: [r for w, r in rules if w == v and r.endswith("/") and r.count("/") == 1] for v in ("allow", "block")}
     any_of = lambda tests: reduce(lambda a, b: a | b, tests, F.lit(False))
-    bad = any_of([F.col("host").contains(w) for w in blocked_words] + [_fits_host(F.col("host"), r) for r in whole["block"]])
+    named = [F.col("host").contains(w) for w in blocked_words]
+    named += [F.col("host").rlike(f"(?<![a-z]){re.escape(w)}(?![a-z])") for w in blocked_parts]
+    bad = any_of(named + [_fits_host(F.col("host"), r) for r in whole["block"]])
     good = any_of([_fits_host(F.col("host"), r) for r in whole["allow"]])
     seeds = stored(hosts.withColumn("kind", F.when(bad, "distrust").when(good, "trust")).where("kind is not null"), "host_seeds")
 

@@ -162,3 +162,9 @@ def test_a_blocked_host_taints_all_that_live_on_links_to_it(spark):
     df = spark.createDataFrame(farms + other, "page_id int, url string, html string")
     got = {r.id: r.verdict for r in url_verdicts(df, []).collect()}
     assert got == {**{i: "block" for i in range(40)}, 100: "allow", 101: "block"}
+
+
+def test_unwanted_hosts_are_known_by_common_words(spark):
+    hosts = {"bestpoker.net": "block", "www.warez7.org": "block", "my-bets.com": "block", "alphabets.com": "allow", "essex.org": "allow", "threads.net": "allow"}
+    df = spark.createDataFrame([(h, f"http://{h}/", "") for h in hosts], "page_id string, url string, html string")
+    assert {r.id: r.verdict for r in url_verdicts(df, []).collect()} == hosts
