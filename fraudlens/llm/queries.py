@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from fraudlens.llm.adaptive_rules import judged
 from fraudlens.llm.contiguous_shards import assign_shards
 from fraudlens.llm.embedding_dedup import similar_embeddings
+from fraudlens.llm.embedding_whitening import whitened_components
 from fraudlens.llm.host_trust import url_verdicts
 from fraudlens.llm.line_blocks import extracted
 from fraudlens.llm.near_dedup import near_duplicates
 from fraudlens.llm.piece_transducer import decoded, encoded
+from fraudlens.llm.repeated_spans import without_repeats
 from fraudlens.llm.source_mix import copies_to_take
 from fraudlens.llm.token_store import read_tokens, write_tokens
 from fraudlens.llm.weak_labels import scored
@@ -97,3 +99,21 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page, without menus, adverts, footers and markup."""
     pages = _table(spark, data_dir, "pages").select("page_id", "url", "html")
     return extracted(pages).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four widest whitened components of every embedding."""
+    return whitened_components(_table(spark, data_dir, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without byte strings of 400 bytes that occur elsewhere too."""
+    cut = without_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    size = lambda c: F.octet_length(c).cast("long")
+    return cut.select(
+        F.col("id").alias("doc_id"),
+        size("data").alias("n_bytes"),
+        (size("data") - size("rest")).alias("n_removed"),
+        F.coalesce(F.size("spans"), F.lit(0)).cast("long").alias("n_spans"),
+        F.sha2("rest", 256).alias("kept_sha256"),
+    )
