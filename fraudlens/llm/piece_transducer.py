@@ -4,7 +4,8 @@ The transducer composes three steps: the normaliser writes spaces as ``▁`` and
 one before the text; the pieces read runs of characters and write ids; characters
 without a piece write the ids of their bytes. A piece may follow another only if
 merging their characters in the model's order gives these two again. With that
-constraint a merge-based model has one path of least cost, the one its merges take.
+constraint a merge-based model has one path of least cost, the one its merges take. It is
+found in the tropical semiring: costs add up along a path, and the least of all paths counts.
 """
 
 from __future__ import annotations
@@ -15,15 +16,20 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fraudlens.llm.words import SpanCache, word_spans
 
 SPACE = "▁"
 MODEL = "piece_bpe_32k.model"
 #: Pairs of pieces whose order a transducer remembers.
-KNOWN_PAIRS = 1 << 20
+KNOWN_PAIRS = 1 << 18
+#: Ids that go back to Spark at once, unless a single text has more.
+SLICE_IDS = 1 << 18
+UNREACHED = float("inf")
 
 
 def default_model() -> str:
@@ -42,10 +48,12 @@ class PieceTransducer:
         self.names = {i: p for p, i in self.pieces.items()}
         self.scores = {p: sp.get_score(i) for p, i in self.pieces.items()}
         self.bytes = {int(sp.id_to_piece(i)[3:5], 16): i for i in ids if sp.is_byte(i)}
-        self.prefixes = {p[:k] for p in self.pieces for k in range(1, len(p))}
+        longer = {p[:k] for p in self.pieces for k in range(1, len(p))}
+        #: For each piece and each beginning of one: its id or -1, and whether a longer piece begins with it.
+        self.arcs = {p: (self.pieces.get(p, -1), p in longer) for p in longer | self.pieces.keys()}
         if any(SPACE in p.lstrip(SPACE) for p in self.pieces):
             raise ValueError("pieces that run over a space are not supported")
-        self._follows: dict[tuple[int, int], bool] = {}
+        self._follows: dict[int, bool] = {}
         output = [b""] * len(ids)
         for p, i in self.pieces.items():
             output[i] = p.replace(SPACE, " ").encode()
@@ -68,59 +76,50 @@ class PieceTransducer:
         return parts
 
     def may_follow(self, a: int, b: int) -> bool:
-        known = self._follows.get((a, b))
-        if known is None:
-            if len(self._follows) >= KNOWN_PAIRS:
-                self._follows.clear()
-            x, y = self.names[a], self.names[b]
-            known = self._follows[a, b] = self.merged(x + y) == [x, y]
+        """Whether merging their characters in the model's order gives these two pieces again."""
+        if len(self._follows) >= KNOWN_PAIRS:
+            self._follows.clear()
+        x, y = self.names[a], self.names[b]
+        known = self._follows[a << 32 | b] = self.merged(x + y) == [x, y]
         return known
 
     def path(self, text: str) -> list[int]:
         """Ids of the cheapest path for text with spaces already written as ``▁``.
 
-        Fewer ids cost less, so longer pieces are tried first. The pieces before a
-        position are the same on every path that reaches it, as they must agree with the
-        merges; a position without a way on is therefore left for good. A character that
-        no piece stands for is read as its bytes.
+        Every id costs 1. Positions are relaxed from left to right: each keeps the least cost
+        at which it can be reached, and the arc that led there. A character that no piece
+        stands for is read as its bytes.
         """
-        pieces, prefixes, follows, end = self.pieces, self.prefixes, self._follows, len(text)
-        steps, dead = [], set()  # (start, id or -1 for bytes, shorter pieces yet to try)
-        at, last, options = 0, -1, None
-        while at < end:
-            if options is None:
-                options, to = [], at + 1
-                if text[at] not in pieces:
-                    options.append((at + 1, -1))
-                while to <= end:
-                    part = text[at:to]
-                    piece = pieces.get(part)
-                    if piece is not None:
-                        options.append((to, piece))
-                    if part not in prefixes:
-                        break
-                    to += 1
-            while options:
-                to, piece = options.pop()
-                if to in dead:
-                    continue
-                if last >= 0 and piece >= 0:
-                    fits = follows.get((last, piece))
+        arcs, follows, end = self.arcs, self._follows, len(text)
+        costs: list[float] = [0] + [UNREACHED] * end
+        came, last = [0] * (end + 1), [-1] * (end + 1)
+        for at in range(end):
+            cost, before = costs[at] + 1, last[at]
+            if cost == UNREACHED:
+                continue
+            if text[at] not in self.pieces:
+                more = costs[at] + len(text[at].encode("utf-8", "surrogatepass"))
+                if more < costs[at + 1]:
+                    costs[at + 1], came[at + 1], last[at + 1] = more, at, -1
+            for to in range(at + 1, end + 1):
+                arc = arcs.get(text[at:to])
+                if arc is None:
+                    break
+                piece, longer = arc
+                if piece >= 0 and cost < costs[to]:
+                    fits = before < 0 or follows.get(before << 32 | piece)
                     if fits is None:
-                        fits = self.may_follow(last, piece)
-                    if not fits:
-                        continue
-                steps.append((at, piece, options))
-                at, last, options = to, piece, None
-                break
-            else:
-                dead.add(at)
-                at, _, options = steps.pop()
-                last = steps[-1][1] if steps else -1
-        out = []
-        for (start, piece, _), stop in zip(steps, [x[0] for x in steps[1:]] + [end]):
-            out += [piece] if piece >= 0 else [self.bytes[b] for b in text[start:stop].encode("utf-8", "surrogatepass")]
-        return out
+                        fits = self.may_follow(before, piece)
+                    if fits:
+                        costs[to], came[to], last[to] = cost, at, piece
+                if not longer:
+                    break
+        out: list[int] = []
+        while end:
+            start, piece = came[end], last[end]
+            out += [piece] if piece >= 0 else [self.bytes[b] for b in reversed(text[start:end].encode("utf-8", "surrogatepass"))]
+            end = start
+        return out[::-1]
 
     def encode_parts(self, parts: list[bytes]) -> list[list[int]]:
         return [self.path(p.decode("utf-8", "surrogatepass").replace(" ", SPACE)) for p in parts]
@@ -139,11 +138,12 @@ def normalised(text: str) -> str:
 
 @lru_cache(maxsize=1)
 def encoder(model: bytes):
-    """A function from text to ids. It encodes each word once, with the white space before it.
+    """Functions from text to ids and back. Each word is encoded once, with the white space before it.
 
     A Python worker keeps its words from task to task.
     """
-    cache = SpanCache(PieceTransducer(model).encode_parts)
+    transducer = PieceTransducer(model)
+    cache = SpanCache(transducer.encode_parts)
 
     def encode(text: str) -> np.ndarray:
         if not text:
@@ -153,24 +153,44 @@ def encoder(model: bytes):
         ends = ends if len(ends) and ends[-1] == len(data) else np.append(ends, len(data))
         return cache.ids(data, np.r_[0, ends[:-1]], ends)[0]
 
-    return encode
+    return encode, transducer.decode
 
 
-def encoded(docs: DataFrame, text_col: str = "text", model_path: str | None = None) -> DataFrame:
+def encoded(docs: DataFrame, text_col: str = "text", model_path: str | None = None, round_trip: bool = False) -> DataFrame:
     """The rows of ``docs`` with ``piece_ids`` (null for a null text, empty for an empty one).
 
-    The model file is read here and travels with the tasks.
+    With ``round_trip``, a column of that name tells whether the ids decode to the text
+    again; it is true for null texts. Earlier columns of these names are replaced. Tasks
+    return their rows in slices, so that their memory doesn't grow with a batch. The model
+    file is read here and travels with the tasks.
     """
     with open(model_path or default_model(), "rb") as f:
         model = f.read()
-
-    @F.pandas_udf("array<int>")
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        run = encoder(model)
-        for part in texts:
-            yield pd.Series([None if t is None else run(t) for t in part], dtype=object)
-
-    return docs.withColumn("piece_ids", encode(F.col(text_col)))
+    new = {"piece_ids": "array<int>"} | ({"round_trip": "boolean"} if round_trip else {})
+    kept = docs.drop(*new)
+    place = kept.columns.index(text_col)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        run, back = encoder(model)
+        for batch in batches:
+            start = 0
+            while start < batch.num_rows:
+                ids, same, size = [], [], 0
+                while start + len(ids) < batch.num_rows and size < SLICE_IDS:
+                    text = batch.column(place)[start + len(ids)].as_py()
+                    ids.append(None if text is None else run(text))
+                    size += 0 if text is None else len(ids[-1])
+                    if round_trip:
+                        same.append(text is None or back(ids[-1]) == normalised(text))
+                ends = np.cumsum([0, *(0 if i is None else len(i) for i in ids)])
+                flat = np.concatenate([np.zeros(0, np.int32), *(i for i in ids if i is not None)])
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int32()), mask=pa.array([i is None for i in ids]))
+                columns = [*batch.slice(start, len(ids)).columns, lists, *([pa.array(same)] if round_trip else [])]
+                yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, *new])
+                start += len(ids)
+
+    schema = T.StructType([*kept.schema.fields, *T.StructType.fromDDL(", ".join(f"{c} {t}" for c, t in new.items())).fields])
+    return kept.mapInArrow(encode, schema)
 
 
 def decoded(rows: DataFrame, ids_col: str = "piece_ids", out_col: str = "text", model_path: str | None = None) -> DataFrame:
@@ -180,7 +200,7 @@ def decoded(rows: DataFrame, ids_col: str = "piece_ids", out_col: str = "text",
 
     @F.pandas_udf("string")
     def decode(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        run = PieceTransducer(model).decode
+        run = encoder(model)[1]
         for part in ids:
             yield pd.Series([None if i is None else run(np.asarray(i, np.int64)) for i in part], dtype=object)
 

@@ -17,7 +17,7 @@ from fraudlens.llm.embedding_whitening import whitened_components
 from fraudlens.llm.host_trust import url_verdicts
 from fraudlens.llm.line_blocks import extracted
 from fraudlens.llm.near_dedup import near_duplicates
-from fraudlens.llm.piece_transducer import decoded, encoded
+from fraudlens.llm.piece_transducer import encoded
 from fraudlens.llm.repeated_spans import without_repeats
 from fraudlens.llm.source_mix import copies_to_take
 from fraudlens.llm.token_store import read_tokens, write_tokens
@@ -89,10 +89,8 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """SentencePiece ids of every document, and whether they decode to its text."""
-    pieces = encoded(_table(spark, data_dir, "documents").select("doc_id", "text"))
-    back = decoded(pieces, out_col="back")
-    same = F.col("back").eqNullSafe(F.replace("text", F.lit("▁"), F.lit(" ")))
-    return back.select("doc_id", "piece_ids", F.coalesce(F.size("piece_ids"), F.lit(0)).cast("long").alias("n_pieces"), same.alias("round_trip"))
+    pieces = encoded(_table(spark, data_dir, "documents").select("doc_id", "text"), round_trip=True)
+    return pieces.select("doc_id", "piece_ids", F.coalesce(F.size("piece_ids"), F.lit(0)).cast("long").alias("n_pieces"), "round_trip")
 
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
