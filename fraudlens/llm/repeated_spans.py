@@ -258,7 +258,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def divided(piece: pd.Series) -> pd.Series:
         return pd.Series(parts(list(piece), length) if len(piece) else [], dtype=object)
 
-    pieces = texts.dropDuplicates(["doc"]).join(wanted, "doc").select(F.explode("stretches").alias("s"), F.encode("text", "utf-8").alias("data"))
+    pieces = texts.join(wanted, "doc").select(F.explode("stretches").alias("s"), F.encode("text", "utf-8").alias("data"))
     pieces = pieces.select("s.key", "s.digest", F.substring("data", F.col("s.start") + 1, F.col("s.starts") + length - 1).alias("piece"))
     shorts = stored(pieces.select("key", "digest", F.inline(divided("piece")).alias("at", "token", "short")), "parts")
     runs = stored(_repeated_in(shorts.select("token", "short"), SLACK + TOKEN_BYTES), "runs")
