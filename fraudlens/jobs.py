@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.config import DISPOSITION_STATUSES
-from fraudlens.operators import detectors, evaluation, fraud_model, inject, quality, reports, scoring, triage, weights
-from fraudlens.plans import adhoc, batch, incremental
+from fraudlens.operators import (
+    cases, detectors, evaluation, fraud_model, inject, merchants, quality, reports, rollups, scoring, triage, weights,
+)
+from fraudlens.plans import adhoc, batch, incremental, repair
 from fraudlens.plans.workspace import ensure_checkpoint_dir, run_folder, stored
 from fraudlens.sources import readers, sinks, staging
 
@@ -85,7 +87,7 @@ def stage_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     Transactions that fail validation are written, with the reason, to a quarantine
     table in a new run folder; the log names it.
     """
-    st = staging.stage_payments(_raw(spark, data_dir))
+    st = staging.stage_payments(_raw(spark, data_dir), materialize=True)
     path = run_folder(spark, "quarantine")
     st.quarantine.write.parquet(path)
     log.info("quarantined transactions are in %s", path)
@@ -266,16 +268,18 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failures of every declared data-quality rule over inputs and results."""
+    """Failures of every declared data-quality rule over inputs and results; failing rules are logged as warnings."""
     t = _shared_tables(spark, data_dir)
-    return quality.quality_report({
+    report = stored(quality.quality_report({
         "payments": _raw(spark, data_dir),
         "cardholders": t.cardholders,
         "dispositions": _decisions(spark, data_dir),
         "risk_scores": t.scores,
         "user_risk_profiles": t.profiles,
         "model_evaluation": t.evaluation,
-    })
+    }), "quality_report")
+    quality.warn_failures(report)
+    return report
 
 
 def result_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -484,10 +488,18 @@ def export_dispositions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def disposition_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each transaction's current status, from decisions stored as one upsert per calendar day."""
+    """Each transaction's current status, kept in a stored table into which decisions are merged.
+
+    The days' batches are merged a quarter at a time, as for a backlog, and the last quarter
+    is merged once more, which changes nothing.
+    """
     path = run_folder(spark, "status")
-    triage.record_decisions(_decisions(spark, data_dir), path)
-    return triage.recorded_status(spark, path)
+    made = _decisions(spark, data_dir).withColumn("quarter", F.date_trunc("quarter", "decided_at"))
+    quarters = [r[0] for r in made.select("quarter").distinct().orderBy("quarter").collect()]
+    for quarter in [*quarters, *quarters[-1:]]:
+        triage.merge_decisions(spark, made.where(F.col("quarter") == F.lit(quarter)), path)
+    status = triage.recorded_status(spark, path)
+    return triage.latest_status(made) if status is None else status
 
 
 # --- incremental --------------------------------------------------------------
@@ -590,3 +602,56 @@ def fraud_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud probability of the last quarter's payments, by a model trained on earlier labels."""
     detected = stored(detectors.detect_all(_staged(spark, data_dir)), "detected")
     return fraud_model.fraud_model_holdout(detected, HOLDOUT_TIME, run_folder(spark, "fraud_model"))
+
+
+# --- cases, merchants and cards ---------------------------------------------------
+
+def late_payment_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late payments brought into the stored detector and score tables; the alerts that this changes.
+
+    The tables first hold the payments that nightly runs took in on time.
+    """
+    raw = _raw(spark, data_dir)
+    staged = stored(staging.stage_payments(raw).staged, "staged")
+    late_ids = stored(incremental.late_arrivals(raw).select("transaction_id"), "late_ids")
+    store = run_folder(spark, "results_by_date")
+    repair.store_results(staged.join(late_ids, "transaction_id", "left_anti"), store)
+    return repair.repair_late_payments(spark, store, staged.join(late_ids, "transaction_id", "left_semi"))
+
+
+def merchant_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of merchant names so alike that they may be one merchant."""
+    return merchants.merchant_aliases(_staged(spark, data_dir, ["merchant_name"]))
+
+
+def merchant_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a merchant had far more or fewer payments than on earlier equal weekdays."""
+    return merchants.merchant_volume_anomalies(_staged(spark, data_dir, ["merchant_name", "transaction_timestamp"]))
+
+
+def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards with frauds, grouped by frauds at the same places and times."""
+    return cases.fraud_rings(_staged(spark, data_dir, ["user_id", "transaction_timestamp", "merchant_name", "city", "is_fraud"]))
+
+
+def probe_then_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards tried out with several tiny payments, and the large payments that followed."""
+    return cases.probe_then_spend(stored(_staged(spark, data_dir, ["user_id", "transaction_timestamp"]), "staged"))
+
+
+def decision_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each analyst decision with the card's alerts and confirmed frauds up to that moment."""
+    t = _shared_tables(spark, data_dir)
+    return cases.decision_context(_decisions(spark, data_dir), t.detected, stored(t.alerts, "alerts"))
+
+
+def joint_threshold_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every combination of the three detectors' thresholds, measured together."""
+    return evaluation.joint_threshold_search(detectors.detect_all(_staged(spark, data_dir)))
+
+
+def distinct_cards_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active cards per month, country and category and in total, from stored daily summaries."""
+    path = run_folder(spark, "daily_cards")
+    rollups.store_daily_cards(_staged(spark, data_dir, ["user_id", "transaction_timestamp", "country", "merchant_category"]), path)
+    return rollups.distinct_cards_rollup(spark, path)

@@ -77,14 +77,17 @@ def detector_columns(history: DataFrame, config: RiskConfig = DEFAULT_CONFIG) ->
     )
 
 
-def detect_all(staged: DataFrame, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Every detector column for every staged payment, in one pass."""
-    return detector_columns(card_history(staged, config), config)
+def detect_all(staged: DataFrame, config: RiskConfig = DEFAULT_CONFIG, frames: tuple[str, ...] = ("recent", "baseline")) -> DataFrame:
+    """Every detector column for every staged payment, in one pass.
+
+    With fewer ``frames``, the columns that need the others are unknown.
+    """
+    return detector_columns(card_history(staged, config, frames=frames), config)
 
 
 def previous_payment(staged: DataFrame, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each payment with the same card's previous payment (by time, then id)."""
-    return card_history(staged, config).select(
+    return card_history(staged, config, frames=()).select(
         "transaction_id", "user_id", "transaction_timestamp", "prev_transaction_id",
         "prev_timestamp", "prev_city", "prev_latitude", "prev_longitude",
     )
@@ -92,38 +95,38 @@ def previous_payment(staged: DataFrame, config: RiskConfig = DEFAULT_CONFIG) ->
 
 def time_since_previous(staged: DataFrame, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """Hours since the card's previous payment, exact to the microsecond."""
-    return detect_all(staged, config).select("transaction_id", "user_id", "transaction_timestamp", "time_gap_hours")
+    return detect_all(staged, config, ()).select("transaction_id", "user_id", "transaction_timestamp", "time_gap_hours")
 
 
 def haversine_distance(staged: DataFrame, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """Great-circle miles between a payment and the card's previous payment."""
-    return detect_all(staged, config).select(
+    return detect_all(staged, config, ()).select(
         "transaction_id", "user_id", "latitude", "longitude", "prev_latitude", "prev_longitude", "distance_miles",
     )
 
 
 def impossible_travel(staged: DataFrame, config: RiskConfig = DEFAULT_CONFIG, detected: DataFrame | None = None) -> DataFrame:
     """Travel detector table: previous payment, gap, distance, speed and flag."""
-    d = detected if detected is not None else detect_all(staged, config)
+    d = detected if detected is not None else detect_all(staged, config, ())
     return d.select(*schemas.TRAVEL_COLUMNS)
 
 
 def trailing_activity(staged: DataFrame, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """Count, sum and mean amount of the card's payments in the trailing window."""
-    return detect_all(staged, config).select(
+    return detect_all(staged, config, ("recent",)).select(
         "transaction_id", "user_id", "transaction_timestamp", "txn_count_60s", "amount_sum_60s", "amount_avg_60s",
     )
 
 
 def velocity_spikes(staged: DataFrame, config: RiskConfig = DEFAULT_CONFIG, detected: DataFrame | None = None) -> DataFrame:
     """Velocity detector table: trailing-window measures and flag."""
-    d = detected if detected is not None else detect_all(staged, config)
+    d = detected if detected is not None else detect_all(staged, config, ("recent",))
     return d.select(*schemas.VELOCITY_COLUMNS)
 
 
 def rolling_baseline(staged: DataFrame, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """Spend baseline before each payment: count, mean and population deviation, unrounded."""
-    return detect_all(staged, config).select(
+    return detect_all(staged, config, ("baseline",)).select(
         "transaction_id", "user_id", "transaction_timestamp", "txn_count_30d",
         F.col("_avg_30d").alias("rolling_avg_30d"), F.col("_std_30d").alias("rolling_std_30d"),
     )
@@ -131,5 +134,5 @@ def rolling_baseline(staged: DataFrame, config: RiskConfig = DEFAULT_CONFIG) ->
 
 def behavioral_drift(staged: DataFrame, config: RiskConfig = DEFAULT_CONFIG, detected: DataFrame | None = None) -> DataFrame:
     """Drift detector table: stored (rounded) baseline, z-score and flag."""
-    d = detected if detected is not None else detect_all(staged, config)
+    d = detected if detected is not None else detect_all(staged, config, ("baseline",))
     return d.select(*schemas.DRIFT_COLUMNS)

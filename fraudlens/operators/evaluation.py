@@ -223,6 +223,42 @@ def threshold_calibration(travel: DataFrame, velocity: DataFrame, drift: DataFra
     return stacked.select(*schemas.CALIBRATION_COLUMNS).orderBy("archetype", "threshold_value")
 
 
+def joint_threshold_search(detected: DataFrame, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Precision, recall and F1 of all three detectors together, at every combination of their thresholds.
+
+    One pass counts payments by how many thresholds of each grid they pass. A payment stays
+    undetected at all combinations above these, so the counts are sent to those, and what
+    is left of all frauds and non-frauds was detected. ``unbeaten`` marks combinations that no
+    other one betters in frauds found and false alarms.
+    """
+    names = ("speed_threshold", "count_threshold", "z_threshold")
+    grids = [_grid(config, a) for a in SWEEPS]
+    bins = [_bin_struct(a, grid)["bin"].alias(name) for a, grid, name in zip(SWEEPS, grids, names)]
+    passed = detected.select(*bins, F.col("is_fraud").alias("truth")).groupBy(*names).agg(
+        F.count_if("truth").alias("frauds"), F.count_if(~F.col("truth")).alias("others")
+    )
+    onwards = passed
+    for grid, name in zip(grids, names):
+        onwards = onwards.where(F.col(name) < len(grid)).withColumn(name, F.explode(F.sequence(F.col(name), F.lit(len(grid) - 1))))
+    # One empty count for every combination, unless there are no payments.
+    every = passed.limit(1)
+    for grid, name in zip(grids, names):
+        every = every.withColumn(name, F.explode(F.array(*[F.lit(k) for k in range(len(grid))])))
+    every = every.withColumn("frauds", F.lit(0).cast("bigint")).withColumn("others", F.lit(0).cast("bigint"))
+    missed = onwards.unionByName(every).groupBy(*names).agg(F.sum("frauds").alias("fn"), F.sum("others").alias("tn"))
+    frauds, others = passed.agg(F.sum("frauds")).scalar(), passed.agg(F.sum("others")).scalar()
+    cells = missed.select(
+        *[F.get(F.array(*[F.lit(t) for t in grid]), F.col(name)).alias(name) for grid, name in zip(grids, names)],
+        (frauds - F.col("fn")).alias("tp"), (others - F.col("tn")).alias("fp"), "fn",
+    )
+    prec, rec, f1 = _metrics(F.col("tp"), F.col("fp"), F.col("fn"))
+    order = Window.orderBy("fp")  # one row per combination
+    fewer = F.max("tp").over(order.rangeBetween(Window.unboundedPreceding, -1))
+    equal = F.max("tp").over(order.rangeBetween(0, 0))
+    unbeaten = (F.col("tp") > F.coalesce(fewer, F.lit(-1))) & (F.col("tp") == equal)
+    return cells.select(*names, "tp", "fp", "fn", prec.alias("precision_score"), rec.alias("recall_score"), f1.alias("f1_score"), unbeaten.alias("unbeaten"))
+
+
 def monthly_calibration(detected: DataFrame, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """The threshold calibration per calendar month of the payments.
 

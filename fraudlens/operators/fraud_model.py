@@ -24,8 +24,9 @@ def fraud_model_holdout(detected: DataFrame, split: str, model_dir: str, trees:
     """Fraud probability of every payment from ``split`` on, by a forest trained on all labelled ones before.
 
     ``detected`` is the stored output of ``detectors.detect_all``. The model is saved to
-    ``model_dir``; the log gets each signal's importance and the precision, recall and F1
-    that a probability above one half has on the later labelled payments. If the
+    ``model_dir/model``, and beside it, as the table ``figures`` (figure, value), each signal's
+    importance and the precision, recall and F1 that a probability above one half has on the
+    later labelled payments. If the
     past holds only one class, or no labels, every probability is the past share of fraud.
     """
     signal = lambda c: F.nanvl(F.coalesce(F.col(c).cast("double"), F.lit(-1.0)), F.lit(-1.0)).alias(c)
@@ -42,14 +43,15 @@ def fraud_model_holdout(detected: DataFrame, split: str, model_dir: str, trees:
         return later.select(*keys, share.alias("fraud_probability"))
     forest = RandomForestClassifier(labelCol="label", numTrees=trees, maxDepth=depth, minInstancesPerNode=5, seed=7)
     model = forest.fit(past.select("features", F.col("is_fraud").cast("double").alias("label")))
-    model.save(model_dir)
-    log.info("fraud model in %s; importance: %s", model_dir, dict(zip(SIGNALS, model.featureImportances.toArray().round(4).tolist())))
+    model.save(f"{model_dir}/model")
 
     scored = model.transform(later).select(*keys, vector_to_array("probability")[1].alias("fraud_probability"))
     called = F.col("fraud_probability") > 0.5
     hits, calls, frauds = scored.where("is_fraud is not null").agg(
         F.count_if(called & F.col("is_fraud")), F.count_if(called), F.count_if("is_fraud")
     ).first()
-    log.info("later payments: precision %.4f, recall %.4f, F1 %.4f",
-             hits / max(calls, 1), hits / max(frauds, 1), 2 * hits / max(calls + frauds, 1))
+    figures = {"precision": hits / max(calls, 1), "recall": hits / max(frauds, 1), "f1": 2 * hits / max(calls + frauds, 1)}
+    figures |= {f"importance of {c}": v for c, v in zip(SIGNALS, model.featureImportances.toArray().tolist())}
+    detected.sparkSession.createDataFrame(list(figures.items()), "figure string, value double").coalesce(1).write.parquet(f"{model_dir}/figures")
+    log.info("fraud model and its figures are in %s", model_dir)
     return scored

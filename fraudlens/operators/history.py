@@ -102,10 +102,10 @@ def _frames(w_order: Window, w_time: Window, cfg: RiskConfig, lagged: F.Column)
 
 
 def _finish(framed: DataFrame, columns: list[str], prev: dict[str, F.Column],
-            middle: dict[str, F.Column]) -> DataFrame:
+            middle: dict[str, F.Column], frames: tuple[str, ...]) -> DataFrame:
     """Output columns from the running totals, the previous row and the middle buckets."""
     z = _zero_if_null
-    return framed.select(
+    finished = framed.select(
         *columns,
         "_us",
         prev["transaction_id"].alias("prev_transaction_id"),
@@ -122,9 +122,11 @@ def _finish(framed: DataFrame, columns: list[str], prev: dict[str, F.Column],
         (z(F.col("_x_le_t")) - z(F.col("_x_lt_ts"))).alias("recent_nonfinite"),
         (z(F.col("_x_le_tg")) - z(F.col("_x_lt_tl")) + middle["x"]).alias("baseline_nonfinite"),
     )
+    unknown = [f for f in finished.schema.fields if f.name.startswith(("recent_", "baseline_")) and f.name.split("_")[0] not in frames]
+    return finished.withColumns({f.name: F.lit(None).cast(f.dataType) for f in unknown})
 
 
-def _per_bucket(base: DataFrame, columns: list[str], key: str, cfg: RiskConfig) -> DataFrame:
+def _per_bucket(base: DataFrame, columns: list[str], key: str, cfg: RiskConfig, frames: tuple[str, ...]) -> DataFrame:
     """Frames over partitions of one card's payments in three buckets."""
     FB = cfg.baseline_buckets
     payload = [c for c in base.columns if c not in ("_b", key, "_us", "_v", "_x")]
@@ -151,12 +153,9 @@ def _per_bucket(base: DataFrame, columns: list[str], key: str, cfg: RiskConfig)
         F.last("_last").over(wb.rowsBetween(Window.unboundedPreceding, -1)).alias("_prev_bucket_last"),
     )
 
-    # Each payment as its own row and as context for the near and far buckets.
-    roles = F.array(
-        F.struct(F.lit(OWN).alias("role"), F.col("_b").alias("pb")),
-        F.struct(F.lit(NEAR).alias("role"), (F.col("_b") + 1).alias("pb")),
-        F.struct(F.lit(FAR).alias("role"), (F.col("_b") + FB).alias("pb")),
-    )
+    # Each payment as its own row and as context for the near and far buckets, as far as the frames reach.
+    shifts = {OWN: 0} | ({NEAR: 1} if frames else {}) | ({FAR: FB} if "baseline" in frames else {})
+    roles = F.array(*[F.struct(F.lit(role).alias("role"), (F.col("_b") + shift).alias("pb")) for role, shift in shifts.items()])
     halo = base.select(key, "_us", "_v", "_x", *payload, F.explode(roles).alias("_r")).select(
         key,
         "_us",
@@ -183,11 +182,11 @@ def _per_bucket(base: DataFrame, columns: list[str], key: str, cfg: RiskConfig)
         "q": _zero_if_null(F.col("_m_q"), SQUARE_DEC),
         "x": _zero_if_null(F.col("_m_nx")),
     }
-    return _finish(own, columns, prev, middle)
+    return _finish(own, columns, prev, middle, frames)
 
 
 def card_history(payments: DataFrame, config: RiskConfig = DEFAULT_CONFIG,
-                 key: str = "user_id") -> DataFrame:
+                 key: str = "user_id", frames: tuple[str, ...] = ("recent", "baseline")) -> DataFrame:
     """Attach previous-payment fields and recent/baseline frame totals.
 
     Input: staged payments (non-null ``transaction_id``, ``user_id``,
@@ -197,6 +196,7 @@ def card_history(payments: DataFrame, config: RiskConfig = DEFAULT_CONFIG,
     ``_prev_us``, ``recent_count``, ``recent_sum``, ``baseline_count``,
     ``baseline_sum`` and ``baseline_sumsq`` (decimals, of amounts in ``UNIT``s), and ``recent_nonfinite``
     and ``baseline_nonfinite``, the number of NaN or infinite amounts in each
-    frame (left out of the sums).
+    frame (left out of the sums). Name only the ``frames`` that are needed: the columns of
+    others are null, and payments aren't copied for them.
     """
-    return _per_bucket(_with_time(payments, config), payments.columns, key, config)
+    return _per_bucket(_with_time(payments, config), payments.columns, key, config, frames)

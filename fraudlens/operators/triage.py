@@ -7,11 +7,13 @@ latest valid decision of a transaction, by ``decision_seq``, is its status.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.config import ARCHETYPES, DISPOSITION_STATUSES
 from fraudlens.functions.numeric import round_half_away
+from fraudlens.plans.workspace import stored
 
 QUEUE_COLUMNS = [
     "transaction_id", "user_id", "transaction_timestamp", "amount", "merchant_name",
@@ -146,23 +148,29 @@ def triage_worklist(queue: DataFrame, decisions: DataFrame) -> DataFrame:
     )
 
 
-def record_decisions(decisions: DataFrame, path: str) -> None:
-    """Add decisions to a stored status log: each day's batch as an upsert of its own.
+def merge_decisions(spark: SparkSession, batch: DataFrame, path: str, buckets: int = 16) -> None:
+    """Upsert a batch of decisions into the stored status table at ``path``.
 
-    The log has a folder per calendar day with the last valid decision of every
-    transaction on that day, so that a new batch rewrites nothing. ``recorded_status``
-    reads the status; a batch recorded twice, or in any order, doesn't change it.
+    The table is keyed by transaction_id and partitioned by a hash of it; only partitions
+    that the batch touches are read and rewritten. A batch merged again changes nothing.
     """
-    day = F.to_date("decided_at")
-    fields = ["decision_seq", "disposition", "decided_at", "analyst_id"]
-    last = valid_decisions(decisions).groupBy(day.alias("decided_on"), "transaction_id").agg(F.max(F.struct(*fields)).alias("d"))
-    rows = last.select("decided_on", "transaction_id", "d.*")
-    rows.repartition("decided_on").write.mode("append").partitionBy("decided_on").parquet(path)
-
-
-def recorded_status(spark: SparkSession, path: str) -> DataFrame:
-    """Each transaction's current status in a log of ``record_decisions``."""
-    return latest_status(spark.read.schema(STATUS).parquet(path))
+    bucket = lambda rows: rows.withColumn("bucket", F.pmod(F.xxhash64("transaction_id"), F.lit(buckets)).cast("int"))
+    fresh = stored(bucket(latest_status(batch)), "status_batch")
+    touched = [r[0] for r in fresh.select("bucket").distinct().collect()]  # no more than buckets
+    if touched:
+        current = recorded_status(spark, path, touched)
+        # Written aside first: the partitions to be replaced are read here.
+        merged = stored(bucket(merge_status(current, fresh)), "status_merged")
+        merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+
+
+def recorded_status(spark: SparkSession, path: str, buckets: list[int] | None = None) -> DataFrame | None:
+    """The stored status table, or some partitions of it; None before the first batch."""
+    try:
+        rows = spark.read.schema(f"{STATUS}, bucket int").parquet(path)
+    except AnalysisException:
+        return None
+    return (rows if buckets is None else rows.where(F.col("bucket").isin(buckets))).drop("bucket")
 
 
 def merge_status(stored: DataFrame | None, batch: DataFrame) -> DataFrame:

@@ -193,11 +193,11 @@ def test_status_merge_is_order_free_and_replay_safe(spark):
     assert {r["transaction_id"]: r["decision_seq"] for r in forward.collect()} == {"t1": 2, "t2": 3}
 
 
-def test_daily_decisions_can_be_recorded_again(spark, scratch):
+def test_batches_of_decisions_can_be_merged_again(spark, scratch):
     rows = [(1, "t1", "NEW", 0), (2, "t1", " escalated", 1), (3, "t2", "NEW", 1), (4, "t2", "x", 2)]
     path = os.path.join(scratch, f"status-{uuid.uuid4().hex[:8]}")
     for part in (rows[2:], rows[:2], rows[2:]):
-        triage.record_decisions(decisions(spark, part), path)
+        triage.merge_decisions(spark, decisions(spark, part), path, buckets=3)
     found = triage.recorded_status(spark, path).collect()
     assert {r["transaction_id"]: (r["decision_seq"], r["disposition"]) for r in found} == {"t1": (2, "ESCALATED"), "t2": (3, "NEW")}
 
