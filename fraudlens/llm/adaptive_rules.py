@@ -133,5 +133,5 @@ def judged(
     return (
         rows.join(own, F.col("_lang").eqNullSafe(F.col("l1")) & F.col("_source").eqNullSafe(F.col("s1")), "left")
         .join(lang, F.col("_lang").eqNullSafe(F.col("l2")), "left")
-        .select(*(c.split(".")[-1] for c in keep), *(count(c).alias(c) for c in COUNTS), failed.alias("base_failed"), (~failed & fits).alias("kept"))
+        .select(*(c.split(".")[-1] for c in keep), *(count(c).alias(c) for c in COUNTS[:5]), failed.alias("base_failed"), (~failed & fits).alias("kept"), *(count(c).alias(c) for c in COUNTS[5:]))
     )

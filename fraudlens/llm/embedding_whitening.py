@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from fraudlens.llm.storage import stored
 
 ROUNDS = 12
+#: Eigenvalues nearer than this share of the largest are always solved together: dividing by so small a gap would lose the precision gained.
+CLUSTER = 1e-8
 
 
 def corrected(matrix: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, float]:
@@ -31,6 +33,7 @@ def corrected(matrix: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, floa
     turned = vectors.T @ matrix @ vectors
     values = np.diag(turned) / (1 - np.diag(overlap))
     unsure = 2 * (np.abs(turned - np.diag(values)).sum(1).max() + np.abs(matrix).sum(1).max() * np.abs(overlap).sum(1).max())
+    unsure = max(unsure, CLUSTER * np.abs(values).max())
     apart = values[None, :] - values[:, None]
     near = np.abs(apart) <= unsure
     step = np.where(near, overlap / 2, (turned + values[None, :] * overlap) / np.where(near, 1, apart))

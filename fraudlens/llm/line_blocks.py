@@ -9,6 +9,7 @@ steeply where the main text begins, the surge, and fall to nothing where it ends
 from __future__ import annotations
 
 import re
+from collections.abc import Container
 from html import unescape
 
 import numpy as np
@@ -40,22 +41,30 @@ MARKS = frozenset(
     "pagination popup promo promoted promotion related reply replies respond search share sharing sidebar signup social sponsor "
     "sponsored subscribe toolbar widget widgets".split()
 )
+#: Words of classes that tell how a page is laid out or what state it is in, not what a part is.
+STATES = frozenset("closed disabled enabled has hidden is layout no off on open page single site template with without wrap wrapper".split())
 WHOLE = frozenset(["html", "body", "article", "main"])
 
 
 def _marked(rest: str) -> bool:
-    return any(w in MARKS for value in NAMED.findall(rest) for w in re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", value).lower()))
+    for name in " ".join(NAMED.findall(rest)).replace('"', " ").replace("'", " ").split():
+        words = set(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", name).lower()))
+        if words & MARKS and not words & STATES:
+            return True
+    return False
 
 
-def text_lines(html: str) -> list[tuple[str, int, int]]:
+def text_lines(html: str, spared: Container[int] = (), parts_dropped: dict[int, int] | None = None) -> list[tuple[str, int, int]]:
     """(text, characters outside links, level) of the page's lines.
 
-    The level is 2 in an article, 1 in a main element and 0 elsewhere.
+    The level is 2 in an article, 1 in a main element and 0 elsewhere. ``parts_dropped`` is
+    filled with where each dropped part begins and how much it holds; parts that begin at a
+    ``spared`` place are kept.
     """
     lines: list[tuple[str, int, int]] = []
     parts: list[str] = []
     plain = at = links = articles = mains = 0
-    dropped, depth = "", 0
+    dropped, depth, begun = "", 0, 0
 
     def flush() -> None:
         nonlocal plain
@@ -69,6 +78,8 @@ def text_lines(html: str) -> list[tuple[str, int, int]]:
         if not dropped and tag.start() > at:
             parts.append(html[at : tag.start()])
             plain += 0 if links else tag.start() - at
+        elif dropped and parts_dropped is not None:
+            parts_dropped[begun] = parts_dropped.get(begun, 0) + len(html[at : tag.start()].strip())
         at = tag.end()
         name = (tag["name"] or "").lower()
         if not name:
@@ -91,9 +102,9 @@ def text_lines(html: str) -> list[tuple[str, int, int]]:
         step = -1 if closing else 1
         if not closing and name not in VOID:
             header = name == "header" and not articles
-            if header or name in DROPPED or name not in ("html", "body", "main") and _marked(tag["rest"]):
+            if tag.start() not in spared and (header or name in DROPPED or name not in ("html", "body", "main") and _marked(tag["rest"])):
                 flush()
-                dropped, depth = name, 1
+                dropped, depth, begun = name, 1, tag.start()
                 continue
         articles = max(0, articles + step * (name == "article"))
         mains = max(0, mains + step * (name == "main"))
@@ -111,13 +122,23 @@ def main_text(html: str | None) -> str:
     an article or main element links count as text, and lines weigh three times and twice
     as much. A stretch of lines ends in a dive, where a whole window weighs nothing. It is
     kept whole if it has a surge, a window as heavy as running text, however long the
-    others are. A page without any surge keeps all its stretches.
+    others are. A page without any surge keeps all its stretches. If the parts dropped from a
+    page leave neither a surge nor an article, the largest of them held the text, such as a
+    form around the whole page, and is read after all.
     """
-    lines = text_lines(html or "")
+    html = html or ""
+    spared: set[int] = set()
+    while True:
+        parts: dict[int, int] = {}
+        lines = text_lines(html, spared, parts)
+        weight = np.array([(1 + level) * len(text) if level else plain * (2 * plain > len(text)) for text, plain, level in lines] or [0])
+        window = np.convolve(weight, np.ones(WINDOW, int))[: len(weight) + WINDOW - 1]
+        largest = max(parts, key=parts.get, default=None)
+        if window.max() >= SURGE or any(level for *_, level in lines) or largest is None or parts[largest] < SURGE:
+            break
+        spared.add(largest)
     if not lines:
         return ""
-    weight = np.array([(1 + level) * len(text) if level else plain * (2 * plain > len(text)) for text, plain, level in lines])
-    window = np.convolve(weight, np.ones(WINDOW, int))[: len(weight) + WINDOW - 1]
     edge = np.flatnonzero(np.diff(np.r_[0, window > 0, 0].astype(int)))
     stretches = [(a, b - WINDOW + 1) for a, b in zip(edge[::2], edge[1::2])]
     surges = [(a, b) for a, b in stretches if window[a : b + WINDOW - 1].max() >= SURGE]
@@ -125,7 +146,7 @@ def main_text(html: str | None) -> str:
 
 
 def extracted(pages: DataFrame, html_col: str = "html", out_col: str = "text") -> DataFrame:
-    """The rows of ``pages`` with their main text."""
+    """The rows of ``pages`` with their main text. An earlier column ``out_col`` is replaced."""
 
     @F.pandas_udf("string")
     def extract(html: pd.Series) -> pd.Series:

@@ -94,7 +94,7 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def signatures(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """(id, n_shingles, set_key, bands, sketch) of each (id, text); no words: null keys."""
+    """(id, text_hash, n_shingles, set_key, bands, sketch) of each (id, text_hash, text); no words: null keys."""
     shape = band_shape(percent)
 
     @F.pandas_udf("n_shingles long, set_key binary, bands array<long>, sketch binary")
@@ -106,7 +106,7 @@ def signatures(texts: DataFrame, words: int, percent: int) -> DataFrame:
             rows.append((len(s), xxhash.xxh3_128_digest(s.tobytes()), band_keys(samples, *shape), odd_sketch(samples)) if len(s) else (0, None, None, None))
         return pd.DataFrame(rows, columns=["n_shingles", "set_key", "bands", "sketch"])
 
-    return texts.withColumn("s", signature("text")).select("id", "s.*")
+    return texts.withColumn("s", signature("text")).select("id", "text_hash", "s.*")
 
 
 def _likely_pairs(members: DataFrame, least: float, nearest: bool) -> DataFrame:
@@ -160,7 +160,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         return pd.Series(found, dtype=bool)
 
     one, two = (sets.select(F.col("id").alias(c), F.col("shingles").alias(f"{c}_set")) for c in "ab")
-    return pairs.join(one, "a").join(two, "b").where(linked("a_set", "b_set")).select("a", "b")
+    return pairs.join(one, "a").join(two, "b").where(linked("a_set", "b_set")).select("a", "b").distinct()
 
 
 def near_duplicates(
@@ -171,27 +171,27 @@ def near_duplicates(
     percent: int = 85,
     block_rows: int = 512,
 ) -> DataFrame:
-    """(id, n_shingles, component_id, kept) of every row of ``docs``, whatever its other columns.
+    """(id, n_shingles, component_id, kept, text_hash) of every row of ``docs``, whatever its other columns.
 
     Two documents are linked if their shingle sets meet in ``percent`` percent of
     their union or more; a component is named after its smallest id, whose row is
     kept. A text shorter than a shingle is one shingle. Null texts and texts without
     words have no shingles and are linked with nothing. A row with a null id is kept
-    and has no component. Rows that share an id are judged each by its own text.
+    and has no component. Rows that share an id are judged each by its own text;
+    ``text_hash``, from ``xxhash64``, tells them apart.
 
     The bands miss a pair at the threshold itself with a chance of about 1 in 100,000;
     more similar pairs, far less. Work is bounded for any group of copies: equal sets
     are one class from the start; a first pass links each class to its most similar
     neighbour only, and a second compares the sketches of what is still apart.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
     signed = stored(signatures(texts, shingle_words, percent), "signatures")
-    classes = stored(
-        signed.where("set_key is not null and id is not null").groupBy("set_key").agg(
-            F.min("id").alias("id"), *(F.first(c).alias(c) for c in ("n_shingles", "bands", "sketch"))
-        ),
-        "classes",
+    # Classes are the nodes of the graph. They have ids of their own, as documents may share one.
+    classes = signed.where("set_key is not null and id is not null").groupBy("set_key").agg(
+        F.min(F.struct("id", "text_hash")).alias("doc"), *(F.first(c).alias(c) for c in ("n_shingles", "bands", "sketch"))
     )
+    classes = stored(classes.withColumn("id", F.monotonically_increasing_id()), "classes")
     banded = classes.select("id", F.explode("bands").alias("bucket")).distinct()
     blocks = stored(bucket_blocks(banded, block_rows), "bands")
     shared = stored(blocks.select("id").distinct(), "candidates")
@@ -201,7 +201,9 @@ def near_duplicates(
     def shingles(text: pd.Series) -> pd.Series:
         return pd.Series([shingle_set(t, shingle_words).tobytes() for t in text], dtype=object)
 
-    sets = stored(texts.join(shared, "id").select("id", shingles("text").alias("shingles")), "sets")
+    wanted = classes.join(shared, "id").select(F.col("id").alias("class"), "doc.*")
+    sets = texts.join(wanted, ["id", "text_hash"]).select(F.col("class").alias("id"), shingles("text").alias("shingles"))
+    sets = stored(sets, "sets")
 
     members = blocks.join(sketches, "id")
     first = stored(_linked(_likely_pairs(members.withColumn("component_id", F.col("id")), percent / 100, True), sets, percent), "links")
@@ -211,10 +213,15 @@ def near_duplicates(
     rest = _linked(_likely_pairs(joined.join(apart.select("bucket"), "bucket"), percent / 100, False), sets, percent)
     linked = components(first.unionByName(rest))
 
-    named = classes.select("set_key", "id").join(linked, "id", "left").select("set_key", F.coalesce("component_id", "id").alias("c"))
+    # A component is named after the smallest id of its documents.
+    named = classes.select("set_key", "id", "doc.id").toDF("set_key", "class", "smallest").join(linked.withColumnRenamed("id", "class"), "class", "left")
+    named = stored(named.select("set_key", "smallest", F.coalesce("component_id", "class").alias("component")), "named_classes")
+    names = named.groupBy("component").agg(F.min("smallest").alias("c"))
+    named = named.join(names, "component").select("set_key", "c")
     return signed.join(named, "set_key", "left").select(
         "id",
         "n_shingles",
         F.when(F.col("id").isNotNull(), F.coalesce("c", "id")).alias("component_id"),
         (F.col("id").isNull() | (F.col("id") == F.coalesce("c", "id"))).alias("kept"),
+        "text_hash",
     )

@@ -35,6 +35,8 @@ _KINDS = np.full(256, 1, np.int64)
 for _n, _chars in enumerate([b" \t\r\v\f", b"\n", b"0123456789", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz", b".", b",;:", b"!", b"?", b"'\"()-", b"|", b"#*$%&", b"<>=/\\{}[]_~^`@+"], 2):
     _KINDS[list(_chars)] = _n
 _BUCKET = (mix(np.arange(16**3, dtype=np.uint64)) % np.uint64(FEATURES)).astype(np.int64)
+#: Ends of sentences outside of ASCII: Devanagari, Chinese and Japanese, Arabic and Urdu, Armenian, Ethiopic, Burmese and Khmer.
+SENTENCE_ENDS = "।॥。！？؟۔։።။។"
 
 
 def measures(text: str | None) -> np.ndarray | None:
@@ -52,7 +54,7 @@ def measures(text: str | None) -> np.ndarray | None:
         count(b"!?") / n,
         (words[1:] == words[:-1]).sum() / n,
         repeated_words(words, 3) / n,
-        n / max(1, count(b".!?")),
+        n / max(1, count(b".!?") + sum(map(text.count, SENTENCE_ENDS))),
     ])
 
 

@@ -109,7 +109,7 @@ def test_pieces_equal_the_library(spark):
     texts = [t for t in ODD if t is not None] + ["".join(rng.choice("  \n\tabcdethé漢🎉.,'0\x00") for _ in range(60)) for _ in range(300)]
     with open(default_model(), "rb") as f:
         model = f.read()
-    transducer, encode = PieceTransducer(model), encoder(model)
+    transducer, encode = PieceTransducer(model), encoder(model)[0]
     for text in texts:
         ids = encode(text)
         assert ids.tolist() == sp.encode(text) and transducer.decode(ids) == normalised(text)
