@@ -7,6 +7,9 @@ All stages but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,8 +38,9 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
     Documents that share 80% of their shingles or more are near-duplicates. Repeated rows are one document. Documents without an id stay.
     """
-    kept = near_duplicates(docs, percent=80).where("kept").select(F.col("id").alias("doc_id")).distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    kept = near_duplicates(docs, percent=80).where("kept").select(F.col("id").alias("doc_id"), "text_hash").distinct()
+    same = (docs["doc_id"] == kept["doc_id"]) & (F.xxhash64(docs["text"]) == kept["text_hash"])
+    named = docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
     return named.unionByName(docs.where("doc_id is null"))
 
 
@@ -50,12 +54,23 @@ def document_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     return encoded(docs).select("doc_id", "lang", "source", "piece_ids")
 
 
+def _in_small_batches(stage: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Callable[[SparkSession, DataFrame, str], DataFrame]:
+    """The stage, with the session's Python workers set to take 1,000 texts at a time, as texts can be long."""
+
+    @wraps(stage)
+    def small(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+        return stage(spark, docs, data_dir)
+
+    return small
+
+
 STAGES = [
-    ("quality classifier", good_documents),
-    ("quality rules", regular_documents),
-    ("near-duplicates", distinct_documents),
+    ("quality classifier", _in_small_batches(good_documents)),
+    ("quality rules", _in_small_batches(regular_documents)),
+    ("near-duplicates", _in_small_batches(distinct_documents)),
     ("source mix", mixed_documents),
-    ("sentence pieces", document_pieces),
+    ("sentence pieces", _in_small_batches(document_pieces)),
 ]
 
 
