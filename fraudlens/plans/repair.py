@@ -111,8 +111,10 @@ def repair_late_payments(spark: SparkSession, store_dir: str, late: DataFrame, c
     tables equal a full build, whatever the portions in which late payments were added.
     """
     scores = read_table(spark, store_dir, "risk_scores")
-    added = late.select(*schemas.STAGED_COLUMNS).join(scores.select("transaction_id"), "transaction_id", "left_anti")
-    added = stored(added.select(*schemas.STAGED_COLUMNS), "late_payments")
+    late = stored(late.select(*schemas.STAGED_COLUMNS), "late_payments")
+    days = late.agg(F.min(_date()), F.max(_date())).first()
+    known = scores.where(F.col("event_date").between(*map(F.lit, days))).select("transaction_id")
+    added = stored(late.join(known, "transaction_id", "left_anti").select(*schemas.STAGED_COLUMNS), "new_payments")
     earliest = added.agg(F.min("transaction_timestamp")).first()[0]
     if earliest is None:
         columns = {f.name: f.dataType.simpleString() for f in scores.schema.fields} | {"is_late": "boolean", "previous_risk_score": "int"}

@@ -2,26 +2,22 @@
 
 Structured Streaming's built-in stateful operators cannot express the
 detectors (a previous-row link with no time limit and range frames over each
-card's history), so the stream runs the batch operators inside
-``foreachBatch`` with stored tables as the state:
-
-* ``history/batch_id=k/event_date=d``: payments first accepted in micro-batch
-  k, by event date;
-* ``scores/batch_id=k``: score rows computed in micro-batch k;
-* ``alerts/batch_id=k``: alert rows computed in micro-batch k, with a flag
-  that says whether the payment is (still) an alert.
-
-Each micro-batch stages its rows, drops ids already accepted earlier, and
-recomputes the rows its payments can change: for every card with new
-payments, all of its payments from its earliest new one onwards, with the
-earlier history as context. A payment arriving late thus also updates the
-later rows whose windows it enters. The current table keeps, per
-transaction, the row of the highest batch id, so the final state does not
-depend on how the input was cut into batches.
-
-A micro-batch whose alert folder (written last) is complete is skipped, so a
-restart that replays the last batch repeats nothing; Spark's checkpoint makes
-sure no input file is lost or read twice.
+card's history), so the stream works inside ``foreachBatch`` on stored tables:
+
+* ``results``: the detector and score tables by event date, as ``plans.repair``
+  keeps them;
+* ``delivered/batch_id=k/event_date=d``: ids that arrived in micro-batch k;
+* ``applied/batch_id=k``: written last, when micro-batch k is complete.
+
+Each micro-batch stages its rows, drops copies of ids delivered earlier and
+adds the rest to the tables, which corrects every stored row that they enter,
+whether they arrive in order or late. Only the dates from the earliest new
+payment minus the detectors' windows on are read, and only the dates that
+change are rewritten; so the cost of a batch doesn't grow with the history.
+The final state equals a batch build, however the input was cut into batches.
+
+A completed micro-batch is skipped when it is replayed, and an interrupted one
+is finished; Spark's checkpoint makes sure no input file is lost or read twice.
 """
 
 from __future__ import annotations
@@ -35,8 +31,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fraudlens import schemas
 from fraudlens.config import DEFAULT_CONFIG, RiskConfig
-from fraudlens.operators import detectors, scoring
-from fraudlens.plans.incremental import history_context
+from fraudlens.operators import scoring
+from fraudlens.plans.repair import read_table, repair_late_payments, store_results
+from fraudlens.plans.workspace import stored
 from fraudlens.sources.staging import stage_payments
 
 log = logging.getLogger(__name__)
@@ -48,24 +45,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _read_before(spark: SparkSession, root: str, batch_id: int, schema: str) -> DataFrame:
-    """History rows written by micro-batches before ``batch_id``, with their
-    ``event_date`` partition column; empty when none."""
-    try:
-        df = spark.read.option("basePath", root).parquet(root)
-    except AnalysisException:
-        return spark.createDataFrame([], schema).withColumn("event_date", F.lit(None).cast("date"))
-    return df.filter(F.col("batch_id") < batch_id).drop("batch_id")
-
-
-def current(spark: SparkSession, root: str) -> DataFrame:
-    """Per transaction, the row of the highest micro-batch under ``root``."""
-    df = spark.read.parquet(root)
-    cols = [c for c in df.columns if c not in ("batch_id", "transaction_id")]
-    latest = df.groupBy("transaction_id").agg(F.max(F.struct("batch_id", *cols)).alias("_r"))
-    return latest.select("transaction_id", *[F.col("_r." + c).alias(c) for c in cols])
-
-
 class ScoreUpdater:
     """The ``foreachBatch`` function that keeps scores and alerts current."""
 
@@ -73,60 +52,36 @@ class ScoreUpdater:
         self.root = state_dir.rstrip("/")
         self.config = config
 
-    def _path(self, table: str, batch_id: int) -> str:
-        return f"{self.root}/{table}/batch_id={batch_id}"
+    def _delivered_before(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Ids that earlier micro-batches delivered, of the event dates in ``batch``.
+
+        Copies of a payment have its event time, so other dates hold none.
+        """
+        try:
+            ids = spark.read.schema("transaction_id string, batch_id bigint, event_date date").parquet(f"{self.root}/delivered")
+        except AnalysisException:
+            return spark.createDataFrame([], "transaction_id string")
+        first, last = batch.agg(F.min("event_date"), F.max("event_date")).first()
+        return ids.where((F.col("batch_id") < batch_id) & F.col("event_date").between(F.lit(first), F.lit(last))).select("transaction_id")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if _exists(spark, self._path("alerts", batch_id) + "/_SUCCESS"):
+        applied = f"{self.root}/applied/batch_id={batch_id}"
+        if _exists(spark, f"{applied}/_SUCCESS"):
             log.info("micro-batch %d already applied; skipped", batch_id)
             return
-        staged_cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.STAGED_PAYMENTS.fields)
-        history = _read_before(spark, f"{self.root}/history", batch_id, staged_cols)
-        prior = history.select(*schemas.STAGED_COLUMNS)
         # A delivery counts even if it was rejected: a later, complete copy of the
         # transaction is a repeat, as it is in a batch build.
-        delivered = f"{self.root}/delivered"
-        seen = _read_before(spark, delivered, batch_id, "transaction_id string").select("transaction_id")
-        batch.select("transaction_id").distinct().write.mode("overwrite").parquet(self._path("delivered", batch_id))
-        fresh = stage_payments(batch).staged.join(seen, "transaction_id", "left_anti")
-        # History is partitioned by event date so that the time slice below
-        # reads only the folders it needs.
-        fresh.withColumn("event_date", F.col("transaction_timestamp").cast("date")).write.mode(
-            "overwrite"
-        ).partitionBy("event_date").parquet(self._path("history", batch_id))
-        fresh = spark.read.schema(schemas.STAGED_PAYMENTS).parquet(self._path("history", batch_id)).select(*schemas.STAGED_COLUMNS)
-
-        # Rows that can change: each affected card's rows from its earliest new
-        # one. Only history from the earliest new payment minus the windows is
-        # joined per card; older history only supplies per-card anchors.
-        first_new = fresh.groupBy("user_id").agg(F.min("transaction_timestamp").alias("_from"))
-        reach_seconds = (self.config.baseline_us + self.config.velocity_us) / 1e6
-        lower = fresh.agg(F.min("transaction_timestamp")).scalar() - F.make_dt_interval(
-            F.lit(0), F.lit(0), F.lit(0), F.lit(reach_seconds)
-        )
-        in_slice = (F.col("event_date") >= F.to_date(lower)) & (F.col("transaction_timestamp") >= lower)
-        sliced = history.filter(in_slice).select(*schemas.STAGED_COLUMNS).join(first_new, "user_id")
-        later = sliced.filter(F.col("transaction_timestamp") >= F.col("_from")).select(*schemas.STAGED_COLUMNS)
-        redo = fresh.unionByName(later)
-        earlier = (
-            sliced.filter(F.col("transaction_timestamp") < F.col("_from")).select(*schemas.STAGED_COLUMNS)
-            .unionByName(prior.filter(F.col("transaction_timestamp") < lower))
-        )
-        context = history_context(earlier, redo, self.config)
-        det = detectors.detect_all(redo.unionByName(context), self.config).join(
-            redo.select("transaction_id"), "transaction_id", "left_semi"
-        )
-        scores = scoring.risk_scores(scoring.signals_from_detectors(det), self.config)
-        scores.write.mode("overwrite").parquet(self._path("scores", batch_id))
-        scores = spark.read.schema(scores.schema).parquet(self._path("scores", batch_id))
-        alerts = (
-            scores.withColumn("primary_fraud_attribution", scoring.primary_attribution())
-            .withColumn("detection_accuracy", scoring.detection_accuracy())
-            .select(*schemas.ATTRIBUTION_COLUMNS, F.col("detected_fraud").alias("is_alert"))
-        )
-        # Written last: its completion marks the micro-batch as applied.
-        alerts.write.mode("overwrite").parquet(self._path("alerts", batch_id))
+        ids = batch.select("transaction_id", F.to_date("timestamp").alias("event_date")).distinct()
+        ids.write.mode("overwrite").partitionBy("event_date").parquet(f"{self.root}/delivered/batch_id={batch_id}")
+        seen = self._delivered_before(spark, ids, batch_id)
+        fresh = stored(stage_payments(batch).staged.join(seen, "transaction_id", "left_anti").select(*schemas.STAGED_COLUMNS), "fresh_payments")
+        results = f"{self.root}/results"
+        if _exists(spark, f"{results}/risk_scores"):
+            repair_late_payments(spark, results, fresh, self.config)
+        elif not fresh.isEmpty():
+            store_results(fresh, results, self.config)
+        spark.range(1).write.mode("overwrite").parquet(applied)
 
 
 def start_scoring_stream(spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str,
@@ -152,13 +107,12 @@ def start_scoring_stream(spark: SparkSession, source_dir: str, state_dir: str, c
 
 def current_scores(spark: SparkSession, state_dir: str) -> DataFrame:
     """The current risk score of every accepted payment."""
-    return current(spark, f"{state_dir.rstrip('/')}/scores").select(*schemas.SCORE_COLUMNS)
+    return read_table(spark, f"{state_dir.rstrip('/')}/results", "risk_scores").select(*schemas.SCORE_COLUMNS)
 
 
 def current_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The current alert table: latest row per payment, kept while it is an alert."""
-    cur = current(spark, f"{state_dir.rstrip('/')}/alerts")
-    return cur.filter(F.col("is_alert")).select(*schemas.ATTRIBUTION_COLUMNS)
+    """The current alert table: every payment that is detected now."""
+    return scoring.fraud_attribution(current_scores(spark, state_dir))
 
 
 __all__ = ["ScoreUpdater", "current_alerts", "current_scores", "start_scoring_stream"]
