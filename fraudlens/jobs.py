@@ -18,7 +18,7 @@ from fraudlens.config import DISPOSITION_STATUSES
 from fraudlens.operators import (
     cases, detectors, evaluation, fraud_model, inject, merchants, quality, reports, rollups, scoring, triage, weights,
 )
-from fraudlens.plans import adhoc, batch, incremental, repair
+from fraudlens.plans import adhoc, batch, incremental, repair, scheduled
 from fraudlens.plans.workspace import ensure_checkpoint_dir, run_folder, stored
 from fraudlens.sources import readers, sinks, staging
 
@@ -26,6 +26,7 @@ log = logging.getLogger(__name__)
 
 SPLIT_TIME = "2025-07-01 00:00:00"
 HOLDOUT_TIME = "2025-10-01 00:00:00"
+RUN_TIMES = ("2025-04-01 00:00:00", "2025-07-01 00:00:00", "2025-10-01 00:00:00", None)
 
 
 def _p(data_dir: str, name: str) -> str:
@@ -619,6 +620,14 @@ def late_payment_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.repair_late_payments(spark, store, staged.join(late_ids, "transaction_id", "left_semi"))
 
 
+def scheduled_risk_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarterly production runs over what had arrived by then; new payments and changed alerts per run."""
+    raw, holders, store = _raw(spark, data_dir), _holders(spark, data_dir), run_folder(spark, "scheduled")
+    runs = [scheduled.update_results(spark, raw, holders, store, until) for until in RUN_TIMES]
+    rows = [(n, *(counts[c] for c in scheduled.COUNTS)) for n, counts in enumerate(runs, 1)]
+    return spark.createDataFrame(rows, "run_no int, " + ", ".join(f"{c} bigint" for c in scheduled.COUNTS))
+
+
 def merchant_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of merchant names so alike that they may be one merchant."""
     return merchants.merchant_aliases(_staged(spark, data_dir, ["merchant_name"]))

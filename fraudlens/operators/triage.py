@@ -8,11 +8,12 @@ latest valid decision of a transaction, by ``decision_seq``, is its status.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraudlens.config import ARCHETYPES, DISPOSITION_STATUSES
 from fraudlens.functions.numeric import round_half_away
+from fraudlens.functions.timecols import epoch_micros
 from fraudlens.plans.workspace import stored
 
 QUEUE_COLUMNS = [
@@ -195,14 +196,18 @@ def _with_status(rows: DataFrame, decisions: DataFrame) -> DataFrame:
 def alert_incidents(alerts: DataFrame, decisions: DataFrame, gap_minutes: int = 60) -> DataFrame:
     """Each card's alerts grouped into incidents: at most the gap lies from one alert to the next.
 
-    Spark merges sessions as it reads a card's sorted alerts, so a card with very many
-    alerts is never held in memory.
+    Alerts are grouped per card and day first. Only one row per card and day is then needed
+    to see which incidents go on past midnight, so a busy card's alerts spread over tasks.
     """
-    session = F.session_window("transaction_timestamp", f"{gap_minutes} minutes")
+    gap = gap_minutes * 60_000_000
     count = lambda flag: F.count_if(F.col(flag))
-    return (
-        _with_status(alerts, decisions)
-        .groupBy("user_id", session)
+    micros = epoch_micros("transaction_timestamp")
+    rows = _with_status(alerts, decisions).withColumns({"day": F.to_date("transaction_timestamp"), "us": micros})
+    in_day = Window.partitionBy("user_id", "day").orderBy("us")
+    rows = rows.withColumn("starts", F.coalesce((F.col("us") - F.lag("us").over(in_day) > gap).cast("long"), F.lit(0)))
+    parts = stored(
+        rows.withColumn("part", F.sum("starts").over(in_day))
+        .groupBy("user_id", "day", "part")
         .agg(
             F.min("transaction_timestamp").alias("incident_start"),
             F.max("transaction_timestamp").alias("incident_end"),
@@ -211,11 +216,30 @@ def alert_incidents(alerts: DataFrame, decisions: DataFrame, gap_minutes: int =
             count("flag_impossible_travel").alias("travel_alerts"),
             count("flag_velocity_spike").alias("velocity_alerts"),
             count("flag_behavioral_drift").alias("drift_alerts"),
-            F.max("risk_score").alias("max_risk_score"),
-            F.max_by("risk_tier", "risk_score").alias("risk_tier"),
+            F.max(F.struct("risk_score", "risk_tier")).alias("worst"),
             F.count_if(F.col("status") != "NEW").alias("reviewed_alerts"),
+        ),
+        "incident_parts",
+    )
+    days = parts.groupBy("user_id", "day").agg(
+        F.min(epoch_micros("incident_start")).alias("first"), F.max(epoch_micros("incident_end")).alias("last"), F.max("part").alias("more")
+    )
+    by_day = Window.partitionBy("user_id").orderBy("day")
+    apart = F.coalesce((F.col("first") - F.lag("last").over(by_day) > gap).cast("long"), F.lit(0))
+    days = days.withColumn("new", apart + F.coalesce(F.lag("more").over(by_day), F.lit(0)))
+    days = days.select(F.col("user_id").alias("card"), F.col("day").alias("card_day"), F.sum("new").over(by_day).alias("earlier"))
+    sums = ["alert_count", "total_amount", "travel_alerts", "velocity_alerts", "drift_alerts"]
+    return (
+        parts.join(days, F.col("user_id").eqNullSafe(F.col("card")) & (F.col("day") == F.col("card_day")))
+        .groupBy("user_id", (F.col("earlier") + F.col("part")).alias("incident"))
+        .agg(
+            F.min("incident_start").alias("incident_start"),
+            F.max("incident_end").alias("incident_end"),
+            *[F.sum(c).alias(c) for c in sums],
+            F.max("worst").alias("worst"),
+            F.sum("reviewed_alerts").alias("reviewed_alerts"),
         )
-        .drop("session_window")
+        .select("user_id", "incident_start", "incident_end", *sums, F.col("worst.risk_score").alias("max_risk_score"), "worst.risk_tier", "reviewed_alerts")
     )
 
 

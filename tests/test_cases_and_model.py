@@ -6,6 +6,7 @@ All ids, names and decisions below are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -39,6 +40,20 @@ def test_incidents_join_alerts_up_to_the_gap(spark):
     ]
 
 
+def test_incidents_go_on_over_days(spark):
+    rng = random.Random(3)
+    times = {u: sorted(T0 + dt.timedelta(minutes=rng.randrange(0, 4 * 1440, 5)) for _ in range(n)) for u, n in (("busy", 150), ("calm", 20))}
+    times["night"] = [T0 + dt.timedelta(minutes=50 * n) for n in range(100)]  # one incident of several days
+    rows = [(f"{u}{i}", u, t, 1.0, True, False, False, 40, "HIGH") for u, ts in times.items() for i, t in enumerate(ts)]
+    alerts = spark.createDataFrame(rows, f"transaction_id string, user_id string, transaction_timestamp timestamp_ntz, amount double, {FLAGS}, risk_score int, risk_tier string")
+    want = []
+    for user, ts in times.items():
+        starts = [i for i, t in enumerate(ts) if i == 0 or t - ts[i - 1] > dt.timedelta(minutes=60)]
+        want += [(user, ts[a], ts[b - 1], b - a) for a, b in zip(starts, [*starts[1:], len(ts)])]
+    found = triage.alert_incidents(alerts, decisions(spark, [("none", "NEW")])).select("user_id", "incident_start", "incident_end", "alert_count")
+    assert sorted(map(tuple, found.collect())) == sorted(want)
+
+
 def test_feedback_counts_decisions_per_detector(spark):
     rows = [("a", True, True, True, False), ("b", True, False, True, False), ("c", True, False, True, False), ("d", False, False, False, False)]
     scores = spark.createDataFrame(rows, f"transaction_id string, detected_fraud boolean, {FLAGS}")
