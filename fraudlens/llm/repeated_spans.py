@@ -43,6 +43,8 @@ MERGED = 256
 BATCH_BYTES, SHARDS = 1 << 18, 4
 END = 0xFF  # occurs in no UTF-8 text
 PIECE_BYTES = 1 << 22
+#: Intermediate tables hold much text, which this packs a quarter smaller than the default.
+CODEC = "zstd"
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -198,7 +200,7 @@ def _batches(rows: Iterator[pd.DataFrame]) -> Iterator[list[tuple[int, bytes]]]:
 
 def _repeated_in(shorts: DataFrame, length: int) -> DataFrame:
     """(short, low, high): the runs of repeated strings of ``length`` bytes in each distinct ``short``."""
-    kinds = stored(shorts.groupBy("token", "short").agg(F.count("*").alias("copies")), "kinds_of_parts")
+    kinds = stored(shorts.groupBy("token", "short").agg(F.count("*").alias("copies")), "kinds_of_parts", compression=CODEC)
     mixed = kinds.groupBy("token").agg(F.count("*").alias("kinds")).where("kinds > 1")
     apart = kinds.join(mixed, "token")
 
@@ -243,11 +245,11 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def cut(text: pd.Series) -> pd.Series:
         return pd.Series([stretches(t.encode("utf-8", "surrogatepass"), length) for t in text], dtype=object)
 
-    found = stored(texts.select("doc", F.inline(cut("text")).alias("key", "start", "starts", "digest", "twice")), "stretches")
+    found = stored(texts.select("doc", F.inline(cut("text")).alias("key", "start", "starts", "digest", "twice")), "stretches", compression=CODEC)
     kinds = found.groupBy("key", "digest").agg(
         F.count("*").alias("copies"), F.max("twice").alias("twice"), F.min(F.struct("doc", "start", "starts")).alias("one")
     )
-    kinds = stored(kinds, "kinds")
+    kinds = stored(kinds, "kinds", compression=CODEC)
     mixed = kinds.groupBy("key").agg(F.count("*").alias("kinds"), F.max("twice").alias("twice")).where("kinds > 1 or twice").select("key")
 
     # One copy of each stretch that may share strings with others, divided into parts.
@@ -260,8 +262,8 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     pieces = texts.join(wanted, "doc").select(F.explode("stretches").alias("s"), F.encode("text", "utf-8").alias("data"))
     pieces = pieces.select("s.key", "s.digest", F.substring("data", F.col("s.start") + 1, F.col("s.starts") + length - 1).alias("piece"))
-    shorts = stored(pieces.select("key", "digest", F.inline(divided("piece")).alias("at", "token", "short")), "parts")
-    runs = stored(_repeated_in(shorts.select("token", "short"), SLACK + TOKEN_BYTES), "runs")
+    shorts = stored(pieces.select("key", "digest", F.inline(divided("piece")).alias("at", "token", "short")), "parts", compression=CODEC)
+    runs = stored(_repeated_in(shorts.select("token", "short"), SLACK + TOKEN_BYTES), "runs", compression=CODEC)
     shared = shorts.join(runs, "short").select("key", "digest", (F.col("at") + F.col("low")).alias("low"), (F.col("at") + F.col("high")).alias("high"))
 
     whole = kinds.where("copies > 1").select("key", "digest", F.lit(0).alias("low"), (F.col("one.starts") - 1).alias("high"))
