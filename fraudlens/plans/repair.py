@@ -5,6 +5,9 @@ payments in the following 30 days, and becomes the previous payment of the next
 repair finds these rows from the stored tables alone, computes them anew and rewrites only
 the dates they fall on. Stored rows also name each payment's previous one, so older dates
 are read only for cards without any payment in the time that matters.
+
+The detector and score tables are columns of one stored table, so a date is written once
+and they never disagree.
 """
 
 from __future__ import annotations
@@ -21,7 +24,9 @@ from fraudlens.operators import detectors, scoring
 from fraudlens.operators.asof import as_of
 from fraudlens.plans.workspace import stored
 
-#: The stored tables. Scores come last: a payment counts as stored once it has a score.
+#: Folder of the stored table, under the caller's.
+BY_DATE = "by_date"
+#: Its columns, by result table.
 TABLES = {
     "impossible_travel": schemas.TRAVEL_COLUMNS,
     "velocity_spikes": schemas.VELOCITY_COLUMNS,
@@ -36,14 +41,14 @@ def _date() -> Column:
 
 
 def read_table(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
-    """A stored table with its partition column ``event_date``."""
-    return spark.read.parquet(f"{store_dir}/{name}")
+    """A result table with the partition column ``event_date``."""
+    return spark.read.parquet(f"{store_dir}/{BY_DATE}").select(*TABLES[name], "event_date")
 
 
-def _write(rows: DataFrame, path: str) -> None:
+def _write(rows: DataFrame, store_dir: str) -> None:
     """Replace the dates that ``rows`` holds. Large dates get several files."""
     dated = rows.withColumn("event_date", _date()).repartitionByRange("event_date", "user_id")
-    dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(path)
+    dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(f"{store_dir}/{BY_DATE}")
 
 
 def _results(payments: DataFrame, config: RiskConfig) -> DataFrame:
@@ -56,9 +61,7 @@ def _results(payments: DataFrame, config: RiskConfig) -> DataFrame:
 
 def store_results(staged: DataFrame, store_dir: str, config: RiskConfig = DEFAULT_CONFIG) -> None:
     """Store the detector and score tables of staged payments by event date."""
-    results = stored(_results(staged.select(*schemas.STAGED_COLUMNS), config), "results")
-    for name, columns in TABLES.items():
-        _write(results.select(*columns), f"{store_dir}/{name}")
+    _write(_results(staged.select(*schemas.STAGED_COLUMNS), config), store_dir)
 
 
 def _as_staged(scores: DataFrame) -> DataFrame:
@@ -107,10 +110,12 @@ def repair_late_payments(spark: SparkSession, store_dir: str, late: DataFrame, c
 
     Returns one row per payment added and per stored payment whose flags changed, with its
     score before. Payments that are stored already are ignored, so repeating a repair changes
-    nothing, and a repair that was interrupted is finished by the next one. Afterwards the
-    tables equal a full build, whatever the portions in which late payments were added.
+    nothing. The tables change in one last write; a repair that stopped before it is done
+    anew by the next one. Afterwards the tables equal a full build, whatever the portions in
+    which late payments were added.
     """
-    scores = read_table(spark, store_dir, "risk_scores")
+    table = spark.read.parquet(f"{store_dir}/{BY_DATE}")
+    scores = table.select(*schemas.SCORE_COLUMNS, "event_date")
     late = stored(late.select(*schemas.STAGED_COLUMNS), "late_payments")
     days = late.agg(F.min(_date()), F.max(_date())).first()
     known = scores.where(F.col("event_date").between(*map(F.lit, days))).select("transaction_id")
@@ -125,9 +130,7 @@ def repair_late_payments(spark: SparkSession, store_dir: str, late: DataFrame, c
     lower = F.lit((earliest - reach).isoformat(" ")).cast("timestamp_ntz")
     since = (F.col("event_date") >= F.lit((earliest - reach).date())) & (F.col("transaction_timestamp") >= lower)
     before = (F.col("event_date") <= F.lit((earliest - reach).date())) & (F.col("transaction_timestamp") < lower)
-    travel = read_table(spark, store_dir, "impossible_travel").where(since).join(cards, "user_id", "left_semi")
-    # An interrupted repair may have left rows here that have no score yet.
-    travel = travel.join(added.select("transaction_id"), "transaction_id", "left_anti")
+    travel = table.select(*schemas.TRAVEL_COLUMNS, "event_date").where(since).join(cards, "user_id", "left_semi")
     changed = stored(_affected(travel.where(F.col("event_date") >= F.lit(earliest.date())), added, config), "changed_ids")
 
     context = _as_staged(scores.where(since).join(cards, "user_id", "left_semi"))
@@ -144,9 +147,7 @@ def repair_late_payments(spark: SparkSession, store_dir: str, late: DataFrame, c
     report = stored(compared.where(F.col("is_late") | differs).select(*REPAIRED), "repair_report")
 
     dates = [r[0] for r in results.select(_date().alias("d")).distinct().collect()]  # one per day
-    for name, columns in TABLES.items():
-        kept = read_table(spark, store_dir, name).where(F.col("event_date").isin(dates)).select(*columns)
-        kept = kept.join(results.select("transaction_id"), "transaction_id", "left_anti").select(*columns)
-        # Written aside first: the dates to be replaced are read here.
-        _write(stored(kept.unionByName(results.select(*columns)), f"new_{name}"), f"{store_dir}/{name}")
+    kept = table.where(F.col("event_date").isin(dates)).join(results.select("transaction_id"), "transaction_id", "left_anti")
+    # Written aside first: the dates to be replaced are read here.
+    _write(stored(kept.select(*results.columns).unionByName(results), "new_dates"), store_dir)
     return report

@@ -46,8 +46,9 @@ def _taken_in(spark: SparkSession, store_dir: str, before: int, dates: list[dt.d
 
 def _export(spark: SparkSession, store_dir: str, holders: DataFrame, config: RiskConfig) -> dict[str, DataFrame]:
     """Write the result tables that analysts read, from the stored tables by date, and return them."""
-    scores = repair.read_table(spark, store_dir, "risk_scores").drop("event_date")
-    detected = {name: repair.read_table(spark, store_dir, table).drop("event_date") for name, table in DETECTORS.items()}
+    results = spark.read.parquet(f"{store_dir}/{repair.BY_DATE}")
+    scores = results.select(*repair.TABLES["risk_scores"])
+    detected = {name: results.select(*repair.TABLES[table]) for name, table in DETECTORS.items()}
     tables = {
         "risk_scores": scores,
         "fraud_attribution": scoring.fraud_attribution(scores),

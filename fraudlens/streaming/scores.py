@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fraudlens import schemas
 from fraudlens.config import DEFAULT_CONFIG, RiskConfig
 from fraudlens.operators import scoring
-from fraudlens.plans.repair import read_table, repair_late_payments, store_results
+from fraudlens.plans.repair import BY_DATE, read_table, repair_late_payments, store_results
 from fraudlens.plans.workspace import stored
 from fraudlens.sources.staging import stage_payments
 
@@ -77,7 +77,7 @@ class ScoreUpdater:
         seen = self._delivered_before(spark, ids, batch_id)
         fresh = stored(stage_payments(batch).staged.join(seen, "transaction_id", "left_anti").select(*schemas.STAGED_COLUMNS), "fresh_payments")
         results = f"{self.root}/results"
-        if _exists(spark, f"{results}/risk_scores"):
+        if _exists(spark, f"{results}/{BY_DATE}"):
             repair_late_payments(spark, results, fresh, self.config)
         elif not fresh.isEmpty():
             store_results(fresh, results, self.config)
