@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.config import DISPOSITION_STATUSES
 from fraudlens.operators import (
-    cases, detectors, evaluation, fraud_model, inject, merchants, quality, reports, rollups, scoring, triage, weights,
+    cases, detectors, evaluation, fraud_model, inject, merchants, quality, reports, rollups, scoring, signal_shift, triage, weights,
 )
 from fraudlens.plans import adhoc, batch, incremental, repair, scheduled
 from fraudlens.plans.workspace import ensure_checkpoint_dir, run_folder, stored
@@ -664,3 +664,8 @@ def distinct_cards_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_folder(spark, "daily_cards")
     rollups.store_daily_cards(_staged(spark, data_dir, ["user_id", "transaction_timestamp", "country", "merchant_category"]), path)
     return rollups.distinct_cards_rollup(spark, path)
+
+
+def signal_shift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's payments and detector signals have moved from all earlier months."""
+    return signal_shift.signal_shift_report(_tables(spark, data_dir).scores)
