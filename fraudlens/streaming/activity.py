@@ -2,8 +2,8 @@
 
 Spark's own stream state holds the payments of the hours that can still change. A payment
 counts if it arrives within 24 hours. The watermark therefore follows the clock of
-arrival, not the payments' own times: an hour is forgotten once everything that
-arrives is too late for it, and a payment dated far ahead makes no other one late.
+arrival, not the payments' own times: hours are forgotten, a day of them at a time, once
+everything that arrives is too late for them, and a payment dated far ahead makes no other one late.
 """
 
 from __future__ import annotations
@@ -23,31 +23,37 @@ from fraudlens.sources.staging import REQUIRED
 
 HOUR_US = 3_600_000_000
 OPEN_HOURS = 24
-#: An hour of one card is kept in so many parts, so that a very busy card spreads over tasks.
+#: A day of all cards is kept in so many parts. Each part is one call of Python for a
+#: micro-batch, so their number follows the days, not the cards or payments.
 PARTS = 16
-KEY = ["user_id", "hour", "part"]
+KEY = ["day", "part"]
 SPEND = "user_id string, hour bigint, part int, payments bigint, total_amount double, largest_amount double"
-SEEN = "ids array<string>, arrived array<bigint>, amounts array<double>"
+SEEN = "cards array<string>, hours array<bigint>, ids array<string>, arrived array<bigint>, amounts array<double>"
 
 
 def _spend(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take new deliveries into one part of a card's hour and return its spend.
+    """Take new deliveries into one part of a day and return the hours that they belong to.
 
     Of several deliveries of a payment the first counts, or none if that one is incomplete.
     """
     if state.hasTimedOut:
         state.remove()
         return
-    seen = {i: (t, a) for i, t, a in zip(*state.get)} if state.exists else {}
+    seen = {(c, h, i): (t, a) for c, h, i, t, a in zip(*state.get)} if state.exists else {}
+    spent: dict[tuple, list[float]] = {}
     for batch in batches:
-        for i, t, complete, amount in zip(*(batch[c].tolist() for c in ("transaction_id", "arrived", "complete", "amount"))):
-            if i not in seen or t < seen[i][0]:
-                seen[i] = (t, amount if complete else None)
-    state.update((list(seen), [t for t, _ in seen.values()], [a for _, a in seen.values()]))
-    state.setTimeoutTimestamp((int(key[1]) + 1 + OPEN_HOURS) * HOUR_US // 1000 + 1)
-    amounts = [a for _, a in seen.values() if a is not None]
-    row = (*key, len(amounts), float(sum(amounts)), max(amounts, default=None))
-    yield pd.DataFrame([row], columns=[*KEY, "payments", "total_amount", "largest_amount"])
+        for *payment, t, complete, amount in zip(*(batch[c].tolist() for c in ("user_id", "hour", "transaction_id", "arrived", "complete", "amount"))):
+            payment = tuple(payment)
+            spent[payment[:2]] = []
+            if payment not in seen or t < seen[payment][0]:
+                seen[payment] = (t, amount if complete else None)
+    state.update((*map(list, zip(*seen)), *map(list, zip(*seen.values()))))
+    state.setTimeoutTimestamp((int(key[0]) * 24 + 24 + OPEN_HOURS) * HOUR_US // 1000 + 1)
+    for payment, (_, amount) in seen.items():
+        if amount is not None and payment[:2] in spent:
+            spent[payment[:2]].append(amount)
+    rows = [(*hour, key[1], len(a), float(sum(a)), max(a, default=float("nan"))) for hour, a in spent.items()]
+    yield pd.DataFrame(rows, columns=["user_id", "hour", "part", "payments", "total_amount", "largest_amount"])
 
 
 def start_activity_streams(spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str, files_per_batch: int = 1,
@@ -69,6 +75,7 @@ def start_activity_streams(spark: SparkSession, source_dir: str, state_dir: str,
         .select(
             "user_id",
             F.floor(epoch_micros("timestamp") / HOUR_US).alias("hour"),
+            F.floor(epoch_micros("timestamp") / (24 * HOUR_US)).alias("day"),
             F.pmod(F.xxhash64("transaction_id"), F.lit(PARTS)).cast("int").alias("part"),
             "transaction_id", "amount", complete.alias("complete"),
             epoch_micros("ingested_at").alias("arrived"),
@@ -94,7 +101,7 @@ def card_activity(spark: SparkSession, state_dir: str) -> DataFrame:
         stored = spark.read.schema(f"{SPEND}, batch_id bigint").parquet(f"{state_dir}/spend")
     except AnalysisException:
         stored = spark.createDataFrame([], f"{SPEND}, batch_id bigint")
-    latest = stored.groupBy(*KEY).agg(F.max_by(F.struct("payments", "total_amount", "largest_amount"), "batch_id").alias("s"))
+    latest = stored.groupBy("user_id", "hour", "part").agg(F.max_by(F.struct("payments", "total_amount", "largest_amount"), "batch_id").alias("s"))
     start = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.make_dt_interval(hours=F.col("hour").cast("int"))
     return latest.where("s.payments > 0").groupBy("user_id", start.alias("hour_start")).agg(
         F.sum("s.payments").alias("payments"), F.sum("s.total_amount").alias("total_amount"), F.max("s.largest_amount").alias("largest_amount")

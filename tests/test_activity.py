@@ -12,6 +12,7 @@ import pytest
 
 from fraudlens import schemas
 from fraudlens.streaming import card_activity, late_rows, start_activity_streams
+from fraudlens.streaming.activity import PARTS
 
 DAY = dt.timedelta(days=1)
 
@@ -52,3 +53,16 @@ def test_hourly_spend_from_a_stream(spark, tmp_path, cuts):
     assert found == expected(rows)
     late = late_rows(spark, folders[1]).select("transaction_id", "ingested_at").collect()
     assert sorted(map(tuple, late)) == sorted((r[0], r[12]) for r in rows if r[12] - r[2] > DAY)
+
+
+def test_state_follows_days_not_cards(spark, tmp_path):
+    """One call of Python per part of a day, however many cards pay."""
+    time = dt.datetime(2025, 3, 1, 12)
+    rows = [(f"id-{i}", f"card-{i}", time, 1.0, "Shop", "Retail", "Testville", "QQ", 1.0, 2.0, False, None, time) for i in range(200)]
+    folders = [str(tmp_path / n) for n in ("landing", "state", "checkpoint")]
+    spark.createDataFrame(rows, schemas.RAW_PAYMENTS).coalesce(1).write.parquet(folders[0])
+    hours, late = start_activity_streams(spark, *folders)
+    hours.awaitTermination()
+    late.awaitTermination()
+    assert max(p.stateOperators[0].numRowsTotal for p in hours.recentProgress if p.stateOperators) <= PARTS
+    assert card_activity(spark, folders[1]).count() == 200
