@@ -15,7 +15,7 @@ from fraudlens.llm import repeated_spans as spans
 from fraudlens.llm import turn_repair as repair
 from fraudlens.llm.host_trust import spread
 from fraudlens.llm.line_blocks import main_text
-from fraudlens.llm.near_dedup import near_duplicates
+from fraudlens.llm.near_dedup import _likely_among, near_duplicates
 
 from corpus_pipeline import distinct_documents
 
@@ -145,3 +145,9 @@ def test_distrust_is_how_often_a_surfer_ends_at_blocked_hosts(spark):
     found = spread(spark.createDataFrame([(a, b, n) for (a, b), n in links.items()], "source string, target string, pages long"),
                    spark.createDataFrame([("distrust", s) for s in seeds], "kind string, host string"), tolerance=1e-9, steps=200)
     assert {r.host: pytest.approx(r.score, abs=1e-6) for r in found.collect()} == {h: s for h, s in score.items() if s > 0}
+
+
+def test_only_wanted_texts_pass_the_filter_before_their_join(spark):
+    texts = spark.range(5000).selectExpr("id", "xxhash64(cast(id as string)) as text_hash")
+    passed = {r.id for r in _likely_among(texts, texts.where("id % 50 = 0")).collect()}
+    assert passed >= set(range(0, 5000, 50)) and len(passed) < 120
