@@ -18,6 +18,7 @@ from fraudlens import schemas
 from fraudlens.config import RiskConfig
 from fraudlens.functions.timecols import epoch_micros
 from fraudlens.operators.detectors import detect_all
+from fraudlens.operators.history import _with_time
 
 T0 = dt.datetime(2025, 3, 1, 12, 0, 0)
 
@@ -167,10 +168,7 @@ def test_bucketed_history_equals_plain_windows(spark, bucket_seconds):
     rows += [("nan0", "u3", T0 + dt.timedelta(days=5), float("nan"), 0, 0),
              ("inf0", "hot", T0 + dt.timedelta(days=40), float("inf"), 0, 0)]
     df = payments(spark, rows).repartition(5)
-    cfg = RiskConfig(bucket_seconds=bucket_seconds)
-    got = by_id(detect_all(df, cfg))
     want = by_id(naive(df))
-    assert set(got) == set(want)
     def same(a, b):
         if a is None or b is None:
             return a is None and b is None
@@ -178,13 +176,24 @@ def test_bucketed_history_equals_plain_windows(spark, bucket_seconds):
             return (math.isnan(a) or math.isinf(a)) and (math.isnan(b) or math.isinf(b))
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-7)
 
-    for tid, w in want.items():
-        g = got[tid]
-        assert g["prev_transaction_id"] == w["prev_transaction_id"], tid
-        assert g["txn_count_60s"] == w["txn_count_60s"], tid
-        assert g["txn_count_30d"] == w["txn_count_30d"], tid
-        assert same(g["amount_sum_60s"], w["amount_sum_60s"]), tid
-        assert same(g["_avg_30d"], w["avg_30d"]) and same(g["_std_30d"], w["std_30d"]), tid
+    for busy in (0, 100, 10_000):  # all cards are cut into buckets, the hot one alone, or none
+        got = by_id(detect_all(df, RiskConfig(bucket_seconds=bucket_seconds, busy_card_payments=busy)))
+        assert set(got) == set(want)
+        for tid, w in want.items():
+            g = got[tid]
+            assert g["prev_transaction_id"] == w["prev_transaction_id"], tid
+            assert g["txn_count_60s"] == w["txn_count_60s"], tid
+            assert g["txn_count_30d"] == w["txn_count_30d"], tid
+            assert same(g["amount_sum_60s"], w["amount_sum_60s"]), tid
+            assert same(g["_avg_30d"], w["avg_30d"]) and same(g["_std_30d"], w["std_30d"]), tid
+
+
+def test_payments_of_quiet_cards_are_moved_once(spark):
+    rows = [(f"q{i}", f"u{i % 3}", T0 + dt.timedelta(hours=i), 5.0, 0, 0) for i in range(30)]
+    base = _with_time(payments(spark, rows), "user_id", RiskConfig(busy_card_payments=10))
+    assert base.where("_b is not null").isEmpty()
+    assert base.count() == 30
+    assert _with_time(payments(spark, rows), "user_id", RiskConfig(busy_card_payments=9)).where("_b is null").isEmpty()
 
 
 @pytest.mark.parametrize("amount", [3.3337, 0.1234567, 13.00004])
