@@ -6,6 +6,8 @@ in lower case (``reports.normalized_merchant``).
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,12 @@ from fraudlens.plans.workspace import stored
 EDITS_PER_CHARACTER = (3, 20)
 #: Letters in a group.
 GROUP = 3
+#: Longer names have too many common groups and are compared directly.
+LONG = 128
+#: Long names of similar length that are compared with so many others at a time.
+OWN, OTHERS = 400, 4000
+#: Letters of a piece: one bit of an integer each.
+PIECE = 64
 
 
 def merchant_counts(staged: DataFrame) -> DataFrame:
@@ -24,18 +32,108 @@ def merchant_counts(staged: DataFrame) -> DataFrame:
     return named.groupBy("merchant").agg(F.count("*").alias("payments"))
 
 
-def alike_names(names: DataFrame) -> DataFrame:
-    """(merchant_a, merchant_b, edits, longer) of all different names within the allowed edits.
+def _edits_of_piece(piece: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """The least edits that turn ``piece`` into any part of each text (a column of ``texts``).
+
+    Myers' bit-parallel search: an integer holds the differences between neighbouring rows
+    of the table of distances, so a letter of all texts takes a few operations.
+    """
+    masks = np.zeros(256, np.uint64)
+    np.bitwise_or.at(masks, piece, np.uint64(1) << np.arange(PIECE, dtype=np.uint64))
+    one, top = np.uint64(1), np.uint64(PIECE - 1)
+    more, less = np.full(texts.shape[1], ~np.uint64(0)), np.zeros(texts.shape[1], np.uint64)
+    edits = np.full(texts.shape[1], PIECE, np.uint64)
+    least = edits.copy()
+    for letters in texts:
+        same = masks[letters]
+        across = (((same & more) + more) ^ more) | same
+        up, down = less | ~(across | more), more & across
+        edits += up >> top
+        edits -= down >> top
+        np.minimum(least, edits, out=least)
+        same |= less
+        up <<= one
+        down <<= one
+        more, less = down | ~(same | up), up & same
+    return least.astype(np.int64)
+
+
+def maybe_alike(name: np.ndarray, texts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Which ``texts`` may be within the allowed edits of ``name``, which is no longer than they are.
+
+    The edits of a name are at least those of its pieces, each wherever it fits best. Few
+    pieces show that two names are unlike, so the rest isn't looked at. Letters are numbers
+    below 256. Different letters may share one, which can only make names more alike.
+    """
+    edits, characters = EDITS_PER_CHARACTER
+    left, found, most = np.arange(len(sizes)), np.zeros(len(sizes), np.int64), sizes * edits // characters
+    for at in range(0, len(name) - PIECE + 1, PIECE):
+        if not len(left):
+            break
+        # With more letters put in or left out before the piece, the names would end too far apart.
+        back, ahead = int((most - sizes + len(name)).max()) // 2, int((most + sizes - len(name)).max()) // 2
+        found = found + _edits_of_piece(name[at : at + PIECE], texts[max(0, at - back) : at + PIECE + ahead])
+        kept = found <= most
+        if not kept.all():
+            left, found, most, sizes, texts = left[kept], found[kept], most[kept], sizes[kept], texts[:, kept]
+    return left
+
+
+def _compared(names: pd.DataFrame) -> pd.DataFrame:
+    """(merchant, other_merchant) of the names marked ``own`` and longer ones that may be alike."""
+    names = names.sort_values(["size", "merchant"], ignore_index=True)
+    own, others = names[names["own"]], names[~names["own"]]
+    edits, characters = EDITS_PER_CHARACTER
+    sizes, merchants = others["size"].to_numpy(np.int64), others["merchant"].to_numpy()
+    texts = np.zeros((int(sizes.max(initial=0)), len(others) if len(own) else 0), np.intp)
+    letters = lambda name: np.frombuffer(name.encode("utf-32-le", "surrogatepass"), "<u4") & 255
+    for k in range(texts.shape[1]):
+        texts[: sizes[k], k] = letters(merchants[k])
+    out = []
+    for name, size in zip(own["merchant"], own["size"]):
+        low, high = np.searchsorted(sizes, [size, size * characters // (characters - edits) + 1])
+        near = low + maybe_alike(letters(name), texts[:, low:high], sizes[low:high])
+        out += [(name, merchants[k]) for k in near if (sizes[k], merchants[k]) > (size, name)]
+    return pd.DataFrame(out, columns=["merchant", "other_merchant"])
+
+
+def _long_pairs(names: DataFrame) -> DataFrame:
+    """(merchant, other_merchant) of all long names that may be alike.
+
+    Partners have similar lengths, so names are put into bands of lengths, and only one
+    band and the next are compared. A band is dealt into parts, and each pair of parts is a group.
+    """
+    # A band spans more than the allowed difference in length.
+    band = F.floor(F.log("size") / F.log(F.lit(1.2))).cast("int")
+    names = names.where(F.col("size") > LONG).select("merchant", "size", band.alias("band"))
+    bands, largest = names.groupBy("band").count().agg(F.count("*"), F.coalesce(F.max("count"), F.lit(0))).first()
+    own, others = -(-largest // OWN) or 1, -(-largest // OTHERS) or 1
+    part = lambda parts: F.pmod(F.xxhash64("merchant"), F.lit(parts)).cast("int")
+    place = lambda band, one, two, own: F.struct(band.alias("band"), one.alias("one"), two.alias("two"), F.lit(own).alias("own"))
+    each, band = lambda parts: F.sequence(F.lit(0), F.lit(parts - 1)), F.col("band")
+    places = F.concat(
+        F.transform(each(others), lambda k: place(band, part(own), k, True)),
+        F.transform(each(own), lambda k: place(band, k, part(others), False)),
+        F.transform(each(own), lambda k: place(band - 1, k, part(others), False)),
+    )
+    dealt = names.select("merchant", "size", F.explode(places).alias("p")).select("merchant", "size", "p.*")
+    # Groups are small but take long, so they get tasks of their own.
+    dealt = dealt.repartition(2 * (bands + 1) * own * others, "band", "one", "two")
+    return dealt.groupBy("band", "one", "two").applyInPandas(_compared, "merchant string, other_merchant string")
+
+
+def _short_pairs(names: DataFrame) -> DataFrame:
+    """(merchant, other_merchant) of names that may be alike, at least one of them not long.
 
     An edit changes three groups of three letters at most. So of two names with up to ``k``
     edits between them, both have one of the other's groups among their own ``3 k + 1``
-    rarest. Names meet on those only, and the edit distance of names that meet is exact:
-    no pair is missed, and common groups of letters bring nobody together.
+    rarest. Names meet on those only: no pair is missed, and common groups of letters bring
+    nobody together.
     """
     edits, characters = EDITS_PER_CHARACTER
-    names = names.select("merchant").distinct().withColumn("size", F.char_length("merchant"))
     # The longest partner of a name sets how many edits it must allow for.
     allowed = F.floor(F.floor(F.col("size") * characters / (characters - edits)) * edits / characters)
+    names = names.where(F.col("size") <= LONG * characters // (characters - edits))
     names = names.withColumn("allowed", allowed).where("allowed > 0")
     names = stored(names.withColumn("name", F.monotonically_increasing_id()), "names")
     groups = F.transform(F.sequence(F.lit(1), F.col("size") - (GROUP - 1)), lambda k: F.substring("merchant", k, F.lit(GROUP)))
@@ -50,10 +148,22 @@ def alike_names(names: DataFrame) -> DataFrame:
 
     other = rare.select("group", "nth", F.col("name").alias("other"), F.col("size").alias("other_size"))
     near = characters * F.abs(F.col("size") - F.col("other_size")) <= edits * F.greatest("size", "other_size")
+    near = near & (F.least("size", "other_size") <= LONG)
     met = rare.join(other, ["group", "nth"]).where((F.col("name") < F.col("other")) & near).select("name", "other").distinct()
-    one = names.select("name", "merchant", "size")
-    two = names.select(F.col("name").alias("other"), F.col("merchant").alias("other_merchant"), F.col("size").alias("other_size"))
-    pairs = met.join(one, "name").join(two, "other").withColumn("longer", F.greatest("size", "other_size"))
+    two = names.select(F.col("name").alias("other"), F.col("merchant").alias("other_merchant"))
+    return met.join(names.select("name", "merchant"), "name").join(two, "other").select("merchant", "other_merchant")
+
+
+def alike_names(names: DataFrame) -> DataFrame:
+    """(merchant_a, merchant_b, edits, longer) of all different names within the allowed edits.
+
+    Most pairs are ruled out without comparing them letter by letter. The edit distance of
+    the others is exact.
+    """
+    edits, characters = EDITS_PER_CHARACTER
+    names = stored(names.select("merchant").distinct().withColumn("size", F.char_length("merchant")), "merchant_names")
+    pairs = _short_pairs(names).unionByName(_long_pairs(names))
+    pairs = pairs.withColumn("longer", F.greatest(F.char_length("merchant"), F.char_length("other_merchant")))
     most = F.floor(F.col("longer") * edits / characters).cast("int")
     pairs = pairs.withColumn("most", most).withColumn("edits", F.expr("levenshtein(merchant, other_merchant, most)"))
     return pairs.where("edits >= 0").select(

@@ -11,6 +11,7 @@ import random
 import statistics
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -160,6 +161,33 @@ def test_aliases_equal_a_comparison_of_all_names(spark):
     assert {tuple(r) for r in merchants.merchant_aliases(rows).collect()} == expected
 
 
+def test_aliases_of_long_names_equal_a_comparison_of_all(spark):
+    rng = random.Random(9)
+    words = ["harbor", "amber", "goods", "kitchen", "zephyr", "élan", "labs", "st"]
+    names = {" ".join(rng.choice(words) for _ in range(n)) for n in (20, 23, 24, 25, 28, 34)}
+    for name in sorted(names):
+        for edits in (2, 12, 18, 22, 27):
+            letters = list(name)
+            for _ in range(edits):
+                at = rng.randrange(len(letters) + 1)
+                letters[at : at + rng.randint(0, 1)] = [rng.choice("abcdeŁ").lower()] * rng.randint(0, 1)
+            names.add(" ".join("".join(letters).split()))
+    rows, _ = payments(spark, [{"merchant_name": n, "transaction_timestamp": T0} for n in names])
+    expected = {(a, b, e, 1 - e / max(len(a), len(b)), 1, 1) for a, b in itertools.combinations(sorted(names), 2)
+                for e in [_edits(a, b)] if 20 * e <= 3 * max(len(a), len(b))}
+    sizes = [len(n) > merchants.LONG for n in names]
+    assert len(expected) > 30 and any(sizes) and not all(sizes)
+    assert {tuple(r) for r in merchants.merchant_aliases(rows).collect()} == expected
+
+
+def test_unlike_long_names_are_told_apart_by_few_pieces():
+    rng = np.random.default_rng(3)
+    texts = rng.integers(97, 123, (600, 50))
+    name = np.delete(texts[:, 7], rng.choice(600, 40, replace=False))
+    sizes = np.full(50, 600)
+    assert merchants.maybe_alike(name, texts, sizes).tolist() == [7]
+
+
 def test_unusual_days_equal_a_series_with_zeros(spark):
     rng = random.Random(7)
     made = [{"merchant_name": "Shop", "transaction_timestamp": T0 + dt.timedelta(days=d)} for d in range(100) for _ in range(rng.choice([0, 2, 3, 3]) + 30 * (d in (70, 80)))]
