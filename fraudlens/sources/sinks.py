@@ -39,7 +39,7 @@ def export_tables(tables: dict[str, DataFrame], folder: str) -> DataFrame:
     for name, df in tables.items():
         path = _join(folder, name)
         try:
-            df.write.mode("overwrite").parquet(path)
+            df.write.mode("overwrite").option("compression", "zstd").parquet(path)
             count = spark.read.parquet(path).count()
         except Exception as exc:  # a failed table is reported, the rest still run
             log.warning("export of %s to %s failed: %s", name, path, exc)
