@@ -19,6 +19,7 @@ from fraudlens.config import RiskConfig
 from fraudlens.functions.timecols import epoch_micros
 from fraudlens.operators.detectors import detect_all
 from fraudlens.operators.history import _with_time
+from fraudlens.plans.batch import stored_detectors
 
 T0 = dt.datetime(2025, 3, 1, 12, 0, 0)
 
@@ -228,3 +229,9 @@ def test_out_of_range_amounts_do_not_fail_the_job(spark):
     r = by_id(detect_all(payments(spark, rows)))
     assert math.isnan(r["after"]["rolling_avg_30d"]) and r["after"]["txn_count_30d"] == 7
     assert r["h5"]["rolling_avg_30d"] == 9.8
+
+
+def test_stored_detectors_hold_only_columns_of_result_tables(spark):
+    stored = stored_detectors(payments(spark, [("a0", "u1", 0, 1, 0, 0)]))
+    listed = schemas.STAGED_COLUMNS + schemas.TRAVEL_COLUMNS + schemas.VELOCITY_COLUMNS + schemas.DRIFT_COLUMNS + schemas.SIGNAL_COLUMNS
+    assert set(stored.columns) <= set(listed) and stored.count() == 1
