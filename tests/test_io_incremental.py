@@ -229,3 +229,14 @@ def test_incremental_without_context_loses_history(spark, scratch):
         velocity = incremental.stored_detectors(spark, store)["velocity_detector"]
         flags[use_context] = velocity.filter("flag_velocity_spike").count()
     assert flags == {True: 1, False: 0}
+
+
+@pytest.mark.parametrize("groups", [1, 2, staging.ID_GROUPS])
+def test_only_repeated_deliveries_are_compared_in_full(spark, monkeypatch, groups):
+    monkeypatch.setattr(staging, "ID_GROUPS", groups)
+    rows = [("a", 3, "late copy"), ("a", 1, "first"), ("b", 5, "only"), ("c", 2, "same"), ("c", 2, "same"), (None, 4, "late copy"), (None, 2, "first")]
+    raw = spark.createDataFrame(rows, "transaction_id string, ingested_at long, city string")
+    first = staging.first_deliveries(raw)
+    assert sorted(map(tuple, first.collect()), key=str) == sorted([("a", 1, "first"), ("b", 5, "only"), ("c", 2, "same"), (None, 2, "first")], key=str)
+    # Others pass by, without a shuffle of their columns.
+    assert "LeftAnti" in first._jdf.queryExecution().optimizedPlan().toString()
