@@ -61,25 +61,27 @@ def staged_with_arrival(raw: DataFrame) -> DataFrame:
     )
 
 
-def late_arrivals(raw: DataFrame) -> DataFrame:
-    """Payments that arrive after nightly runs already passed their event time.
+def with_marks(arrivals: DataFrame) -> DataFrame:
+    """Payments of ``staged_with_arrival`` with the ``mark`` that nightly runs had passed before they arrived.
 
     A run at each midnight sees the payments first delivered before it. A
     payment's first run is the midnight after its first delivery; its mark is
-    the latest event time seen by earlier runs. Late means at or before that
-    mark. The running maximum is taken over one row per run day, so its
-    window spans the calendar, not the payments.
+    the latest event time seen by earlier runs, null in the first run. The running
+    maximum is taken over one row per run day, so its window spans the calendar, not
+    the payments.
     """
-    st = staged_with_arrival(delivered_columns(raw, ["user_id", "transaction_timestamp"]))
-    run = F.date_add(F.col("first_ingested_at").cast("date"), 1)
-    st = st.withColumn("_run", run)
+    st = arrivals.withColumn("_run", F.date_add(F.col("first_ingested_at").cast("date"), 1))
     per_run = st.groupBy("_run").agg(F.max("transaction_timestamp").alias("_run_max"))
     earlier = Window.orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_run.select("_run", F.max("_run_max").over(earlier).alias("mark"))
-    return (
-        st.join(F.broadcast(marks), "_run")  # one row per day
-        .filter(F.col("transaction_timestamp") <= F.col("mark"))
-        .select("transaction_id", "user_id", "transaction_timestamp", "first_ingested_at", "mark")
+    return st.join(F.broadcast(marks), "_run", "left").drop("_run")  # one row per day
+
+
+def late_arrivals(raw: DataFrame) -> DataFrame:
+    """Payments that arrive after nightly runs already passed their event time: at or before their mark."""
+    marked = with_marks(staged_with_arrival(delivered_columns(raw, ["user_id", "transaction_timestamp"])))
+    return marked.filter(F.col("transaction_timestamp") <= F.col("mark")).select(
+        "transaction_id", "user_id", "transaction_timestamp", "first_ingested_at", "mark"
     )
 
 
@@ -199,5 +201,6 @@ __all__ = [
     "late_arrivals",
     "new_payments_since_mark",
     "staged_with_arrival",
+    "with_marks",
     "stored_detectors",
 ]

@@ -2,8 +2,8 @@
 
 A late payment changes more than itself: it enters the baselines and bursts of the card's
 payments in the following 30 days, and becomes the previous payment of the next one. The
-repair finds these rows from the stored tables alone, computes them anew and rewrites only
-the dates they fall on. Stored rows also name each payment's previous one, so older dates
+repair computes the card's payments since then anew, from the stored tables alone, and
+rewrites only the dates with changed ones. Stored rows also name each payment's previous one, so older dates
 are read only for cards without any payment in the time that matters.
 
 The detector and score tables are columns of one stored table, so a date is written once
@@ -13,15 +13,17 @@ and they never disagree.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraudlens import schemas
 from fraudlens.config import DEFAULT_CONFIG, RiskConfig
-from fraudlens.functions.timecols import epoch_micros
 from fraudlens.operators import detectors, scoring
-from fraudlens.operators.asof import as_of
+from fraudlens.operators.groups import split_by_key
+from fraudlens.sources.sinks import files_for
 from fraudlens.plans.workspace import stored
 
 #: Folder of the stored table, under the caller's.
@@ -46,37 +48,30 @@ def read_table(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
 
 
 def _write(rows: DataFrame, store_dir: str) -> None:
-    """Replace the dates that ``rows`` holds. Large dates get several files."""
-    dated = rows.withColumn("event_date", _date()).repartitionByRange("event_date", "user_id")
-    dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(f"{store_dir}/{BY_DATE}")
+    """Replace the dates that ``rows`` holds, which has ``event_date`` and each date together.
+
+    Spark moves the new dates into place after the last row was read, so ``rows`` may come from the old ones.
+    """
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
+    writer.partitionBy("event_date").parquet(f"{store_dir}/{BY_DATE}")
 
 
-def _results(payments: DataFrame, config: RiskConfig) -> DataFrame:
-    """All columns of the stored tables, from one pass of the detectors."""
+def _results(payments: DataFrame, config: RiskConfig, kept: tuple[str, ...] = ()) -> DataFrame:
+    """All columns of the stored tables, from one pass of the detectors, and those of ``payments`` to be ``kept``."""
     detected = detectors.detect_all(payments, config)
     signals = detected.withColumn("labeled_fraud", F.col("is_fraud")).withColumn("labeled_fraud_type", F.col("fraud_type"))
     scored = scoring.score_columns(signals, config.weights, config.cutoffs)
-    return scored.select(*dict.fromkeys(c for columns in TABLES.values() for c in columns))
+    return scored.select(*dict.fromkeys(c for columns in TABLES.values() for c in columns), *kept)
 
 
 def store_results(staged: DataFrame, store_dir: str, config: RiskConfig = DEFAULT_CONFIG) -> None:
     """Store the detector and score tables of staged payments by event date."""
-    _write(_results(staged.select(*schemas.STAGED_COLUMNS), config), store_dir)
-
-
-def _as_staged(scores: DataFrame) -> DataFrame:
-    names = {"is_fraud": "labeled_fraud", "fraud_type": "labeled_fraud_type"}
-    return scores.select(*[F.col(names.get(c, c)).alias(c) for c in schemas.STAGED_COLUMNS])
+    results = _results(staged.select(*schemas.STAGED_COLUMNS), config)
+    _write(results.withColumn("event_date", _date()).repartitionByRange("event_date", "user_id"), store_dir)
 
 
-def _affected(travel: DataFrame, late: DataFrame, config: RiskConfig) -> DataFrame:
-    """Ids of stored payments that a late payment comes before: within their windows, or directly."""
-    reach = max(config.baseline_us, config.velocity_us)
-    rows = travel.select("transaction_id", "user_id", epoch_micros("transaction_timestamp").alias("_us"), epoch_micros("prev_timestamp").alias("_prev"))
-    events = late.select("user_id", epoch_micros("transaction_timestamp").alias("_late"))
-    seen = as_of(rows, events, "user_id", "_us", "_late", {"_last": ("max", F.col("_late"))})
-    direct = F.col("_prev").isNull() | (F.col("_last") >= F.col("_prev"))
-    return seen.where(F.col("_last").isNotNull() & (direct | (F.col("_last") >= F.col("_us") - reach))).select("transaction_id")
+def _as_staged(table: DataFrame, *more: str) -> DataFrame:
+    return table.select(*schemas.STAGED_COLUMNS, *more)
 
 
 def _last_before(travel: DataFrame, lower: Column, older: DataFrame, cards: DataFrame) -> DataFrame:
@@ -85,23 +80,21 @@ def _last_before(travel: DataFrame, lower: Column, older: DataFrame, cards: Data
     The first payment in the slice names it. Only cards without a payment there are looked
     up among ``older`` ones.
     """
-    first = travel.groupBy("user_id").agg(F.min_by(
-        F.struct("prev_transaction_id", "prev_timestamp", "prev_city", "prev_latitude", "prev_longitude"),
-        F.struct("transaction_timestamp", "transaction_id"),
-    ).alias("p")).where(F.coalesce(F.col("p.prev_timestamp") < lower, F.lit(True)))
+    first = travel.where(F.coalesce(F.col("prev_timestamp") < lower, F.lit(True)))
     named = {"transaction_id": "prev_transaction_id", "transaction_timestamp": "prev_timestamp", "city": "prev_city",
              "latitude": "prev_latitude", "longitude": "prev_longitude"}
     kinds = {f.name: f.dataType for f in schemas.STAGED_PAYMENTS.fields}
     # These rows only serve as previous payments, too old for any window, so the rest may be null.
-    links = first.where("p.prev_transaction_id is not null").select(*[
-        F.col("user_id") if c == "user_id" else F.col(f"p.{named[c]}").alias(c) if c in named else F.lit(None).cast(kinds[c]).alias(c)
+    links = first.where("prev_transaction_id is not null").select(*[
+        F.col("user_id") if c == "user_id" else F.col(named[c]).alias(c) if c in named else F.lit(None).cast(kinds[c]).alias(c)
         for c in schemas.STAGED_COLUMNS
     ])
     absent = cards.join(first, "user_id", "left_anti")
+    older, _ = split_by_key(older, absent, "user_id")
     rest = [c for c in schemas.STAGED_COLUMNS if c not in ("user_id", "transaction_timestamp", "transaction_id")]
-    found = older.join(absent, "user_id", "left_semi").groupBy("user_id").agg(
+    found = older.groupBy("user_id").agg(
         F.max(F.struct("transaction_timestamp", "transaction_id", *rest)).alias("p")
-    )
+    ).join(absent, "user_id", "left_semi")
     return links.unionByName(found.select("user_id", "p.*"))
 
 
@@ -115,39 +108,44 @@ def repair_late_payments(spark: SparkSession, store_dir: str, late: DataFrame, c
     which late payments were added.
     """
     table = spark.read.parquet(f"{store_dir}/{BY_DATE}")
-    scores = table.select(*schemas.SCORE_COLUMNS, "event_date")
-    late = stored(late.select(*schemas.STAGED_COLUMNS), "late_payments")
-    days = late.agg(F.min(_date()), F.max(_date())).first()
-    known = scores.where(F.col("event_date").between(*map(F.lit, days))).select("transaction_id")
-    added = stored(late.join(known, "transaction_id", "left_anti").select(*schemas.STAGED_COLUMNS), "new_payments")
+    added = late.select(*schemas.STAGED_COLUMNS)
+    days = added.agg(F.min(_date()), F.max(_date())).first()
+    known = table.where(F.col("event_date").between(*map(F.lit, days))).select("transaction_id")
+    hashed = F.xxhash64("transaction_id").alias("id")
+    if not added.select(hashed).join(known.select(hashed), "id", "left_semi").isEmpty():
+        added = stored(added.join(known, "transaction_id", "left_anti").select(*schemas.STAGED_COLUMNS), "new_payments")
     earliest = added.agg(F.min("transaction_timestamp")).first()[0]
     if earliest is None:
-        columns = {f.name: f.dataType.simpleString() for f in scores.schema.fields} | {"is_late": "boolean", "previous_risk_score": "int"}
+        columns = {f.name: f.dataType.simpleString() for f in table.schema.fields} | {"is_late": "boolean", "previous_risk_score": "int"}
         return spark.createDataFrame([], ", ".join(f"{c} {columns[c]}" for c in REPAIRED))
 
     cards = added.select("user_id").distinct()
     reach = dt.timedelta(microseconds=config.baseline_us + config.velocity_us)
-    lower = F.lit((earliest - reach).isoformat(" ")).cast("timestamp_ntz")
-    since = (F.col("event_date") >= F.lit((earliest - reach).date())) & (F.col("transaction_timestamp") >= lower)
-    before = (F.col("event_date") <= F.lit((earliest - reach).date())) & (F.col("transaction_timestamp") < lower)
-    travel = table.select(*schemas.TRAVEL_COLUMNS, "event_date").where(since).join(cards, "user_id", "left_semi")
-    changed = stored(_affected(travel.where(F.col("event_date") >= F.lit(earliest.date())), added, config), "changed_ids")
-
-    context = _as_staged(scores.where(since).join(cards, "user_id", "left_semi"))
-    oldest = _last_before(travel, lower, _as_staged(scores.where(before)), cards)
-    wanted = changed.unionByName(added.select("transaction_id"))
-    results = _results(context.unionByName(oldest).unionByName(added), config).join(wanted, "transaction_id", "left_semi")
-    results = stored(results, "repaired")
-
-    old = scores.where(since).select("transaction_id", F.col("risk_score").alias("previous_risk_score"), *[F.col(f).alias(f"old_{f}") for f in scoring.FLAGS])
-    compared = results.join(old, "transaction_id", "left").withColumn("is_late", F.col("previous_risk_score").isNull())
-    differs = F.lit(False)
-    for flag in scoring.FLAGS:
-        differs = differs | (F.col(flag) != F.col(f"old_{flag}"))
-    report = stored(compared.where(F.col("is_late") | differs).select(*REPAIRED), "repair_report")
-
-    dates = [r[0] for r in results.select(_date().alias("d")).distinct().collect()]  # one per day
-    kept = table.where(F.col("event_date").isin(dates)).join(results.select("transaction_id"), "transaction_id", "left_anti")
-    # Written aside first: the dates to be replaced are read here.
-    _write(stored(kept.select(*results.columns).unionByName(results), "new_dates"), store_dir)
+    time, day = F.col("transaction_timestamp"), F.lit((earliest - reach).date())
+    instant = lambda t: F.lit(t.isoformat(" ")).cast("timestamp_ntz")
+    lower = instant(earliest - reach)
+    context, _ = split_by_key(table.where((F.col("event_date") >= day) & (time >= lower)), cards, "user_id")
+    older = _as_staged(table.where((F.col("event_date") <= day) & (time < lower)))
+    oldest = _last_before(context, lower, older, cards)
+
+    # Stored payments bring along what was known of them. A frame that a late payment enters counts more payments.
+    before = {f"old_{c}": F.col(c) for c in ("txn_count_60s", "txn_count_30d", *scoring.FLAGS)}
+    before |= {"old_prev": F.xxhash64("prev_transaction_id"), "previous_risk_score": F.col("risk_score")}
+    payments = _as_staged(context.withColumns(before), *before).unionByName(oldest.unionByName(added), allowMissingColumns=True)
+    results = _results(payments, config, tuple(before)).where(time >= instant(earliest))
+    differs = lambda columns: reduce(or_, [~F.col(c).eqNullSafe(F.col(f"old_{c}")) for c in columns])
+    late_or = lambda changed: F.col("previous_risk_score").isNull() | changed
+    moved = F.xxhash64("prev_transaction_id") != F.col("old_prev")
+    results = stored(results.where(late_or(moved | differs(["txn_count_60s", "txn_count_30d"]))), "repaired")
+    report = results.withColumn("is_late", F.col("previous_risk_score").isNull()).where(late_or(differs(scoring.FLAGS))).select(*REPAIRED)
+
+    dates = [r[0] for r in results.select(_date()).distinct().collect()]  # one per day
+    new = results.drop(*before).withColumns({"event_date": _date(), "_new": F.lit(True)})
+    rows = table.where(F.col("event_date").isin(dates)).withColumn("_new", F.lit(False)).unionByName(new)
+    # One shuffle brings a date together and a payment's old and new row. Large dates get several files.
+    most = rows.groupBy("event_date").count().agg(F.max("count")).first()[0]
+    rows = rows.withColumn("_file", F.pmod(F.xxhash64("transaction_id"), F.lit(files_for(most)))).repartition("event_date", "_file")
+    newest = F.max("_new").over(Window.partitionBy("event_date", "_file", "transaction_id"))
+    rows = rows.withColumn("_newest", newest).where("_new = _newest").drop("_new", "_newest", "_file")
+    _write(rows, store_dir)
     return report

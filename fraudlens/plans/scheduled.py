@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from fraudlens import schemas
 from fraudlens.config import DEFAULT_CONFIG, RiskConfig
 from fraudlens.operators import evaluation, quality, scoring
+from fraudlens.operators.groups import without_keys
 from fraudlens.plans import repair
 from fraudlens.plans.workspace import stored
 from fraudlens.sources import sinks, staging
@@ -86,7 +87,7 @@ def update_results(spark: SparkSession, raw: DataFrame, holders: DataFrame, stor
     if last:
         known = _taken_in(spark, store_dir, run, [r[0] for r in days.select("event_date").distinct().collect()])  # one per day
         known = stored(known, "known_ids")
-        new, rejected = (rows.join(known, "transaction_id", "left_anti") for rows in (new, rejected))
+        new, rejected = (without_keys(rows, known, "transaction_id") for rows in (new, rejected))
     new, rejected = stored(new.select(*schemas.STAGED_COLUMNS), "new_payments"), stored(rejected, "new_rejected")
 
     latest = last.latest_payment if last else None

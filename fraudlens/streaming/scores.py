@@ -32,6 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fraudlens import schemas
 from fraudlens.config import DEFAULT_CONFIG, RiskConfig
 from fraudlens.operators import scoring
+from fraudlens.operators.groups import without_keys
 from fraudlens.plans.repair import BY_DATE, read_table, repair_late_payments, store_results
 from fraudlens.plans.workspace import stored
 from fraudlens.sources.staging import stage_payments
@@ -75,7 +76,7 @@ class ScoreUpdater:
         ids = batch.select("transaction_id", F.to_date("timestamp").alias("event_date")).distinct()
         ids.write.mode("overwrite").partitionBy("event_date").parquet(f"{self.root}/delivered/batch_id={batch_id}")
         seen = self._delivered_before(spark, ids, batch_id)
-        fresh = stored(stage_payments(batch).staged.join(seen, "transaction_id", "left_anti").select(*schemas.STAGED_COLUMNS), "fresh_payments")
+        fresh = stored(without_keys(stage_payments(batch).staged, seen, "transaction_id").select(*schemas.STAGED_COLUMNS), "fresh_payments")
         results = f"{self.root}/results"
         if _exists(spark, f"{results}/{BY_DATE}"):
             repair_late_payments(spark, results, fresh, self.config)

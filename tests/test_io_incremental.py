@@ -231,9 +231,9 @@ def test_incremental_without_context_loses_history(spark, scratch):
     assert flags == {True: 1, False: 0}
 
 
-@pytest.mark.parametrize("groups", [1, 2, staging.ID_GROUPS])
+@pytest.mark.parametrize("groups", [1, 2, 1 << 22])
 def test_only_repeated_deliveries_are_compared_in_full(spark, monkeypatch, groups):
-    monkeypatch.setattr(staging, "ID_GROUPS", groups)
+    monkeypatch.setattr("fraudlens.operators.groups.GROUPS", groups)
     rows = [("a", 3, "late copy"), ("a", 1, "first"), ("b", 5, "only"), ("c", 2, "same"), ("c", 2, "same"), (None, 4, "late copy"), (None, 2, "first")]
     raw = spark.createDataFrame(rows, "transaction_id string, ingested_at long, city string")
     first = staging.first_deliveries(raw)
