@@ -8,6 +8,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fraudlens.llm import embedding_whitening as whitening
@@ -116,6 +117,15 @@ def test_repeated_passages_equal_a_search_of_all(spark, monkeypatch, merged):
     assert found == {k: bytes(np.frombuffer(t, np.uint8)[~g]) for k, (t, g) in enumerate(zip(raw, gone))}
 
 
+def test_texts_are_searched_in_small_portions():
+    """However many texts Spark hands over at once, few of them are searched together."""
+    texts = [bytes([65 + k % 26]) * (spans.HELD_BYTES * size // 10) for k, size in enumerate([4, 4, 4, 25, 1, 0, 9])]
+    portions = list(spans._portions(pa.array(texts, pa.binary())))
+    assert [first for first, _ in portions] == [0, 2, 3, 4]
+    assert [text for _, portion in portions for text in portion] == texts
+    assert all(len(portion) == 1 or sum(map(len, portion)) <= spans.HELD_BYTES for _, portion in portions)
+
+
 def test_texts_that_share_an_id_are_grouped_apart(spark):
     rng = random.Random(8)
     a, b = ([f"{k}{rng.randrange(10**6)}" for _ in range(300)] for k in "ab")
