@@ -1,13 +1,15 @@
-"""Detector and score tables by event date, and their repair when payments arrive late.
+"""Stored detector and score tables, and their repair when payments arrive late.
 
 A late payment changes more than itself: it enters the baselines and bursts of the card's
 payments in the following 30 days, and becomes the previous payment of the next one. The
-repair computes the card's payments since then anew, from the stored tables alone, and
-rewrites only the dates with changed ones. Stored rows also name each payment's previous one, so older dates
-are read only for cards without any payment in the time that matters.
-
-The detector and score tables are columns of one stored table, so a date is written once
-and they never disagree.
+repair computes the card's payments since then anew, from the stored tables alone. Stored
+rows also name each payment's previous one, so older ones are read only for cards without
+any payment in the time that matters.
+
+The detector and score tables are columns of one stored table, so they never disagree. A
+repair adds a version with the new and the changed rows; what didn't change is neither moved
+nor written again. Readers take each payment's newest row. A version counts once it is
+completely written, so a repair that stopped before has changed nothing.
 """
 
 from __future__ import annotations
@@ -23,12 +25,9 @@ from fraudlens import schemas
 from fraudlens.config import DEFAULT_CONFIG, RiskConfig
 from fraudlens.operators import detectors, scoring
 from fraudlens.operators.groups import split_by_key
-from fraudlens.sources.sinks import files_for
-from fraudlens.plans.workspace import stored
+from fraudlens.plans.workspace import finished, stored
 
-#: Folder of the stored table, under the caller's.
-BY_DATE = "by_date"
-#: Its columns, by result table.
+#: Columns of the stored table, by result table.
 TABLES = {
     "impossible_travel": schemas.TRAVEL_COLUMNS,
     "velocity_spikes": schemas.VELOCITY_COLUMNS,
@@ -38,22 +37,39 @@ TABLES = {
 REPAIRED = ["transaction_id", "user_id", "transaction_timestamp", "is_late", "previous_risk_score", *scoring.FLAGS, "risk_score", "risk_tier"]
 
 
-def _date() -> Column:
-    return F.to_date("transaction_timestamp")
+def stored_versions(spark: SparkSession, store_dir: str) -> list[str]:
+    """Folders of the stored table: its last full build and the repairs since then."""
+    numbered = {tuple(int(part.rpartition("=")[2]) for part in path.split("/")[-2:]): path
+                for path in finished(spark, f"{store_dir}/build=*/version=*")}
+    return [path for (build, _), path in sorted(numbered.items()) if build == max(numbered)[0]]
 
 
-def read_table(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
-    """A result table with the partition column ``event_date``."""
-    return spark.read.parquet(f"{store_dir}/{BY_DATE}").select(*TABLES[name], "event_date")
+def _all_versions(spark: SparkSession, store_dir: str) -> DataFrame:
+    folders = stored_versions(spark, store_dir)
+    return spark.read.option("basePath", folders[0].rpartition("/")[0]).parquet(*folders)
 
 
-def _write(rows: DataFrame, store_dir: str) -> None:
-    """Replace the dates that ``rows`` holds, which has ``event_date`` and each date together.
+def _newest(rows: DataFrame) -> DataFrame:
+    """Each payment's newest row. Only payments that a repair changed are shuffled to find it."""
+    changed = rows.where("previous_risk_score is not null")
+    several, single = split_by_key(rows, changed, "transaction_id")
+    last = F.max("version").over(Window.partitionBy("transaction_id"))
+    return single.unionByName(several.withColumn("_last", last).where("version = _last").drop("_last"))
 
-    Spark moves the new dates into place after the last row was read, so ``rows`` may come from the old ones.
-    """
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
-    writer.partitionBy("event_date").parquet(f"{store_dir}/{BY_DATE}")
+
+def read_results(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The columns of all result tables, one row per payment."""
+    return _newest(_all_versions(spark, store_dir))
+
+
+def read_table(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
+    """A result table with the column ``event_date``."""
+    return read_results(spark, store_dir).select(*TABLES[name], F.to_date("transaction_timestamp").alias("event_date"))
+
+
+def _write(rows: DataFrame, folder: str) -> None:
+    """Write a version, in order of time within each file, so that readers of some days skip most of it."""
+    rows.sortWithinPartitions("transaction_timestamp").write.mode("overwrite").option("compression", "zstd").parquet(folder)
 
 
 def _results(payments: DataFrame, config: RiskConfig, kept: tuple[str, ...] = ()) -> DataFrame:
@@ -65,9 +81,12 @@ def _results(payments: DataFrame, config: RiskConfig, kept: tuple[str, ...] = ()
 
 
 def store_results(staged: DataFrame, store_dir: str, config: RiskConfig = DEFAULT_CONFIG) -> None:
-    """Store the detector and score tables of staged payments by event date."""
+    """Store the detector and score tables of staged payments, in place of any stored before."""
     results = _results(staged.select(*schemas.STAGED_COLUMNS), config)
-    _write(results.withColumn("event_date", _date()).repartitionByRange("event_date", "user_id"), store_dir)
+    before = stored_versions(staged.sparkSession, store_dir)
+    build = int(before[0].split("/")[-2].rpartition("=")[2]) + 1 if before else 0
+    first = results.withColumns({"previous_risk_score": F.lit(None).cast("int"), "flags_changed": F.lit(False)})
+    _write(first, f"{store_dir}/build={build}/version=0")
 
 
 def _as_staged(table: DataFrame, *more: str) -> DataFrame:
@@ -103,14 +122,14 @@ def repair_late_payments(spark: SparkSession, store_dir: str, late: DataFrame, c
 
     Returns one row per payment added and per stored payment whose flags changed, with its
     score before. Payments that are stored already are ignored, so repeating a repair changes
-    nothing. The tables change in one last write; a repair that stopped before it is done
-    anew by the next one. Afterwards the tables equal a full build, whatever the portions in
-    which late payments were added.
+    nothing. A repair that stopped before its end is done anew by the next one. Afterwards
+    the tables equal a full build, whatever the portions in which late payments were added.
     """
-    table = spark.read.parquet(f"{store_dir}/{BY_DATE}")
+    versions, table = stored_versions(spark, store_dir), _all_versions(spark, store_dir)
+    time = F.col("transaction_timestamp")
+    instant = lambda t: F.lit(t and t.isoformat(" ")).cast("timestamp_ntz")
     added = late.select(*schemas.STAGED_COLUMNS)
-    days = added.agg(F.min(_date()), F.max(_date())).first()
-    known = table.where(F.col("event_date").between(*map(F.lit, days))).select("transaction_id")
+    known = table.where(time.between(*map(instant, added.agg(F.min(time), F.max(time)).first()))).select("transaction_id")
     hashed = F.xxhash64("transaction_id").alias("id")
     if not added.select(hashed).join(known.select(hashed), "id", "left_semi").isEmpty():
         added = stored(added.join(known, "transaction_id", "left_anti").select(*schemas.STAGED_COLUMNS), "new_payments")
@@ -121,31 +140,26 @@ def repair_late_payments(spark: SparkSession, store_dir: str, late: DataFrame, c
 
     cards = added.select("user_id").distinct()
     reach = dt.timedelta(microseconds=config.baseline_us + config.velocity_us)
-    time, day = F.col("transaction_timestamp"), F.lit((earliest - reach).date())
-    instant = lambda t: F.lit(t.isoformat(" ")).cast("timestamp_ntz")
     lower = instant(earliest - reach)
-    context, _ = split_by_key(table.where((F.col("event_date") >= day) & (time >= lower)), cards, "user_id")
-    older = _as_staged(table.where((F.col("event_date") <= day) & (time < lower)))
+    context, _ = split_by_key(_newest(table.where(time >= lower)), cards, "user_id")
+    older = _as_staged(table.where(time < lower))  # all versions of a payment are alike in these columns
     oldest = _last_before(context, lower, older, cards)
 
     # Stored payments bring along what was known of them. A frame that a late payment enters counts more payments.
     before = {f"old_{c}": F.col(c) for c in ("txn_count_60s", "txn_count_30d", *scoring.FLAGS)}
     before |= {"old_prev": F.xxhash64("prev_transaction_id"), "previous_risk_score": F.col("risk_score")}
-    payments = _as_staged(context.withColumns(before), *before).unionByName(oldest.unionByName(added), allowMissingColumns=True)
+    stored_ones = _as_staged(context.withColumns(before), *before)
+    # Payments before the earliest late one are only history to others, which takes few columns.
+    described = ["merchant_name", "merchant_category", "country", "is_fraud", "fraud_type", *before]
+    stored_ones = stored_ones.withColumns({c: F.when(time >= instant(earliest), F.col(c)) for c in described})
+    payments = stored_ones.unionByName(oldest.unionByName(added), allowMissingColumns=True)
     results = _results(payments, config, tuple(before)).where(time >= instant(earliest))
     differs = lambda columns: reduce(or_, [~F.col(c).eqNullSafe(F.col(f"old_{c}")) for c in columns])
-    late_or = lambda changed: F.col("previous_risk_score").isNull() | changed
+    is_late = F.col("previous_risk_score").isNull()
     moved = F.xxhash64("prev_transaction_id") != F.col("old_prev")
-    results = stored(results.where(late_or(moved | differs(["txn_count_60s", "txn_count_30d"]))), "repaired")
-    report = results.withColumn("is_late", F.col("previous_risk_score").isNull()).where(late_or(differs(scoring.FLAGS))).select(*REPAIRED)
-
-    dates = [r[0] for r in results.select(_date()).distinct().collect()]  # one per day
-    new = results.drop(*before).withColumns({"event_date": _date(), "_new": F.lit(True)})
-    rows = table.where(F.col("event_date").isin(dates)).withColumn("_new", F.lit(False)).unionByName(new)
-    # One shuffle brings a date together and a payment's old and new row. Large dates get several files.
-    most = rows.groupBy("event_date").count().agg(F.max("count")).first()[0]
-    rows = rows.withColumn("_file", F.pmod(F.xxhash64("transaction_id"), F.lit(files_for(most)))).repartition("event_date", "_file")
-    newest = F.max("_new").over(Window.partitionBy("event_date", "_file", "transaction_id"))
-    rows = rows.withColumn("_newest", newest).where("_new = _newest").drop("_new", "_newest", "_file")
-    _write(rows, store_dir)
-    return report
+    results = results.where(is_late | moved | differs(["txn_count_60s", "txn_count_30d"]))
+    results = results.withColumn("flags_changed", ~is_late & differs(scoring.FLAGS))
+    build, last = versions[-1].rsplit("/", 1)
+    folder = f"{build}/version={int(last.rpartition('=')[2]) + 1}"
+    _write(results.drop(*[c for c in before if c != "previous_risk_score"]), folder)
+    return spark.read.parquet(folder).withColumn("is_late", is_late).where("is_late or flags_changed").select(*REPAIRED)

@@ -1,7 +1,7 @@
 """The recurring production run: take in what has arrived and bring every result table up to date.
 
 A run reads only deliveries since the last one. New payments, late ones included, go through
-the repair of the tables by event date, so only the dates that they touch are computed anew.
+the repair of the stored tables, so only payments whose history they enter are computed anew.
 A run is recorded last. One that was interrupted is done again by the next, from what
 recorded runs had taken in.
 """
@@ -46,8 +46,8 @@ def _taken_in(spark: SparkSession, store_dir: str, before: int, dates: list[dt.d
 
 
 def _export(spark: SparkSession, store_dir: str, holders: DataFrame, config: RiskConfig) -> dict[str, DataFrame]:
-    """Write the result tables that analysts read, from the stored tables by date, and return them."""
-    results = spark.read.parquet(f"{store_dir}/{repair.BY_DATE}")
+    """Write the result tables that analysts read, from the stored tables, and return them."""
+    results = repair.read_results(spark, store_dir)
     scores = results.select(*repair.TABLES["risk_scores"])
     detected = {name: results.select(*repair.TABLES[table]) for name, table in DETECTORS.items()}
     tables = {

@@ -4,16 +4,15 @@ Structured Streaming's built-in stateful operators cannot express the
 detectors (a previous-row link with no time limit and range frames over each
 card's history), so the stream works inside ``foreachBatch`` on stored tables:
 
-* ``results``: the detector and score tables by event date, as ``plans.repair``
-  keeps them;
+* ``results``: the detector and score tables, as ``plans.repair`` keeps them;
 * ``delivered/batch_id=k/event_date=d``: ids that arrived in micro-batch k;
 * ``applied/batch_id=k``: written last, when micro-batch k is complete.
 
 Each micro-batch stages its rows, drops copies of ids delivered earlier and
 adds the rest to the tables, which corrects every stored row that they enter,
-whether they arrive in order or late. Only the dates from the earliest new
-payment minus the detectors' windows on are read, and only the dates that
-change are rewritten; so the cost of a batch doesn't grow with the history.
+whether they arrive in order or late. Only payments from the earliest new one
+minus the detectors' windows on are computed anew, and only rows that are new or
+change are written; so the cost of a batch doesn't grow with the history.
 The final state equals a batch build, however the input was cut into batches.
 
 A completed micro-batch is skipped when it is replayed, and an interrupted one
@@ -33,19 +32,13 @@ from fraudlens import schemas
 from fraudlens.config import DEFAULT_CONFIG, RiskConfig
 from fraudlens.operators import scoring
 from fraudlens.operators.groups import without_keys
-from fraudlens.plans.repair import BY_DATE, read_table, repair_late_payments, store_results
-from fraudlens.plans.workspace import stored
+from fraudlens.plans.repair import read_table, repair_late_payments, store_results, stored_versions
+from fraudlens.plans.workspace import finished, stored
 from fraudlens.sources.staging import stage_payments
 
 log = logging.getLogger(__name__)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 class ScoreUpdater:
     """The ``foreachBatch`` function that keeps scores and alerts current."""
 
@@ -68,7 +61,7 @@ class ScoreUpdater:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         applied = f"{self.root}/applied/batch_id={batch_id}"
-        if _exists(spark, f"{applied}/_SUCCESS"):
+        if finished(spark, applied):
             log.info("micro-batch %d already applied; skipped", batch_id)
             return
         # A delivery counts even if it was rejected: a later, complete copy of the
@@ -78,7 +71,7 @@ class ScoreUpdater:
         seen = self._delivered_before(spark, ids, batch_id)
         fresh = stored(without_keys(stage_payments(batch).staged, seen, "transaction_id").select(*schemas.STAGED_COLUMNS), "fresh_payments")
         results = f"{self.root}/results"
-        if _exists(spark, f"{results}/{BY_DATE}"):
+        if stored_versions(spark, results):
             repair_late_payments(spark, results, fresh, self.config)
         elif not fresh.isEmpty():
             store_results(fresh, results, self.config)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
-from fraudlens import jobs
+from fraudlens import jobs, schemas
 from fraudlens.operators import detectors, scoring
 from fraudlens.plans import incremental, repair
 from fraudlens.plans.workspace import stored
@@ -48,3 +50,18 @@ def test_repair_in_portions_equals_a_full_build(spark, parts, tmp_path):
     changed = changed.where(" or ".join(f"{f} != new_{f}" for f in scoring.FLAGS))
     assert {r.transaction_id for r in changed.collect()} <= {r.transaction_id for r in listed if not r.is_late}
     assert repair.repair_late_payments(spark, store, late).count() == 0
+
+
+def test_a_repair_writes_only_what_changes(spark, tmp_path):
+    """Made-up payments of two cards, on the same days; one of the first card's comes late."""
+    def payment(card, day):
+        at = dt.datetime(2025, 3, 1) + dt.timedelta(days=day)
+        values = {"transaction_id": f"{card}-{day}", "user_id": card, "transaction_timestamp": at, "amount": 5.0 + day, "latitude": 1.0, "longitude": 2.0}
+        return tuple(values.get(c) for c in schemas.STAGED_COLUMNS)
+    table = lambda rows: spark.createDataFrame(rows, schemas.STAGED_PAYMENTS)
+    store = str(tmp_path / "tables")
+    repair.store_results(table([payment(card, day) for card in "ab" for day in (0, 9, 11, 60)]), store)
+    repair.repair_late_payments(spark, store, table([payment("a", 10)]))
+    written = spark.read.parquet(repair.stored_versions(spark, store)[-1])
+    assert sorted(r.transaction_id for r in written.collect()) == ["a-10", "a-11"]
+    assert repair.read_results(spark, store).count() == 9
