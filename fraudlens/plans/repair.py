@@ -49,8 +49,10 @@ def _all_versions(spark: SparkSession, store_dir: str) -> DataFrame:
     return spark.read.option("basePath", folders[0].rpartition("/")[0]).parquet(*folders)
 
 
-def _newest(rows: DataFrame) -> DataFrame:
+def _newest(rows: DataFrame, versions: list[str]) -> DataFrame:
     """Each payment's newest row. Only payments that a repair changed are shuffled to find it."""
+    if len(versions) == 1:
+        return rows
     changed = rows.where("previous_risk_score is not null")
     several, single = split_by_key(rows, changed, "transaction_id")
     last = F.max("version").over(Window.partitionBy("transaction_id"))
@@ -59,7 +61,7 @@ def _newest(rows: DataFrame) -> DataFrame:
 
 def read_results(spark: SparkSession, store_dir: str) -> DataFrame:
     """The columns of all result tables, one row per payment."""
-    return _newest(_all_versions(spark, store_dir))
+    return _newest(_all_versions(spark, store_dir), stored_versions(spark, store_dir))
 
 
 def read_table(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
@@ -141,7 +143,7 @@ def repair_late_payments(spark: SparkSession, store_dir: str, late: DataFrame, c
     cards = added.select("user_id").distinct()
     reach = dt.timedelta(microseconds=config.baseline_us + config.velocity_us)
     lower = instant(earliest - reach)
-    context, _ = split_by_key(_newest(table.where(time >= lower)), cards, "user_id")
+    context, _ = split_by_key(_newest(table.where(time >= lower), versions), cards, "user_id")
     older = _as_staged(table.where(time < lower))  # all versions of a payment are alike in these columns
     oldest = _last_before(context, lower, older, cards)
 
